@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.calendar import month_name, month_start
-from storepulse.operators.facts import open_dated, store_types
-from storepulse.operators.kpi import attach_scalars
+from storepulse.operators.facts import CLEAN_ROWS_SQL, open_dated, store_types
+from storepulse.operators.kpi import (
+    CUSTOMER_CONVERSION_SQL,
+    MOM_GROWTH_SQL,
+    PROMO_LIFT_SQL,
+    STORE_TIER_QUANTILE_SQL,
+    WEEKLY_REVENUE_INDEX_SQL,
+    attach_scalars,
+)
 
 TIER_ORDER = [("Top Tier", 1), ("Mid Tier", 2), ("Bottom Tier", 3)]
 
@@ -307,3 +314,115 @@ def index_heatmap(wri: DataFrame, top: DataFrame, last_months: int = 18) -> Data
     return cells.join(keep.select("month"), "month", "left_semi").select(
         "store", "month", "mean_index"
     )
+
+
+# Reference SQL (DuckDB dialect, over the input tables as views) of the exploration tables.
+_OPEN_DATED = f"(SELECT * FROM ({CLEAN_ROWS_SQL}) WHERE open = 1 AND date IS NOT NULL)"
+
+DATASET_OVERVIEW_SQL = f"""
+SELECT count(*) AS n_rows, count(DISTINCT store) AS n_stores, min(date) AS first_date,
+       max(date) AS last_date
+FROM ({CLEAN_ROWS_SQL})
+"""
+
+REVENUE_BY_STORE_TYPE_SQL = f"""
+WITH r AS (
+  SELECT upper(trim(o.store_type)) AS store_type, sum(c.sales) AS total_revenue,
+         count(DISTINCT CASE WHEN c.date IS NOT NULL THEN (c.store, c.date) END) AS n_days
+  FROM ({CLEAN_ROWS_SQL}) c JOIN outlets o USING (store)
+  WHERE c.open = 1 AND o.store_type IS NOT NULL GROUP BY 1)
+SELECT store_type, total_revenue, total_revenue / n_days AS avg_daily_sales,
+  CAST(row_number() OVER (ORDER BY total_revenue DESC, store_type) AS INTEGER) AS revenue_rank
+FROM r
+"""
+
+MONTHLY_REVENUE_TREND_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, sum(sales) AS sales
+FROM {_OPEN_DATED} GROUP BY 1, 2
+"""
+
+SEASONALITY_PROFILE_SQL = f"""
+WITH m AS (
+  SELECT CAST(month(date) AS INTEGER) AS month, sum(sales) / count(DISTINCT (store, date)) AS mean_sales
+  FROM {_OPEN_DATED} GROUP BY 1)
+SELECT month, strftime(make_date(2000, month, 1), '%b') AS month_name, mean_sales,
+       avg(mean_sales) OVER () AS overall_mean
+FROM m
+"""
+
+SEASONAL_PEAK_TROUGH_SQL = f"""
+WITH p AS ({SEASONALITY_PROFILE_SQL}),
+hi AS (SELECT month FROM p ORDER BY mean_sales DESC, month LIMIT 1),
+lo AS (SELECT month FROM p ORDER BY mean_sales ASC, month LIMIT 1)
+SELECT hi.month AS peak_month, strftime(make_date(2000, hi.month, 1), '%b') AS peak_name,
+       lo.month AS trough_month, strftime(make_date(2000, lo.month, 1), '%b') AS trough_name
+FROM hi, lo
+"""
+
+PROMO_LIFT_TRIMMED_SQL = f"""
+SELECT l.store, l.month, l.promo_lift_pct, upper(trim(o.store_type)) AS store_type
+FROM ({PROMO_LIFT_SQL}) l LEFT JOIN outlets o USING (store)
+WHERE l.promo_lift_pct BETWEEN -60 AND 250
+"""
+
+PROMO_LIFT_SUMMARY_SQL = f"""
+SELECT count(*) AS n_rows, median(promo_lift_pct) AS median_lift_pct,
+  CASE WHEN count(*) > 0 THEN 100.0::DOUBLE * count(*) FILTER (WHERE promo_lift_pct < 0) / count(*) END
+    AS negative_share_pct
+FROM ({PROMO_LIFT_TRIMMED_SQL})
+"""
+
+PROMO_LIFT_BOX_STATS_SQL = f"""
+WITH t AS (SELECT * FROM ({PROMO_LIFT_TRIMMED_SQL}) WHERE store_type IS NOT NULL),
+q AS (SELECT store_type, count(*) AS n_rows,
+        quantile_cont(promo_lift_pct, 0.25) AS q1, quantile_cont(promo_lift_pct, 0.5) AS median,
+        quantile_cont(promo_lift_pct, 0.75) AS q3
+      FROM t GROUP BY 1),
+w AS (SELECT q.store_type,
+        min(t.promo_lift_pct) FILTER (WHERE t.promo_lift_pct >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+        max(t.promo_lift_pct) FILTER (WHERE t.promo_lift_pct <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker
+      FROM q JOIN t USING (store_type) GROUP BY 1),
+o AS (SELECT w.store_type,
+        count(*) FILTER (WHERE t.promo_lift_pct < w.lower_whisker OR t.promo_lift_pct > w.upper_whisker) AS n_outliers
+      FROM w JOIN t USING (store_type) GROUP BY 1)
+SELECT store_type, n_rows, q1, median, q3, lower_whisker, upper_whisker, n_outliers,
+  CAST(row_number() OVER (ORDER BY median DESC, store_type) AS INTEGER) AS median_rank
+FROM q JOIN w USING (store_type) JOIN o USING (store_type)
+"""
+
+TIER_BENCHMARK_SQL = f"""
+WITH tiers AS ({STORE_TIER_QUANTILE_SQL}),
+cc AS (SELECT t.tier, avg(c.sales_per_customer) AS spc, avg(c.total_sales) AS ws
+       FROM ({CUSTOMER_CONVERSION_SQL}) c JOIN tiers t USING (store) GROUP BY 1),
+wi AS (SELECT t.tier, avg(w.weekly_revenue_index) AS idx
+       FROM ({WEEKLY_REVENUE_INDEX_SQL}) w JOIN tiers t USING (store) GROUP BY 1),
+names AS (SELECT * FROM (VALUES ('Top Tier', 1), ('Mid Tier', 2), ('Bottom Tier', 3)) v(tier, tier_order))
+SELECT names.tier, CAST(names.tier_order AS INTEGER) AS tier_order,
+  CASE WHEN cc.tier IS NOT NULL AND wi.tier IS NOT NULL THEN cc.spc ELSE 0.0 END AS avg_sales_per_customer,
+  CASE WHEN cc.tier IS NOT NULL AND wi.tier IS NOT NULL THEN cc.ws ELSE 0.0 END AS avg_weekly_sales,
+  CASE WHEN cc.tier IS NOT NULL AND wi.tier IS NOT NULL THEN wi.idx ELSE 0.0 END AS avg_revenue_index
+FROM names LEFT JOIN cc USING (tier) LEFT JOIN wi USING (tier)
+"""
+
+MOM_VOLATILITY_SQL = f"""
+WITH m AS (SELECT month, count(*) AS n_stores, avg(mom_growth_pct) AS a, stddev_samp(mom_growth_pct) AS s
+           FROM ({MOM_GROWTH_SQL}) GROUP BY 1)
+SELECT month, n_stores, a AS avg_growth_pct, s AS std_growth_pct, a - s AS band_low, a + s AS band_high,
+       avg(a) OVER () AS overall_avg_pct, max(s) OVER () AS max_std_pct
+FROM m
+"""
+
+TOP_STORES_BY_INDEX_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY mean_index DESC, store) AS INTEGER) AS index_rank, store, mean_index
+FROM (SELECT store, avg(weekly_revenue_index) AS mean_index FROM ({WEEKLY_REVENUE_INDEX_SQL}) GROUP BY 1)
+QUALIFY index_rank <= 20
+"""
+
+INDEX_HEATMAP_SQL = f"""
+WITH c AS (
+  SELECT w.store, CAST(date_trunc('month', w.week) AS DATE) AS month, avg(w.weekly_revenue_index) AS mean_index
+  FROM ({WEEKLY_REVENUE_INDEX_SQL}) w WHERE w.store IN (SELECT store FROM ({TOP_STORES_BY_INDEX_SQL}))
+  GROUP BY 1, 2),
+keep AS (SELECT DISTINCT month FROM c ORDER BY month DESC LIMIT 18)
+SELECT store, month, mean_index FROM c WHERE month IN (SELECT month FROM keep)
+"""

@@ -133,3 +133,47 @@ def store_types(outlets: DataFrame, case: str = "lower") -> DataFrame:
     """(store, store_type) with the type trimmed of blanks and lower- or upper-cased."""
     fn = F.lower if case == "lower" else F.upper
     return outlets.select("store", fn(F.trim(F.col("store_type"))).alias("store_type"))
+
+
+# Reference SQL (DuckDB dialect, over the input tables as views) of the clean-row rule; the
+# other reference statements build on it as a common table expression.
+CLEAN_ROWS_SQL = """
+SELECT * FROM store_days
+WHERE sales IS NOT NULL AND NOT isnan(sales) AND customers IS NOT NULL AND sales >= 0
+  AND NOT coalesce(open = 0 AND sales > 0, false)
+"""
+
+# The latest record per (store, date, batch): greatest loaded_at, then greatest load_id.
+LATEST_RECORDS_SQL = """
+SELECT store, date, batch, day_of_week, sales, customers, open, promo, state_holiday,
+       school_holiday, loaded_at, load_id, source_file
+FROM (SELECT *, row_number() OVER (PARTITION BY store, date, batch
+                                   ORDER BY loaded_at DESC, load_id DESC) AS rn
+      FROM store_days WHERE date IS NOT NULL)
+WHERE rn = 1
+"""
+
+# The latest forecast per (store, date) among rows with a forecast value.
+LATEST_FORECASTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY store, date
+                               ORDER BY created_at DESC, run_id DESC) AS rn
+  FROM demand_forecasts WHERE forecast_sales IS NOT NULL)
+WHERE rn = 1
+"""
+
+# The latest forecast run per (store, date), whatever its values.
+LATEST_RUN_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY store, date
+                               ORDER BY created_at DESC, run_id DESC) AS rn
+  FROM demand_forecasts)
+WHERE rn = 1
+"""
+
+# Open store-day series: dated open clean rows summed per (store, date).
+STORE_DAY_SERIES_SQL = f"""
+SELECT store, date, sum(sales) AS sales, max(promo) AS promo
+FROM ({CLEAN_ROWS_SQL}) WHERE open = 1 AND date IS NOT NULL
+GROUP BY store, date
+"""

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from storepulse.functions.calendar import month_start, week_start
 from storepulse.functions.metrics import bias_pct, mape_pct, wape_pct
 from storepulse.functions.numeric import round_half_even, round_half_up, safe_div
-from storepulse.operators.facts import latest_forecasts, open_dated, store_day_series
+from storepulse.operators.facts import (
+    CLEAN_ROWS_SQL,
+    LATEST_FORECASTS_SQL,
+    STORE_DAY_SERIES_SQL,
+    latest_forecasts,
+    open_dated,
+    store_day_series,
+)
 
 TIER_NAMES = {1: "Bottom Tier", 2: "Mid Tier", 3: "Top Tier"}
 
@@ -339,3 +346,122 @@ def kpi_run_summary(
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect, over the input tables as views) of the KPIs.
+_OPEN_CLEAN = f"(SELECT * FROM ({CLEAN_ROWS_SQL}) WHERE open = 1 AND date IS NOT NULL)"
+
+_WEEKS_SQL = f"""
+SELECT store, CAST(date_trunc('week', date) AS DATE) AS week, sum(sales) AS sales
+FROM {_OPEN_CLEAN} GROUP BY 1, 2
+"""
+
+_WEEKS_WINDOWED_SQL = f"""
+SELECT store, week, sales,
+  avg(sales) OVER (PARTITION BY store ORDER BY week ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS rolling_4wk_avg,
+  count(sales) OVER (PARTITION BY store ORDER BY week ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS n_prev
+FROM ({_WEEKS_SQL})
+"""
+
+WEEKLY_REVENUE_INDEX_SQL = f"""
+SELECT store, week, sales, rolling_4wk_avg,
+       round_even(sales / rolling_4wk_avg * 1000, 0) / 1000 + 0.0 AS weekly_revenue_index
+FROM ({_WEEKS_WINDOWED_SQL})
+WHERE n_prev >= 2 AND rolling_4wk_avg <> 0
+"""
+
+WEEKLY_REVENUE_INDEX_SQL_VARIANT_SQL = f"""
+SELECT store, week AS week_start, sales AS weekly_sales, rolling_4wk_avg,
+       CASE WHEN rolling_4wk_avg <> 0 THEN round(sales / rolling_4wk_avg * 1000) / 1000 + 0.0 END
+         AS weekly_revenue_index
+FROM ({_WEEKS_WINDOWED_SQL})
+WHERE n_prev >= 1
+"""
+
+_PROMO_MEANS_SQL = f"""
+WITH d AS (
+  SELECT store, CAST(date_trunc('month', date) AS DATE) AS month, promo, date, sum(sales) AS s
+  FROM {_OPEN_CLEAN} WHERE promo IS NOT NULL GROUP BY 1, 2, 3, 4),
+m AS (SELECT store, month, promo, sum(s) / count(*) AS mean_sales FROM d GROUP BY 1, 2, 3)
+SELECT n.store, n.month, n.mean_sales AS sales_no_promo, p.mean_sales AS sales_promo
+FROM m n JOIN m p ON n.store = p.store AND n.month = p.month AND n.promo = 0 AND p.promo = 1
+"""
+
+PROMO_LIFT_SQL = f"""
+SELECT store, month, sales_no_promo, sales_promo,
+  round_even((sales_promo - sales_no_promo) / sales_no_promo * 100 * 100, 0) / 100 + 0.0 AS promo_lift_pct
+FROM ({_PROMO_MEANS_SQL}) WHERE sales_no_promo <> 0
+"""
+
+PROMO_LIFT_SQL_VARIANT_SQL = f"""
+SELECT store, month AS month_start,
+  round(sales_promo * 100) / 100 + 0.0 AS sales_promo,
+  round(sales_no_promo * 100) / 100 + 0.0 AS sales_no_promo,
+  CASE WHEN sales_no_promo <> 0
+       THEN round((sales_promo - sales_no_promo) / sales_no_promo * 100 * 100) / 100 + 0.0 END
+    AS promo_lift_pct
+FROM ({_PROMO_MEANS_SQL})
+"""
+
+CUSTOMER_CONVERSION_SQL = f"""
+SELECT store, CAST(date_trunc('week', date) AS DATE) AS week, sum(sales) AS total_sales,
+  CAST(sum(customers) AS BIGINT) AS total_customers,
+  round_even(sum(sales) / sum(customers) * 100, 0) / 100 + 0.0 AS sales_per_customer
+FROM {_OPEN_CLEAN} WHERE customers > 0 GROUP BY 1, 2
+"""
+
+_MONTHS_SQL = f"""
+SELECT store, month, sales, lag(sales) OVER (PARTITION BY store ORDER BY month) AS prev_month_sales
+FROM (SELECT store, CAST(date_trunc('month', date) AS DATE) AS month, sum(sales) AS sales
+      FROM {_OPEN_CLEAN} GROUP BY 1, 2)
+"""
+
+MOM_GROWTH_SQL = f"""
+SELECT store, month, sales, prev_month_sales,
+  round_even((sales - prev_month_sales) / prev_month_sales * 100 * 100, 0) / 100 + 0.0 AS mom_growth_pct
+FROM ({_MONTHS_SQL}) WHERE prev_month_sales IS NOT NULL AND prev_month_sales <> 0
+"""
+
+MOM_GROWTH_SQL_VARIANT_SQL = f"""
+SELECT store, month AS month_start, sales AS monthly_sales, prev_month_sales,
+  CASE WHEN prev_month_sales <> 0
+       THEN round((sales - prev_month_sales) / prev_month_sales * 100 * 100) / 100 + 0.0 END AS mom_growth_pct
+FROM ({_MONTHS_SQL})
+"""
+
+_TOTALS_SQL = f"""
+SELECT store, sum(sales) AS annual_sales FROM ({CLEAN_ROWS_SQL}) WHERE open = 1 GROUP BY store
+"""
+
+STORE_TIER_QUANTILE_SQL = f"""
+WITH t AS ({_TOTALS_SQL}),
+e AS (SELECT quantile_cont(annual_sales, 1.0 / 3) AS q1, quantile_cont(annual_sales, 2.0 / 3) AS q2 FROM t)
+SELECT store, annual_sales,
+  CASE WHEN annual_sales <= q1 THEN 'Bottom Tier' WHEN annual_sales <= q2 THEN 'Mid Tier' ELSE 'Top Tier' END AS tier
+FROM t, e
+"""
+
+STORE_TIER_NTILE_SQL = f"""
+SELECT store, annual_sales AS total_annual_sales, tier_rank,
+  CASE tier_rank WHEN 1 THEN 'Bottom Tier' WHEN 2 THEN 'Mid Tier' ELSE 'Top Tier' END AS performance_tier
+FROM (SELECT *, CAST(ntile(3) OVER (ORDER BY annual_sales, store) AS INTEGER) AS tier_rank FROM ({_TOTALS_SQL}))
+"""
+
+STORE_TIER_BY_YEAR_SQL = f"""
+SELECT year, store, total_sales, tier_rank,
+  CASE tier_rank WHEN 1 THEN 'Bottom Tier' WHEN 2 THEN 'Mid Tier' ELSE 'Top Tier' END AS performance_tier
+FROM (SELECT *, CAST(ntile(3) OVER (PARTITION BY year ORDER BY total_sales, store) AS INTEGER) AS tier_rank
+      FROM (SELECT CAST(year(date) AS INTEGER) AS year, store, sum(sales) AS total_sales
+            FROM {_OPEN_CLEAN} GROUP BY 1, 2))
+"""
+
+FORECAST_ACCURACY_BY_PROMO_SQL = f"""
+WITH a AS ({STORE_DAY_SERIES_SQL}),
+f AS ({LATEST_FORECASTS_SQL}),
+j AS (SELECT a.promo, a.sales AS a, f.forecast_sales AS f FROM a JOIN f USING (store, date))
+SELECT promo, count(*) AS n_rows,
+  CASE WHEN sum(a) <> 0 THEN round(sum(abs(a - f)) / sum(a) * 100 * 100) / 100 + 0.0 END AS wape_pct,
+  CASE WHEN sum(a) <> 0 THEN round(sum(f - a) / sum(a) * 100 * 100) / 100 + 0.0 END AS bias_pct,
+  round(avg(CASE WHEN a <> 0 THEN abs(a - f) / a END) * 100 * 100) / 100 + 0.0 AS mape_pct
+FROM j GROUP BY promo
+"""

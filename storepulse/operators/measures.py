@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 from storepulse.functions.calendar import day_index, month_index, month_start, week_start
 from storepulse.functions.numeric import safe_div
 from storepulse.functions.status import colour
-from storepulse.operators.facts import daily_open_sales, open_dated, store_types
-from storepulse.operators.kpi import monthly_sales
+from storepulse.operators.facts import (
+    CLEAN_ROWS_SQL,
+    LATEST_FORECASTS_SQL,
+    daily_open_sales,
+    store_types,
+)
+from storepulse.operators.kpi import STORE_TIER_QUANTILE_SQL, monthly_sales
+from storepulse.operators.star import SALES_FACT_SQL
 
 def _is_open():
     return F.col("open") == 1
@@ -440,3 +446,208 @@ def store_month_detail(clean: DataFrame, fact: DataFrame) -> DataFrame:
             "promo_lift",
         )
     )
+
+
+# Reference SQL (DuckDB dialect, over the input tables as views) of the measures.
+_DATED_CLEAN = f"(SELECT * FROM ({CLEAN_ROWS_SQL}) WHERE date IS NOT NULL)"
+_DAILY_OPEN = f"""(SELECT store, date, sum(sales) AS sales FROM {_DATED_CLEAN} WHERE open = 1
+                  GROUP BY 1, 2)"""
+
+CALENDAR_REVENUE_INDEX_SQL = f"""
+WITH w AS (SELECT store, CAST(date_trunc('week', date) AS DATE) AS week,
+             coalesce(sum(sales) FILTER (WHERE open = 1), 0) AS week_sales
+           FROM {_DATED_CLEAN} GROUP BY 1, 2),
+r AS (SELECT w.*, coalesce((SELECT sum(d.sales) FROM {_DAILY_OPEN} d
+                            WHERE d.store = w.store AND d.date BETWEEN w.week - 27 AND w.week), 0) / 4.0
+                  AS rolling_4wk_avg_sales
+      FROM w)
+SELECT store, week, week_sales, rolling_4wk_avg_sales,
+  CASE WHEN rolling_4wk_avg_sales <> 0 THEN week_sales / rolling_4wk_avg_sales END AS revenue_index
+FROM r
+"""
+
+TRAILING_28D_REVENUE_RATIO_SQL = f"""
+WITH w AS (SELECT store, CAST(date_trunc('week', date) AS DATE) AS week, max(date) AS last_date,
+             coalesce(sum(sales) FILTER (WHERE open = 1), 0) AS week_sales
+           FROM {_DATED_CLEAN} GROUP BY 1, 2),
+r AS (SELECT w.*, coalesce((SELECT sum(d.sales) FROM {_DAILY_OPEN} d
+                            WHERE d.store = w.store AND d.date BETWEEN w.last_date - 28 AND w.last_date - 1), 0)
+                  AS revenue_rolling_4w
+      FROM w)
+SELECT store, week, last_date, week_sales, revenue_rolling_4w,
+  CASE WHEN revenue_rolling_4w <> 0 THEN week_sales / revenue_rolling_4w END AS revenue_ratio
+FROM r
+"""
+
+SLICE_BASE_MEASURES_SQL = f"""
+SELECT year, store_type,
+  coalesce(sum(sales) FILTER (WHERE open = 1), 0) AS total_sales,
+  CAST(coalesce(sum(customers) FILTER (WHERE open = 1), 0) AS BIGINT) AS total_customers,
+  count(*) FILTER (WHERE open = 1) AS open_days,
+  coalesce(coalesce(sum(sales) FILTER (WHERE open = 1), 0) / count(DISTINCT week), 0) AS avg_weekly_sales,
+  coalesce(sum(sales) FILTER (WHERE open = 1), 0) / count(DISTINCT store) AS sales_per_store,
+  CASE WHEN coalesce(sum(customers) FILTER (WHERE open = 1), 0) <> 0
+       THEN coalesce(sum(sales) FILTER (WHERE open = 1), 0) / sum(customers) FILTER (WHERE open = 1) END
+    AS sales_per_customer
+FROM ({SALES_FACT_SQL}) GROUP BY year, store_type
+"""
+
+PROMO_LIFT_TOTALS_SQL = f"""
+WITH s AS (SELECT year, store_type,
+             coalesce(sum(sales) FILTER (WHERE promo = 1), 0) AS sales_promo,
+             coalesce(sum(sales) FILTER (WHERE promo = 0), 0) AS sales_no_promo
+           FROM ({SALES_FACT_SQL}) WHERE open = 1 GROUP BY 1, 2)
+SELECT *, CASE WHEN sales_no_promo <> 0 THEN (sales_promo - sales_no_promo) / sales_no_promo * 100 END
+  AS promo_lift_pct
+FROM s
+"""
+
+
+def daily_lift_sql(keys: str) -> str:
+    return f"""
+WITH d AS (SELECT {keys}, date, promo, sum(sales) AS total FROM ({SALES_FACT_SQL})
+           WHERE open = 1 AND promo IS NOT NULL GROUP BY ALL),
+m AS (SELECT {keys}, avg(total) FILTER (WHERE promo = 1) AS avg_promo_day,
+        avg(total) FILTER (WHERE promo = 0) AS avg_no_promo_day FROM d GROUP BY ALL)
+SELECT *, CASE WHEN avg_no_promo_day <> 0 THEN (avg_promo_day - avg_no_promo_day) / avg_no_promo_day END
+  AS promo_lift
+FROM m
+"""
+
+
+PROMO_LIFT_DAILY_SQL = daily_lift_sql("store_type, month")
+
+NEGATIVE_LIFT_STORE_SHARE_SQL = f"""
+WITH l AS ({daily_lift_sql("store, month")}),
+s AS (SELECT DISTINCT store, month FROM ({SALES_FACT_SQL}))
+SELECT s.month, count(*) AS n_stores, count(*) FILTER (WHERE l.promo_lift < 0) AS n_negative,
+  count(*) FILTER (WHERE l.promo_lift < 0) / count(*) AS negative_share
+FROM s LEFT JOIN l USING (store, month) GROUP BY s.month
+"""
+
+_STORE_MONTHS = f"""(SELECT store, CAST(date_trunc('month', date) AS DATE) AS month,
+                       sum(sales) FILTER (WHERE open = 1) AS open_sales
+                     FROM {_DATED_CLEAN} GROUP BY 1, 2)"""
+
+MOM_GROWTH_CALENDAR_SQL = f"""
+SELECT m.store, m.month, coalesce(m.open_sales, 0) AS sales, p.open_sales AS sales_prior_month,
+  CASE WHEN p.open_sales <> 0 THEN (coalesce(m.open_sales, 0) - p.open_sales) / p.open_sales * 100 END
+    AS mom_growth_pct
+FROM {_STORE_MONTHS} m LEFT JOIN {_STORE_MONTHS} p
+  ON p.store = m.store AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+YOY_GROWTH_SQL = f"""
+SELECT m.store, m.month, coalesce(m.open_sales, 0) AS sales, p.open_sales AS sales_prior_year,
+  CASE WHEN p.open_sales <> 0 THEN (coalesce(m.open_sales, 0) - p.open_sales) / p.open_sales END AS yoy_growth
+FROM {_STORE_MONTHS} m LEFT JOIN {_STORE_MONTHS} p
+  ON p.store = m.store AND p.month = CAST(m.month - INTERVAL 12 MONTH AS DATE)
+"""
+
+SALES_YTD_SQL = f"""
+SELECT store, month, sales,
+  sum(sales) OVER (PARTITION BY store, year(month) ORDER BY month) AS sales_ytd
+FROM (SELECT store, CAST(date_trunc('month', date) AS DATE) AS month, sum(sales) AS sales
+      FROM {_DATED_CLEAN} WHERE open = 1 GROUP BY 1, 2)
+"""
+
+YOY_GROWTH_YTD_SQL = f"""
+WITH y AS ({SALES_YTD_SQL}),
+p AS (SELECT y.store, y.month, y.sales_ytd,
+        (SELECT sum(c.sales) FROM {_DATED_CLEAN} c
+         WHERE c.store = y.store AND c.open = 1
+           AND c.date >= make_date(year(y.month) - 1, 1, 1)
+           AND c.date < CAST(y.month - INTERVAL 11 MONTH AS DATE)) AS sales_ytd_prior_year
+      FROM y)
+SELECT *, CASE WHEN sales_ytd_prior_year <> 0
+               THEN (sales_ytd - sales_ytd_prior_year) / sales_ytd_prior_year * 100 END AS yoy_growth_ytd_pct
+FROM p
+"""
+
+_TYPED_FORECASTS = f"""(SELECT f.*, lower(trim(o.store_type)) AS store_type,
+                          CAST(date_trunc('month', f.date) AS DATE) AS month,
+                          CAST(year(f.date) AS INTEGER) AS year
+                        FROM ({LATEST_FORECASTS_SQL}) f LEFT JOIN outlets o ON f.store = o.store)"""
+
+
+def forecast_error_sql(keys: str) -> str:
+    return f"""
+WITH g AS (SELECT {keys}, sum(forecast_sales) AS total_forecast,
+             sum(abs(forecast_sales - coalesce(actual_sales, 0))) AS abs_forecast_error,
+             sum(actual_sales) AS total_actual
+           FROM {_TYPED_FORECASTS} GROUP BY ALL)
+SELECT *, CASE WHEN total_actual <> 0 THEN abs_forecast_error / total_actual END AS wape,
+  CASE WHEN total_actual <> 0 THEN (total_forecast - total_actual) / total_actual END AS bias,
+  CASE WHEN total_actual <> 0 THEN CASE WHEN abs_forecast_error / total_actual <= 0.20 THEN 1 ELSE 0 END END
+    AS wape_on_target
+FROM g
+"""
+
+
+FORECAST_ERROR_BY_SLICE_SQL = forecast_error_sql("store_type, month")
+
+FORECAST_ACCURACY_ALL_SALES_SQL = f"""
+WITH a AS {_DAILY_OPEN},
+f AS ({LATEST_FORECASTS_SQL}),
+fm AS (SELECT CAST(date_trunc('month', f.date) AS DATE) AS month, sum(f.forecast_sales) AS total_forecast,
+         sum(abs(f.forecast_sales - coalesce(a.sales, 0))) AS abs_error
+       FROM f LEFT JOIN a USING (store, date) GROUP BY 1),
+am AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, sum(sales) AS total_sales FROM a GROUP BY 1)
+SELECT fm.month, total_forecast, abs_error, total_sales,
+  CASE WHEN total_sales <> 0 THEN abs_error / total_sales * 100 END AS wape_pct,
+  CASE WHEN total_sales <> 0 THEN (total_forecast - total_sales) / total_sales * 100 END AS bias_pct
+FROM fm LEFT JOIN am USING (month)
+"""
+
+STORE_REVENUE_SHARE_SQL = f"""
+WITH m AS (SELECT store, CAST(date_trunc('month', date) AS DATE) AS month, sum(sales) AS store_sales
+           FROM {_DATED_CLEAN} WHERE open = 1 GROUP BY 1, 2),
+c AS (SELECT month, sum(store_sales) AS company_sales FROM m GROUP BY 1)
+SELECT m.store, m.month, m.store_sales, c.company_sales,
+  CASE WHEN c.company_sales <> 0 THEN m.store_sales / c.company_sales END AS share
+FROM m JOIN c USING (month)
+"""
+
+REVENUE_VS_TIER_AVG_SQL = f"""
+WITH t AS ({STORE_TIER_QUANTILE_SQL}),
+a AS (SELECT tier, avg(annual_sales) AS tier_avg FROM t GROUP BY 1)
+SELECT t.store, t.tier, t.annual_sales, a.tier_avg,
+  CASE WHEN a.tier_avg <> 0 THEN (t.annual_sales - a.tier_avg) / a.tier_avg END AS revenue_vs_tier_avg
+FROM t JOIN a USING (tier)
+"""
+
+STORE_TREND_INDEX_SQL = f"""
+WITH s AS (SELECT store, coalesce(sum(sales) FILTER (WHERE open = 1), 0) AS total,
+             count(DISTINCT CAST(date_trunc('week', date) AS DATE)) AS weeks,
+             max(CAST(date_trunc('week', date) AS DATE)) AS anchor
+           FROM {_DATED_CLEAN} GROUP BY 1),
+r AS (SELECT s.*, coalesce((SELECT sum(d.sales) FROM {_DAILY_OPEN} d
+                            WHERE d.store = s.store AND d.date BETWEEN s.anchor - 27 AND s.anchor), 0) / 4.0 AS rolling
+      FROM s)
+SELECT store, CASE WHEN rolling <> 0 THEN (total / weeks) / rolling END AS revenue_index FROM r
+"""
+
+STORES_BY_TREND_SQL = f"""
+SELECT count(*) AS n_stores, count(*) FILTER (WHERE revenue_index > 1.0) AS stores_above,
+  count(*) FILTER (WHERE revenue_index < 0.95) AS stores_below
+FROM ({STORE_TREND_INDEX_SQL})
+"""
+
+STORE_MONTH_DETAIL_SQL = f"""
+WITH m AS (SELECT store, CAST(date_trunc('month', date) AS DATE) AS month,
+             coalesce(sum(sales) FILTER (WHERE open = 1), 0) AS sales,
+             count(DISTINCT CAST(date_trunc('week', date) AS DATE)) AS weeks,
+             max(CAST(date_trunc('week', date) AS DATE)) AS anchor
+           FROM {_DATED_CLEAN} GROUP BY 1, 2),
+r AS (SELECT m.*, coalesce((SELECT sum(d.sales) FROM {_DAILY_OPEN} d
+                            WHERE d.store = m.store AND d.date BETWEEN m.anchor - 27 AND m.anchor), 0) / 4.0 AS rolling
+      FROM m),
+l AS ({daily_lift_sql("store, month")}),
+i AS (SELECT r.store, r.month, r.sales,
+        CASE WHEN rolling <> 0 THEN (sales / weeks) / rolling END AS revenue_index FROM r)
+SELECT i.store, i.month, i.sales, i.revenue_index,
+  CASE WHEN i.revenue_index >= 1.05 THEN '#1A7A4A' WHEN i.revenue_index >= 0.95 THEN '#E59B1C'
+       WHEN i.revenue_index IS NOT NULL THEN '#B03A2E' END AS index_color,
+  l.promo_lift
+FROM i LEFT JOIN l USING (store, month)
+"""

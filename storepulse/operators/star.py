@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.calendar import day_of_week, iso_week, month_name, week_start
-from storepulse.operators.facts import with_periods
+from storepulse.operators.facts import CLEAN_ROWS_SQL, with_periods
+from storepulse.operators.kpi import STORE_TIER_QUANTILE_SQL
 
 PROMO_LABELS = {0: "No Promo", 1: "Promo"}
 
@@ -139,3 +140,66 @@ def slice_label(fact: DataFrame) -> DataFrame:
             F.concat(year_part, F.lit(" | "), type_part).alias("label"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect, over the input tables as views) of the star schema.
+# The sales fact: dated clean rows with periods and the cleaned store type.
+SALES_FACT_SQL = f"""
+SELECT c.store, c.date, c.sales, c.customers, c.open, c.promo,
+  CAST(year(c.date) AS INTEGER) AS year, CAST(date_trunc('month', c.date) AS DATE) AS month,
+  CAST(date_trunc('week', c.date) AS DATE) AS week, lower(trim(o.store_type)) AS store_type
+FROM ({CLEAN_ROWS_SQL}) c LEFT JOIN outlets o ON c.store = o.store
+WHERE c.date IS NOT NULL
+"""
+
+DIM_STORE_SQL = f"""
+SELECT o.store, lower(trim(o.store_type)) AS store_type, lower(trim(o.assortment)) AS assortment,
+  o.competition_distance, o.region, o.opened_on, t.tier
+FROM outlets o LEFT JOIN ({STORE_TIER_QUANTILE_SQL}) t ON o.store = t.store
+"""
+
+DIM_DATE_SQL = f"""
+WITH s AS (SELECT min(date) AS lo, max(date) AS hi FROM ({CLEAN_ROWS_SQL})),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM s WHERE lo IS NOT NULL)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
+  CAST(month(date) AS INTEGER) AS month, strftime(date, '%b') AS month_name,
+  CAST(date_trunc('week', date) AS DATE) AS week, CAST(weekofyear(date) AS INTEGER) AS week_num,
+  CAST(isodow(date) - 1 AS INTEGER) AS day_of_week, isodow(date) >= 6 AS is_weekend
+FROM d
+"""
+
+DIM_PROMO_SQL = f"""
+SELECT DISTINCT promo, CASE promo WHEN 0 THEN 'No Promo' WHEN 1 THEN 'Promo' END AS promo_label
+FROM ({CLEAN_ROWS_SQL}) WHERE promo IS NOT NULL
+"""
+
+_SLICE_MEASURES = """
+coalesce(sum(sales) FILTER (WHERE open = 1), 0) AS sales,
+CAST(coalesce(sum(customers) FILTER (WHERE open = 1), 0) AS BIGINT) AS customers,
+count(*) FILTER (WHERE open = 1) AS open_days
+"""
+
+STAR_SLICE_SQL = f"""
+WITH f AS ({SALES_FACT_SQL})
+SELECT 'year_type' AS level, year, store_type, {_SLICE_MEASURES} FROM f GROUP BY year, store_type
+UNION ALL
+SELECT 'year', year, NULL, {_SLICE_MEASURES} FROM f GROUP BY year
+UNION ALL
+SELECT 'all', NULL, NULL, {_SLICE_MEASURES} FROM f
+"""
+
+_LABEL_PARTS = """
+CASE WHEN min(year) = max(year) THEN CAST(min(year) AS VARCHAR) ELSE 'All Years' END || ' | ' ||
+CASE WHEN min(store_type) = max(store_type) AND count(*) FILTER (WHERE store_type IS NULL) = 0
+     THEN min(store_type) ELSE 'All Types' END AS label
+"""
+
+SLICE_LABEL_SQL = f"""
+WITH f AS ({SALES_FACT_SQL})
+SELECT 'year_type' AS level, year, store_type, {_LABEL_PARTS}
+FROM f WHERE store_type IS NOT NULL GROUP BY year, store_type
+UNION ALL
+SELECT 'year', year, NULL, {_LABEL_PARTS} FROM f GROUP BY year
+UNION ALL
+SELECT 'all', NULL, NULL, {_LABEL_PARTS} FROM f
+"""
