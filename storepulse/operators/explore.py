@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.calendar import month_name, month_start
-from storepulse.operators.facts import CLEAN_ROWS_SQL, open_dated, store_types
+from storepulse.operators.facts import CLEAN_ROWS_SQL, open_dated, row_count, store_types
 from storepulse.operators.kpi import (
     CUSTOMER_CONVERSION_SQL,
     MOM_GROWTH_SQL,
@@ -27,7 +27,7 @@ TIER_ORDER = [("Top Tier", 1), ("Mid Tier", 2), ("Bottom Tier", 3)]
 def dataset_overview(clean: DataFrame) -> DataFrame:
     """Rows, distinct stores, first and last non-NULL date of the clean fact."""
     return clean.agg(
-        F.count(F.lit(1)).alias("n_rows"),
+        row_count(clean).cast("bigint").alias("n_rows"),
         F.count_distinct("store").alias("n_stores"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),

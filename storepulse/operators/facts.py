@@ -58,6 +58,41 @@ def clean_row_counts(store_days: DataFrame) -> DataFrame:
     )
 
 
+def store_day_summary(clean: DataFrame) -> DataFrame:
+    """Clean rows aggregated to (store, date, promo, open, has_customers): summed sales and
+    customers and the number of feed rows.
+
+    Every KPI and measure only sums sales and customers, counts rows or distinct days, and
+    groups by store and calendar periods, so each of them can be computed from this summary
+    exactly as from the clean rows. Building it is one scan with map-side partial aggregation;
+    the online shop's many batch rows per day collapse to one or two rows before the shuffle.
+    When several measures of one query read the same summary, Spark computes its exchange once
+    and reuses it.
+    """
+    return clean.groupBy(
+        "store", "date", "promo", "open", (F.col("customers") > 0).alias("has_customers")
+    ).agg(
+        F.sum("sales").alias("sales"),
+        F.sum("customers").alias("customers"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
+def row_count(df: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate counting feed rows: sums ``n_rows`` on a summary, counts rows otherwise."""
+    if "n_rows" in df.columns:
+        value = F.col("n_rows")
+        return F.coalesce(F.sum(value if condition is None else F.when(condition, value)), F.lit(0))
+    return F.count_if(condition) if condition is not None else F.count(F.lit(1))
+
+
+def with_customers(df: DataFrame) -> DataFrame:
+    """Rows (or summary groups) with customers > 0."""
+    if "has_customers" in df.columns:
+        return df.filter(F.col("has_customers"))
+    return df.filter(F.col("customers") > 0)
+
+
 def with_periods(df: DataFrame) -> DataFrame:
     """Adds week (its Monday), month (its first day) and year; a NULL date gives NULLs."""
     return df.withColumns(

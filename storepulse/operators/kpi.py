@@ -20,7 +20,9 @@ from storepulse.operators.facts import (
     STORE_DAY_SERIES_SQL,
     latest_forecasts,
     open_dated,
+    row_count,
     store_day_series,
+    with_customers,
 )
 
 TIER_NAMES = {1: "Bottom Tier", 2: "Mid Tier", 3: "Top Tier"}
@@ -160,8 +162,7 @@ def promo_lift_sql(clean: DataFrame) -> DataFrame:
 def customer_conversion(clean: DataFrame) -> DataFrame:
     """Sales per customer for each store-week over open rows with customers > 0."""
     return (
-        open_dated(clean)
-        .filter(F.col("customers") > 0)
+        with_customers(open_dated(clean))
         .withColumn("week", week_start(F.col("date")))
         .groupBy("store", "week")
         .agg(F.sum("sales").alias("total_sales"), F.sum("customers").alias("total_customers"))
@@ -311,7 +312,7 @@ def kpi_run_summary(
         one(
             "clean",
             clean,
-            {"rows": F.count(F.lit(1)), "stores": F.count_distinct(F.col("store"))},
+            {"rows": row_count(clean), "stores": F.count_distinct(F.col("store"))},
         ),
         one(
             "weekly_revenue_index",

@@ -19,6 +19,7 @@ from storepulse.operators.facts import (
     CLEAN_ROWS_SQL,
     LATEST_FORECASTS_SQL,
     daily_open_sales,
+    row_count,
     store_types,
 )
 from storepulse.operators.kpi import STORE_TIER_QUANTILE_SQL, monthly_sales
@@ -119,7 +120,7 @@ def slice_base_measures(fact: DataFrame, by: list[str]) -> DataFrame:
     pre = fact.groupBy(*by, "store", "week").agg(
         F.sum(F.when(_is_open(), F.col("sales"))).alias("_s"),
         F.sum(F.when(_is_open(), F.col("customers"))).alias("_c"),
-        F.count_if(_is_open()).alias("_n"),
+        row_count(fact, _is_open()).alias("_n"),
     )
     agg = pre.groupBy(*by).agg(
         F.coalesce(F.sum("_s"), F.lit(0.0)).alias("total_sales"),

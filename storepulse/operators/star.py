@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.calendar import day_of_week, iso_week, month_name, week_start
-from storepulse.operators.facts import CLEAN_ROWS_SQL, with_periods
+from storepulse.operators.facts import CLEAN_ROWS_SQL, row_count, store_types, with_periods
 from storepulse.operators.kpi import STORE_TIER_QUANTILE_SQL
 
 PROMO_LABELS = {0: "No Promo", 1: "Promo"}
@@ -77,10 +77,11 @@ def dim_promo(clean: DataFrame) -> DataFrame:
     )
 
 
-def sales_fact(clean: DataFrame, stores: DataFrame) -> DataFrame:
-    """Dated clean rows with week, month and year and the store type of the store dimension."""
+def sales_fact(clean: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Dated clean rows (or their store-day summary) with week, month and year and the store
+    type as the store dimension cleans it (trimmed, lower-cased)."""
     return with_periods(clean.filter(F.col("date").isNotNull())).join(
-        stores.select("store", "store_type"), "store", "left"
+        store_types(outlets, case="lower"), "store", "left"
     )
 
 
@@ -97,7 +98,7 @@ def star_slice(fact: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(is_open, F.col("customers"))), F.lit(0)).cast("bigint").alias(
             "customers"
         ),
-        F.count_if(is_open).alias("open_days"),
+        row_count(fact, is_open).cast("bigint").alias("open_days"),
     )
     level = (
         F.when(F.col("_gid") == 0, F.lit("year_type"))

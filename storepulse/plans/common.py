@@ -36,19 +36,35 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.clean_rows(tables.store_days(spark, data_dir))
 
 
-def series(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:
+    """Clean rows aggregated to store-day groups: the shared input of the KPIs and measures.
+
+    With ``shared`` the summary is checkpointed (written once to the checkpoint folder) for
+    jobs that read it in several branches. Otherwise the optimizer pushes each branch's
+    filters and column pruning below the aggregate, the branches no longer match, and each
+    would scan the feed again. The checkpoint also cuts the lineage, so a lost executor only
+    costs re-reading the small summary.
+    """
+    df = facts.store_day_summary(clean(spark, data_dir))
+    return df.checkpoint(eager=True) if shared else df
+
+
+def series(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:
     """Open store-day series (one row per store and open day)."""
-    return facts.store_day_series(clean(spark, data_dir))
+    return facts.store_day_series(summary(spark, data_dir, shared))
 
 
 def latest(spark: SparkSession, data_dir: str, require_forecast: bool = True) -> DataFrame:
     return facts.latest_forecasts(tables.demand_forecasts(spark, data_dir), require_forecast)
 
 
-def stores_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dim_store(tables.outlets(spark, data_dir), store_tier_quantile(clean(spark, data_dir)))
+def stores_dim(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> DataFrame:
+    base = summary(spark, data_dir, shared=True) if base is None else base
+    return dim_store(tables.outlets(spark, data_dir), store_tier_quantile(base))
 
 
-def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The star schema's sales fact: dated clean rows with periods and store type."""
-    return sales_fact(clean(spark, data_dir), stores_dim(spark, data_dir))
+def fact(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> DataFrame:
+    """The star schema's sales fact at store-day grain: dated summary groups with periods and
+    the cleaned store type. ``base`` passes a summary the caller already holds."""
+    base = summary(spark, data_dir) if base is None else base
+    return sales_fact(base, tables.outlets(spark, data_dir))

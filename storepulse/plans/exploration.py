@@ -8,34 +8,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators import explore, kpi
-from storepulse.plans.common import clean, output_dir
+from storepulse.plans.common import output_dir, summary
 from storepulse.sources import tables
 
 
-def _trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.promo_lift_trimmed(
-        kpi.promo_lift(clean(spark, data_dir)), tables.outlets(spark, data_dir)
+def _trimmed(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:
+    """Trimmed store-month lifts; ``shared`` checkpoints them for jobs that read them twice."""
+    trimmed = explore.promo_lift_trimmed(
+        kpi.promo_lift(summary(spark, data_dir)), tables.outlets(spark, data_dir)
     )
+    return trimmed.checkpoint(eager=True) if shared else trimmed
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.dataset_overview(clean(spark, data_dir))
+    return explore.dataset_overview(summary(spark, data_dir))
 
 
 def revenue_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.revenue_by_store_type(clean(spark, data_dir), tables.outlets(spark, data_dir))
+    return explore.revenue_by_store_type(summary(spark, data_dir), tables.outlets(spark, data_dir))
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.monthly_revenue_trend(clean(spark, data_dir))
+    return explore.monthly_revenue_trend(summary(spark, data_dir))
 
 
 def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.seasonality_profile(clean(spark, data_dir))
+    return explore.seasonality_profile(summary(spark, data_dir, shared=True))
 
 
 def seasonal_peak_trough(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.seasonal_peak_trough(explore.seasonality_profile(clean(spark, data_dir)))
+    return explore.seasonal_peak_trough(
+        explore.seasonality_profile(summary(spark, data_dir, shared=True))
+    )
 
 
 def promo_lift_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +51,11 @@ def promo_lift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_lift_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.promo_lift_histogram(_trimmed(spark, data_dir))
+    return explore.promo_lift_histogram(_trimmed(spark, data_dir, shared=True))
 
 
 def promo_lift_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.promo_lift_box_stats(_trimmed(spark, data_dir))
+    return explore.promo_lift_box_stats(_trimmed(spark, data_dir, shared=True))
 
 
 def promo_lift_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,35 +63,37 @@ def promo_lift_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def tier_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = clean(spark, data_dir)
+    c = summary(spark, data_dir, shared=True)
     return explore.tier_benchmark(
         kpi.store_tier_quantile(c), kpi.customer_conversion(c), kpi.weekly_revenue_index(c)
     )
 
 
 def mom_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.mom_volatility(kpi.mom_growth(clean(spark, data_dir)))
+    return explore.mom_volatility(kpi.mom_growth(summary(spark, data_dir, shared=True)))
 
 
 def top_stores_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.top_stores_by_index(kpi.weekly_revenue_index(clean(spark, data_dir)))
+    return explore.top_stores_by_index(kpi.weekly_revenue_index(summary(spark, data_dir)))
 
 
 def index_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    wri = kpi.weekly_revenue_index(clean(spark, data_dir))
+    wri = kpi.weekly_revenue_index(summary(spark, data_dir, shared=True))
     return explore.index_heatmap(wri, explore.top_stores_by_index(wri))
 
 
 def eda_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exploration run: writes every exploration table and returns a catalogue of them
-    (table name and row count). The clean fact and the KPI tables it builds on are written
-    first and read back, so each chart table reads materialised inputs."""
+    (table name and row count). The store-day summary of the clean fact and the KPI tables
+    the charts build on are written first and read back, so each chart reads materialised
+    inputs and the feed is scanned once."""
     target = output_dir(spark, data_dir, "eda", out_dir)
     base = os.path.join(target, "inputs")
-    c = clean(spark, data_dir)
     master = tables.outlets(spark, data_dir)
+    summary_path = os.path.join(base, "store_day_summary")
+    summary(spark, data_dir).write.mode("overwrite").parquet(summary_path)
+    c = spark.read.parquet(summary_path)
     inputs = {
-        "clean_fact": c,
         "weekly_revenue_index": kpi.weekly_revenue_index(c),
         "promo_lift": kpi.promo_lift(c),
         "customer_conversion": kpi.customer_conversion(c),
@@ -97,6 +103,7 @@ def eda_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     for name, df in inputs.items():
         df.write.mode("overwrite").parquet(os.path.join(base, name))
     t = {name: spark.read.parquet(os.path.join(base, name)) for name in inputs}
+    t["clean_fact"] = c
     trimmed = explore.promo_lift_trimmed(t["promo_lift"], master)
     profile = explore.seasonality_profile(t["clean_fact"])
     top = explore.top_stores_by_index(t["weekly_revenue_index"])

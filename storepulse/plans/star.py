@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import kpi, measures, reports, star
 from storepulse.operators.facts import with_periods
-from storepulse.plans.common import clean, fact, latest, output_dir, stores_dim
+from storepulse.plans.common import clean, fact, latest, output_dir, stores_dim, summary
 from storepulse.sources import tables
 
 
@@ -18,20 +18,20 @@ def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_date(clean(spark, data_dir))
+    return star.dim_date(summary(spark, data_dir))
 
 
 def dim_promo(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_promo(clean(spark, data_dir))
+    return star.dim_promo(summary(spark, data_dir))
 
 
 def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write fact_sales, dim_store, dim_date and dim_promo (overwriting) and return the row
     count of each written table."""
     target = output_dir(spark, data_dir, "star", out_dir)
-    c = clean(spark, data_dir)
+    c = summary(spark, data_dir)
     built = {
-        "fact_sales": with_periods(c),
+        "fact_sales": with_periods(clean(spark, data_dir)),
         "dim_store": stores_dim(spark, data_dir),
         "dim_date": star.dim_date(c),
         "dim_promo": star.dim_promo(c),
@@ -60,11 +60,11 @@ def slice_base_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_revenue_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.calendar_revenue_index(clean(spark, data_dir))
+    return measures.calendar_revenue_index(summary(spark, data_dir, shared=True))
 
 
 def trailing_28d_revenue_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.trailing_28d_revenue_ratio(clean(spark, data_dir))
+    return measures.trailing_28d_revenue_ratio(summary(spark, data_dir, shared=True))
 
 
 def promo_lift_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,23 +76,25 @@ def promo_lift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_lift_store_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.negative_lift_store_share(fact(spark, data_dir))
+    return measures.negative_lift_store_share(
+        fact(spark, data_dir, base=summary(spark, data_dir, shared=True))
+    )
 
 
 def mom_growth_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.mom_growth_calendar(clean(spark, data_dir))
+    return measures.mom_growth_calendar(summary(spark, data_dir))
 
 
 def sales_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.sales_ytd(clean(spark, data_dir))
+    return measures.sales_ytd(summary(spark, data_dir))
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.yoy_growth(clean(spark, data_dir))
+    return measures.yoy_growth(summary(spark, data_dir))
 
 
 def yoy_growth_ytd(spark: SparkSession, data_dir: str, base: str = "ytd") -> DataFrame:
-    return measures.yoy_growth_ytd(clean(spark, data_dir), base=base)
+    return measures.yoy_growth_ytd(summary(spark, data_dir, shared=True), base=base)
 
 
 def forecast_error_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,9 @@ def forecast_error_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_accuracy_all_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.forecast_accuracy_all_sales(clean(spark, data_dir), latest(spark, data_dir))
+    return measures.forecast_accuracy_all_sales(
+        summary(spark, data_dir, shared=True), latest(spark, data_dir)
+    )
 
 
 def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,44 +113,50 @@ def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.store_revenue_share(clean(spark, data_dir))
+    return measures.store_revenue_share(summary(spark, data_dir))
 
 
 def revenue_vs_tier_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.revenue_vs_tier_avg(kpi.store_tier_quantile(clean(spark, data_dir)))
+    return measures.revenue_vs_tier_avg(
+        kpi.store_tier_quantile(summary(spark, data_dir, shared=True))
+    )
 
 
 def stores_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.stores_by_trend(clean(spark, data_dir))
+    return measures.stores_by_trend(summary(spark, data_dir, shared=True))
 
 
 def kpi_status_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.kpi_status_colors(
-        clean(spark, data_dir), latest(spark, data_dir, require_forecast=False)
+        summary(spark, data_dir, shared=True), latest(spark, data_dir, require_forecast=False)
     )
 
 
 def kpi_status_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.kpi_status_bands(
-        clean(spark, data_dir), latest(spark, data_dir, require_forecast=False)
+        summary(spark, data_dir, shared=True), latest(spark, data_dir, require_forecast=False)
     )
 
 
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = measures.typed_forecasts(latest(spark, data_dir), tables.outlets(spark, data_dir))
-    return reports.kpi_scorecard(fact(spark, data_dir), typed)
+    base = summary(spark, data_dir, shared=True)
+    return reports.kpi_scorecard(fact(spark, data_dir, base=base), typed)
 
 
 def store_action_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = clean(spark, data_dir)
+    c = summary(spark, data_dir, shared=True)
     return reports.store_action_list(
         kpi.store_tier_quantile(c), kpi.weekly_revenue_index(c), kpi.mom_growth(c)
     )
 
 
 def promo_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.promo_by_store_type(fact(spark, data_dir))
+    return reports.promo_by_store_type(
+        fact(spark, data_dir, base=summary(spark, data_dir, shared=True))
+    )
 
 
 def store_month_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.store_month_detail(clean(spark, data_dir), fact(spark, data_dir))
+    base = summary(spark, data_dir, shared=True)
+    return measures.store_month_detail(base, fact(spark, data_dir, base=base))
