@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.calendar import month_name, month_start
 from storepulse.operators.facts import CLEAN_ROWS_SQL, open_dated, row_count, store_types
+from storepulse.operators.ranking import exact_quantiles
 from storepulse.operators.kpi import (
     CUSTOMER_CONVERSION_SQL,
     MOM_GROWTH_SQL,
@@ -118,15 +119,21 @@ def promo_lift_trimmed(lift: DataFrame, outlets: DataFrame, low=-60.0, high=250.
 
 
 def promo_lift_summary(trimmed: DataFrame) -> DataFrame:
-    """Row count, exact median lift and the percent of store-months with a negative lift."""
+    """Row count, exact median lift and the percent of store-months with a negative lift.
+    The median is a distributed exact quantile (all store-months form one group)."""
     n = F.count(F.lit(1))
-    return trimmed.agg(
+    counts = trimmed.agg(
         n.alias("n_rows"),
-        F.median("promo_lift_pct").alias("median_lift_pct"),
         F.try_divide(F.count_if(F.col("promo_lift_pct") < 0) * 100.0, n).alias(
             "negative_share_pct"
         ),
     )
+    median = exact_quantiles(trimmed, "promo_lift_pct", {"median_lift_pct": 0.5}).select(
+        "median_lift_pct"
+    )
+    return counts.join(F.broadcast(median), how="left").select(
+        "n_rows", "median_lift_pct", "negative_share_pct"
+    )
 
 
 def promo_lift_histogram(trimmed: DataFrame, bins: int = 60) -> DataFrame:
@@ -170,14 +177,15 @@ def promo_lift_histogram(trimmed: DataFrame, bins: int = 60) -> DataFrame:
 
 def promo_lift_box_stats(trimmed: DataFrame) -> DataFrame:
     """Per store type: quartiles (linear interpolation), whiskers at the furthest lifts within
-    1.5 IQR of the box, the outlier count, and the rank of the median (highest first)."""
+    1.5 IQR of the box, the outlier count, and the rank of the median (highest first).
+
+    A store type may hold a large share of all store-months, so the quartiles are distributed
+    exact quantiles and the whiskers and outliers are partial aggregates over a join with the
+    one-row-per-type quartile table."""
     typed = trimmed.filter(F.col("store_type").isNotNull())
     value = F.col("promo_lift_pct")
-    quart = typed.groupBy("store_type").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.percentile(value, F.lit(0.25)).alias("q1"),
-        F.percentile(value, F.lit(0.5)).alias("median"),
-        F.percentile(value, F.lit(0.75)).alias("q3"),
+    quart = exact_quantiles(
+        typed, "promo_lift_pct", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["store_type"]
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")

@@ -24,6 +24,7 @@ from storepulse.operators.facts import (
     store_day_series,
     with_customers,
 )
+from storepulse.operators.ranking import exact_quantiles, ntile_of_rank, with_rank
 
 TIER_NAMES = {1: "Bottom Tier", 2: "Mid Tier", 3: "Top Tier"}
 
@@ -230,12 +231,12 @@ def store_tier_quantile(clean: DataFrame) -> DataFrame:
     interpolation). Totals at or below the first edge are Bottom, at or below the second Mid,
     the rest Top; equal totals share a tier.
 
-    The percentile sees one value per store (the store dimension), not the fact.
+    The edges come from a distributed exact quantile, so the store dimension may grow with
+    the data without one task holding every store total.
     """
     totals = store_totals(clean)
-    edges = totals.agg(
-        F.percentile(F.col("annual_sales"), F.lit(1.0 / 3.0)).alias("_q1"),
-        F.percentile(F.col("annual_sales"), F.lit(2.0 / 3.0)).alias("_q2"),
+    edges = exact_quantiles(totals, "annual_sales", {"_q1": 1.0 / 3.0, "_q2": 2.0 / 3.0}).select(
+        "_q1", "_q2"
     )
     tier = (
         F.when(F.col("annual_sales") <= F.col("_q1"), F.lit(TIER_NAMES[1]))
@@ -246,17 +247,16 @@ def store_tier_quantile(clean: DataFrame) -> DataFrame:
 
 
 def _ntile_tiers(totals: DataFrame, value: str, by: list[str]) -> DataFrame:
-    w = Window.partitionBy(*by).orderBy(F.col(value), F.col("store")) if by else Window.orderBy(
-        F.col(value), F.col("store")
-    )
-    return totals.withColumn("tier_rank", F.ntile(3).over(w)).withColumn(
-        "performance_tier", _tier_name(F.col("tier_rank"))
-    )
+    """Equal-count terciles by (value, store) within ``by`` from a distributed exact rank."""
+    ranked = with_rank(totals, [F.col(value), F.col("store")], by)
+    return ranked.withColumn(
+        "tier_rank", ntile_of_rank(F.col("_rank"), F.col("_group_n"), 3)
+    ).withColumn("performance_tier", _tier_name(F.col("tier_rank")))
 
 
 def store_tier_ntile(clean: DataFrame) -> DataFrame:
     """SQL tiers: equal-count terciles of store totals, ties broken by store id, earlier groups
-    taking the extra stores. The ordering window runs over one row per store."""
+    taking the extra stores."""
     totals = store_totals(clean).withColumnRenamed("annual_sales", "total_annual_sales")
     return _ntile_tiers(totals, "total_annual_sales", []).select(
         "store", "total_annual_sales", "tier_rank", "performance_tier"
@@ -291,6 +291,12 @@ def forecast_accuracy_by_promo(clean: DataFrame, forecasts: DataFrame) -> DataFr
     )
 
 
+def _with_median(lift: DataFrame) -> DataFrame:
+    """The lift rows with their exact median attached (NULL median for no rows)."""
+    median = exact_quantiles(lift, "promo_lift_pct", {"_median": 0.5}).select("_median")
+    return lift.select("promo_lift_pct").join(F.broadcast(median), how="left")
+
+
 def kpi_run_summary(
     clean: DataFrame,
     wri: DataFrame,
@@ -321,8 +327,8 @@ def kpi_run_summary(
         ),
         one(
             "promo_lift",
-            lift,
-            {"rows": F.count(F.lit(1)), "median_lift_pct": F.median("promo_lift_pct")},
+            _with_median(lift),
+            {"rows": F.count(F.lit(1)), "median_lift_pct": F.max("_median")},
         ),
         one(
             "customer_conversion",

@@ -368,20 +368,31 @@ def forecast_accuracy_all_sales(clean: DataFrame, latest: DataFrame) -> DataFram
 
 def store_revenue_share(clean: DataFrame) -> DataFrame:
     """Each store's share of company open sales per month. Company sales are summed over all
-    stores of the month before any store filter; the window is partitioned by month."""
+    stores of the month before any store filter (a partial aggregate per month, joined back;
+    the month table is bounded by the calendar)."""
     months = monthly_sales(clean).withColumnRenamed("sales", "store_sales")
-    company = F.sum("store_sales").over(Window.partitionBy("month"))
-    return months.select("store", "month", "store_sales", company.alias("company_sales")).withColumn(
-        "share", safe_div(F.col("store_sales"), F.col("company_sales"))
+    company = months.groupBy("month").agg(F.sum("store_sales").alias("company_sales"))
+    return months.join(company, "month", "inner").select(
+        "store",
+        "month",
+        "store_sales",
+        "company_sales",
+        safe_div(F.col("store_sales"), F.col("company_sales")).alias("share"),
     )
 
 
 def revenue_vs_tier_avg(tiers: DataFrame) -> DataFrame:
-    """Store revenue relative to the mean store revenue of its tier."""
-    tier_avg = F.avg("annual_sales").over(Window.partitionBy("tier"))
-    return tiers.select("store", "tier", "annual_sales", tier_avg.alias("tier_avg")).withColumn(
-        "revenue_vs_tier_avg",
-        safe_div(F.col("annual_sales") - F.col("tier_avg"), F.col("tier_avg")),
+    """Store revenue relative to the mean store revenue of its tier. The three tier means are
+    a partial aggregate broadcast back to the stores (a tier holds a third of all stores)."""
+    tier_avg = tiers.groupBy("tier").agg(F.avg("annual_sales").alias("tier_avg"))
+    return tiers.join(F.broadcast(tier_avg), "tier", "inner").select(
+        "store",
+        "tier",
+        "annual_sales",
+        "tier_avg",
+        safe_div(F.col("annual_sales") - F.col("tier_avg"), F.col("tier_avg")).alias(
+            "revenue_vs_tier_avg"
+        ),
     )
 
 

@@ -22,6 +22,7 @@ from storepulse.operators.measures import (
     promo_split_sales,
     store_trend_index,
 )
+from storepulse.operators.ranking import with_rank
 from storepulse.operators.star import SALES_FACT_SQL, join_null_safe
 
 
@@ -131,7 +132,7 @@ def kpi_scorecard(fact: DataFrame, typed_latest: DataFrame) -> DataFrame:
 
 def store_action_list(tiers: DataFrame, wri: DataFrame, growth: DataFrame) -> DataFrame:
     """Per tiered store: tier, sales, the latest weekly revenue index and the latest growth,
-    ranked worst index first (NULLs last, ties by store). The rank runs over one row per store."""
+    ranked worst index first (NULLs last, ties by store) with a distributed exact rank."""
     latest_index = wri.groupBy("store").agg(
         F.max_by(F.col("weekly_revenue_index"), F.col("week")).alias("latest_index")
     )
@@ -139,16 +140,14 @@ def store_action_list(tiers: DataFrame, wri: DataFrame, growth: DataFrame) -> Da
         F.max_by(F.col("mom_growth_pct"), F.col("month")).alias("latest_mom_growth_pct")
     )
     out = tiers.join(latest_index, "store", "left").join(latest_growth, "store", "left")
-    rank = F.row_number().over(
-        Window.orderBy(F.asc_nulls_last("latest_index"), F.asc("store"))
-    )
-    return out.select(
+    ranked = with_rank(out, [F.asc_nulls_last("latest_index"), F.asc("store")])
+    return ranked.select(
         "store",
         "tier",
         "annual_sales",
         "latest_index",
         "latest_mom_growth_pct",
-        rank.alias("action_rank"),
+        F.col("_rank").cast("int").alias("action_rank"),
     )
 
 
