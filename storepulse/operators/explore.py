@@ -324,7 +324,22 @@ def index_heatmap(wri: DataFrame, top: DataFrame, last_months: int = 18) -> Data
     )
 
 
-# Reference SQL (DuckDB dialect, over the input tables as views) of the exploration tables.
+def index_heatmap_wide(cells: DataFrame) -> DataFrame:
+    """The heatmap as drawn: one row per store, one column per kept month (named yyyy-MM-dd,
+    oldest first), NULL where the store has no value. The month list is at most the number of
+    kept months, so collecting it to name the columns is bounded."""
+    months = [r[0] for r in cells.select("month").distinct().orderBy("month").collect()]
+    labelled = cells.withColumn("_m", F.date_format("month", "yyyy-MM-dd"))
+    names = [m.isoformat() for m in months]
+    return (
+        labelled.groupBy("store")
+        .pivot("_m", names)
+        .agg(F.first("mean_index"))
+        .select("store", *names)
+    )
+
+
+# Expected-result SQL (DuckDB dialect, over the input tables as views) of the exploration tables.
 _OPEN_DATED = f"(SELECT * FROM ({CLEAN_ROWS_SQL}) WHERE open = 1 AND date IS NOT NULL)"
 
 DATASET_OVERVIEW_SQL = f"""

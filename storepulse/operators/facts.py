@@ -170,8 +170,8 @@ def store_types(outlets: DataFrame, case: str = "lower") -> DataFrame:
     return outlets.select("store", fn(F.trim(F.col("store_type"))).alias("store_type"))
 
 
-# Reference SQL (DuckDB dialect, over the input tables as views) of the clean-row rule; the
-# other reference statements build on it as a common table expression.
+# Expected-result SQL (DuckDB dialect, over the input tables as views) of the clean-row rule; the
+# other expected-result statements build on it as a common table expression.
 CLEAN_ROWS_SQL = """
 SELECT * FROM store_days
 WHERE sales IS NOT NULL AND NOT isnan(sales) AND customers IS NOT NULL AND sales >= 0

@@ -355,7 +355,7 @@ def kpi_run_summary(
     return out
 
 
-# Reference SQL (DuckDB dialect, over the input tables as views) of the KPIs.
+# Expected-result SQL (DuckDB dialect, over the input tables as views) of the KPIs.
 _OPEN_CLEAN = f"(SELECT * FROM ({CLEAN_ROWS_SQL}) WHERE open = 1 AND date IS NOT NULL)"
 
 _WEEKS_SQL = f"""

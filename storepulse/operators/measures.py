@@ -460,7 +460,7 @@ def store_month_detail(clean: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over the input tables as views) of the measures.
+# Expected-result SQL (DuckDB dialect, over the input tables as views) of the measures.
 _DATED_CLEAN = f"(SELECT * FROM ({CLEAN_ROWS_SQL}) WHERE date IS NOT NULL)"
 _DAILY_OPEN = f"""(SELECT store, date, sum(sales) AS sales FROM {_DATED_CLEAN} WHERE open = 1
                   GROUP BY 1, 2)"""

@@ -162,7 +162,7 @@ def promo_by_store_type(fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over the input tables as views) of the reports.
+# Expected-result SQL (DuckDB dialect, over the input tables as views) of the reports.
 def _colour_sql(value: str, green: str, amber: str) -> str:
     return f"""CASE WHEN {value} IS NULL THEN NULL WHEN {value} {green} THEN '#1A7A4A'
   WHEN {value} {amber} THEN '#E59B1C' ELSE '#B03A2E' END"""

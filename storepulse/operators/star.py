@@ -143,7 +143,7 @@ def slice_label(fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over the input tables as views) of the star schema.
+# Expected-result SQL (DuckDB dialect, over the input tables as views) of the star schema.
 # The sales fact: dated clean rows with periods and the cleaned store type.
 SALES_FACT_SQL = f"""
 SELECT c.store, c.date, c.sales, c.customers, c.open, c.promo,

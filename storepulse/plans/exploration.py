@@ -82,6 +82,13 @@ def index_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.index_heatmap(wri, explore.top_stores_by_index(wri))
 
 
+def index_heatmap_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    wri = kpi.weekly_revenue_index(summary(spark, data_dir, shared=True))
+    return explore.index_heatmap_wide(
+        explore.index_heatmap(wri, explore.top_stores_by_index(wri))
+    )
+
+
 def eda_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exploration run: writes every exploration table and returns a catalogue of them
     (table name and row count). The store-day summary of the clean fact and the KPI tables

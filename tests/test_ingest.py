@@ -24,7 +24,7 @@ HEADER = "store,date,sales,customers,open,promo,state_holiday,school_holiday"
 
 
 def _brute_force(text):
-    """Reference parse of one line: None when skipped, ('bad', None) or ('good', fields)."""
+    """Independent parse of one line: None when skipped, ('bad', None) or ('good', fields)."""
     line = text[:-1] if text.endswith("\r") else text
     line = line[1:] if line.startswith("﻿") else line
     if line.strip() == "" or line.startswith("#") or line.strip() == HEADER:
@@ -81,7 +81,7 @@ ODD_LINES = [
 ]
 
 
-def test_parse_matches_line_by_line_reference(spark, data_root):
+def test_parse_matches_line_by_line_parser(spark, data_root):
     made_up = spark.createDataFrame(
         [("landing/test.csv", i + 1, t) for i, t in enumerate(ODD_LINES)], LANDING_LINES)
     real = spark.read.schema(LANDING_LINES).parquet(
