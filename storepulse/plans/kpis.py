@@ -65,7 +65,9 @@ def kpi_engine_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     target = output_dir(spark, data_dir, "kpi", out_dir)
     fact_path = os.path.join(target, "clean_fact")
     clean(spark, data_dir).write.mode("overwrite").parquet(fact_path)
-    fact = store_day_summary(spark.read.parquet(fact_path))
+    # every KPI reads the summary of the written clean fact; checkpointing it once keeps the
+    # five KPI jobs from rescanning the fact
+    fact = store_day_summary(spark.read.parquet(fact_path)).checkpoint(eager=True)
     built = {
         "weekly_revenue_index": kpi.weekly_revenue_index(fact),
         "promo_lift": kpi.promo_lift(fact),
