@@ -1,10 +1,12 @@
 """The current store-day table: an upsert target holding, per (store, date, batch), the latest
 received record of the sales feed.
 
-The table is Parquet partitioned by month. An upsert reads only the months a load touches,
-reduces current and incoming rows to the latest record per key, checkpoints the result (which
-cuts its lineage from the files it is about to replace) and overwrites just those month
-partitions. Because the latest record always wins, merging a load twice, or merging loads in
+The table is Parquet partitioned by month and by a hash bucket of the store. An upsert reads
+only the (month, bucket) slices a load touches, reduces current and incoming rows to the
+latest record per key, checkpoints the result (which cuts its lineage from the files it is
+about to replace) and overwrites just those slices. A late restatement therefore rewrites one
+slice, about 1 / (months x buckets) of the table; raise ``store_buckets`` as the table grows
+to keep slices small. Because the latest record always wins, merging a load twice, or merging loads in
 any order, yields the same table. Rows without a date cannot be keyed and go to a reject table,
 written per load so that re-applying a load replaces its rejects instead of adding to them.
 """
@@ -20,15 +22,30 @@ from pyspark.sql.utils import AnalysisException
 from storepulse.functions.calendar import month_start
 from storepulse.operators.facts import latest_records
 
-PARTITION_COLUMN = "month"
+PARTITION_COLUMNS = ["month", "store_bucket"]
+DEFAULT_STORE_BUCKETS = 4
 
 
-def _read_current(spark: SparkSession, table_path: str, months: list) -> DataFrame | None:
+def _with_slice(df: DataFrame, store_buckets: int) -> DataFrame:
+    return df.withColumns(
+        {
+            "month": month_start(F.col("date")),
+            "store_bucket": F.pmod(F.xxhash64(F.col("store")), F.lit(store_buckets)).cast("int"),
+        }
+    )
+
+
+def _read_current(spark: SparkSession, table_path: str, slices: list) -> DataFrame | None:
     try:
         current = spark.read.parquet(table_path)
     except AnalysisException:  # the table does not exist yet
         return None
-    return current.filter(F.col(PARTITION_COLUMN).isin(months)).drop(PARTITION_COLUMN)
+    # A compact pruning predicate: touched months and touched buckets. It may also read
+    # untouched pairs of those months and buckets, which are rewritten unchanged.
+    months = sorted({m for m, _ in slices})
+    buckets = sorted({b for _, b in slices})
+    touched = F.col("month").isin(months) & F.col("store_bucket").isin(buckets)
+    return current.filter(touched).drop(*PARTITION_COLUMNS)
 
 
 def upsert_latest(
@@ -37,6 +54,7 @@ def upsert_latest(
     table_path: str,
     reject_path: str,
     load_tag: str,
+    store_buckets: int = DEFAULT_STORE_BUCKETS,
 ) -> None:
     """Merge one load of feed rows into the current table (see the module docstring)."""
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", load_tag)
@@ -49,24 +67,27 @@ def upsert_latest(
         .parquet(reject_path)
     )
     dated = latest_records(load)
-    # The months a load touches: a small, bounded list used for partition pruning.
-    months = [
-        r[0]
-        for r in dated.select(month_start(F.col("date")).alias("m")).distinct().collect()
+    # The slices a load touches: at most months x buckets pairs, used for partition pruning.
+    slices = [
+        (r["month"], r["store_bucket"])
+        for r in _with_slice(dated, store_buckets)
+        .select(*PARTITION_COLUMNS)
+        .distinct()
+        .collect()
     ]
-    if not months:
+    if not slices:
         return
-    current = _read_current(spark, table_path, months)
+    current = _read_current(spark, table_path, slices)
     merged = dated if current is None else latest_records(current.unionByName(dated))
-    merged = merged.withColumn(PARTITION_COLUMN, month_start(F.col("date"))).checkpoint()
+    merged = _with_slice(merged, store_buckets).checkpoint()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(*PARTITION_COLUMNS)
         .parquet(table_path)
     )
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current table without its partition column."""
-    return spark.read.parquet(table_path).drop(PARTITION_COLUMN)
+    """The current table without its partition columns."""
+    return spark.read.parquet(table_path).drop(*PARTITION_COLUMNS)
