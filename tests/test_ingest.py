@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rows import feed, feed_row
+from rows import day, feed, feed_row
 from storepulse.operators import facts
 from storepulse.plans import ingest
 from storepulse.sources import csv_lines, sales_table
@@ -193,3 +193,22 @@ def test_jobs_return_current_table(spark, scratch, data_root, job):
     out = getattr(ingest, job)(spark, data_dir, out_dir=scratch)
     feed_df = spark.read.parquet(os.path.join(data_dir, "store_days.parquet"))
     assert out.count() == facts.latest_records(feed_df).count()
+
+
+def test_csv_export_is_conformed_to_the_schema(spark, tmp_path):
+    from storepulse.sources.tables import read_csv_table
+    # a made-up CSV export with a bad number and a NaN
+    path = tmp_path / "outlets.csv"
+    path.write_text(
+        "store,store_type,assortment,competition_distance,region,opened_on,extra\n"
+        "1,a,c,120.5,R01,2020-01-31,x\n"
+        "2,b,a,NaN,R02,2021-02-30,y\n"
+        "zz,c,b,abc,R03,2019-05-01,z\n")
+    df = read_csv_table(spark, str(path), "outlets")
+    assert df.columns[:8] == ["store", "store_type", "assortment", "competition_distance",
+                              "competition_open_since", "region", "opened_on", "remark"]
+    rows = [tuple(r) for r in df.select("store", "competition_distance", "opened_on").collect()]
+    assert rows[0] == (1, 120.5, day("2020-01-31"))
+    assert rows[1][1] is None and rows[1][2] is None
+    assert rows[2][0] is None and rows[2][1] is None
+    assert df.columns[-1] == "extra"
