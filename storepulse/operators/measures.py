@@ -203,7 +203,8 @@ def _store_month_open(clean: DataFrame) -> DataFrame:
     )
 
 
-def _month_offset(df: DataFrame, value: str, months_back: int) -> DataFrame:
+def _month_offset(value: str, months_back: int):
+    """The value of the same store ``months_back`` calendar months earlier (NULL if absent)."""
     w = (
         Window.partitionBy("store")
         .orderBy(month_index(F.col("month")))
@@ -216,7 +217,7 @@ def mom_growth_calendar(clean: DataFrame) -> DataFrame:
     """Growth against the calendar month before (NULL after a gap or a month without open
     sales), in percent."""
     months = _store_month_open(clean)
-    prior = _month_offset(months, "_open_sales", 1)
+    prior = _month_offset("_open_sales", 1)
     sales = F.coalesce(F.col("_open_sales"), F.lit(0.0))
     return months.select(
         "store", "month", sales.alias("sales"), prior.alias("sales_prior_month")
@@ -229,7 +230,7 @@ def mom_growth_calendar(clean: DataFrame) -> DataFrame:
 def yoy_growth(clean: DataFrame) -> DataFrame:
     """Growth against the same calendar month one year earlier, as a fraction."""
     months = _store_month_open(clean)
-    prior = _month_offset(months, "_open_sales", 12)
+    prior = _month_offset("_open_sales", 12)
     sales = F.coalesce(F.col("_open_sales"), F.lit(0.0))
     return months.select(
         "store", "month", sales.alias("sales"), prior.alias("sales_prior_year")
@@ -263,7 +264,7 @@ def yoy_growth_ytd(clean: DataFrame, base: str = "ytd") -> DataFrame:
         {"_year": F.year("month"), "_moy": F.month("month")}
     )
     if base == "period":
-        prior = _month_offset(ytd, "sales", 12)
+        prior = _month_offset("sales", 12)
         out = ytd.select("store", "month", "sales_ytd", prior.alias("_base"))
     else:
         history = ytd.select(
