@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.session import checkpointed
+
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -48,8 +50,8 @@ def with_rank(
     staged = (
         df.repartitionByRange(parts, *[F.col(b) for b in by], *order)
         .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
     )
+    staged = checkpointed(staged)
     counts = staged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"))
     group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))
     before = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

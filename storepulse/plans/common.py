@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.operators import facts
 from storepulse.operators.kpi import store_tier_quantile
 from storepulse.operators.star import dim_store, sales_fact
-from storepulse.session import work_dir
+from storepulse.session import checkpointed, work_dir
 from storepulse.sources import tables
 
 log = logging.getLogger("storepulse")
@@ -46,7 +46,7 @@ def summary(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFra
     costs re-reading the small summary.
     """
     df = facts.store_day_summary(clean(spark, data_dir))
-    return df.checkpoint(eager=True) if shared else df
+    return checkpointed(df) if shared else df
 
 
 def series(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import explore, kpi
 from storepulse.plans.common import output_dir, summary
+from storepulse.session import checkpointed
 from storepulse.sources import tables
 
 
@@ -17,7 +18,7 @@ def _trimmed(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFr
     trimmed = explore.promo_lift_trimmed(
         kpi.promo_lift(summary(spark, data_dir)), tables.outlets(spark, data_dir)
     )
-    return trimmed.checkpoint(eager=True) if shared else trimmed
+    return checkpointed(trimmed) if shared else trimmed
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:

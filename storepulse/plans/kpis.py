@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.operators import kpi
 from storepulse.operators.facts import store_day_summary
 from storepulse.plans.common import clean, output_dir, summary
+from storepulse.session import checkpointed
 from storepulse.sources import tables
 
 
@@ -67,7 +68,7 @@ def kpi_engine_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     clean(spark, data_dir).write.mode("overwrite").parquet(fact_path)
     # every KPI reads the summary of the written clean fact; checkpointing it once keeps the
     # five KPI jobs from rescanning the fact
-    fact = store_day_summary(spark.read.parquet(fact_path)).checkpoint(eager=True)
+    fact = checkpointed(store_day_summary(spark.read.parquet(fact_path)))
     built = {
         "weekly_revenue_index": kpi.weekly_revenue_index(fact),
         "promo_lift": kpi.promo_lift(fact),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew handling and
 # runtime broadcast conversion (broadcasts are decided from measured sizes, not hints).
@@ -61,3 +61,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder for a job's tables."""
     return os.path.join(checkpoint_dir(spark), "storepulse", *parts)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and return a frame reading it.
+
+    Used where several branches of one job read the same intermediate, or where row
+    placement must be fixed data; it also cuts the lineage, so recovery after a lost executor
+    restarts from the checkpoint.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

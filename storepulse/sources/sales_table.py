@@ -21,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from storepulse.functions.calendar import month_start
 from storepulse.operators.facts import latest_records
+from storepulse.session import checkpointed
 
 PARTITION_COLUMNS = ["month", "store_bucket"]
 DEFAULT_STORE_BUCKETS = 4
@@ -79,7 +80,7 @@ def upsert_latest(
         return
     current = _read_current(spark, table_path, slices)
     merged = dated if current is None else latest_records(current.unionByName(dated))
-    merged = _with_slice(merged, store_buckets).checkpoint()
+    merged = checkpointed(_with_slice(merged, store_buckets))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
