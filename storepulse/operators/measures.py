@@ -29,6 +29,21 @@ def _is_open():
     return F.col("open") == 1
 
 
+def slice_rows(measure: DataFrame, where: dict | None = None) -> DataFrame:
+    """Apply report slicers to a computed measure: ``where`` maps a grain column (store,
+    store_type, year, month, week, promo, ...) to one value or a list of values.
+
+    Slicing after the measure is computed is what makes prior-period, year-to-date, trailing
+    and company-wide measures see data outside the slice (the previous month of a sliced
+    month, all stores behind a store's share), while additive measures grouped by the sliced
+    columns give the same result as filtering first.
+    """
+    for column, value in (where or {}).items():
+        values = value if isinstance(value, (list, tuple, set)) else [value]
+        measure = measure.filter(F.col(column).isin(list(values)))
+    return measure
+
+
 def trailing_sums(
     daily: DataFrame, anchors: DataFrame, lower: int, upper: int, value: str = "sales"
 ) -> DataFrame:

@@ -126,3 +126,16 @@ def test_conversion_skips_rows_without_customers(spark):
             feed_row(date="2024-01-03", sales=10.0, customers=3, load_id=3)]
     out = kpi.customer_conversion(facts.clean_rows(feed(spark, rows))).first()
     assert (out["total_sales"], out["total_customers"], out["sales_per_customer"]) == (100.0, 33, 3.03)
+
+
+def test_slicers_apply_after_the_measure(spark):
+    rows = [feed_row(store=1, date="2024-01-10", sales=100.0, load_id=1),
+            feed_row(store=2, date="2024-01-11", sales=300.0, load_id=2),
+            feed_row(store=1, date="2024-02-10", sales=150.0, load_id=3)]
+    clean = facts.clean_rows(feed(spark, rows))
+    share = measures.slice_rows(measures.store_revenue_share(clean), {"store": 1})
+    got = {r["month"].isoformat(): (r["company_sales"], r["share"]) for r in share.collect()}
+    assert got == {"2024-01-01": (400.0, 0.25), "2024-02-01": (150.0, 1.0)}
+    growth = measures.slice_rows(measures.mom_growth_calendar(clean),
+                                 {"store": [1], "month": [day("2024-02-01")]}).collect()
+    assert [(r["sales_prior_month"], r["mom_growth_pct"]) for r in growth] == [(100.0, 50.0)]
