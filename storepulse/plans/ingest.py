@@ -32,7 +32,9 @@ def sales_merge_latest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_tag: str = "full"
 ) -> DataFrame:
     """Merge the whole feed, as one load, into the current table and return the table."""
-    target = output_dir(spark, data_dir, "sales_current", out_dir)
+    target = os.path.join(
+        output_dir(spark, data_dir, "sales_current", out_dir), sales_table.layout_name()
+    )
     table_path = os.path.join(target, "current")
     sales_table.upsert_latest(
         spark,
@@ -49,7 +51,9 @@ def sales_stream_upsert(
 ) -> DataFrame:
     """Stream the feed into the current table (everything available, then stop) and return
     the table. Re-running resumes from the stream checkpoint."""
-    target = output_dir(spark, data_dir, "sales_stream", out_dir)
+    target = os.path.join(
+        output_dir(spark, data_dir, "sales_stream", out_dir), sales_table.layout_name()
+    )
     table_path = os.path.join(target, "current")
     # The file stream source lists a folder or a glob, not a single file; a one-name brace
     # glob matches exactly the feed file.

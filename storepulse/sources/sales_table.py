@@ -27,6 +27,14 @@ PARTITION_COLUMNS = ["month", "store_bucket"]
 DEFAULT_STORE_BUCKETS = 4
 
 
+def layout_name(store_buckets: int = DEFAULT_STORE_BUCKETS) -> str:
+    """A folder name that records the table's partition layout. A store's bucket depends on
+    the bucket count, so a table must keep one count for life; jobs keep the table (and its
+    rejects and stream checkpoint) below a folder of this name, and a new count starts a new
+    table instead of mixing two layouts."""
+    return f"by_month_and_{store_buckets}_store_buckets"
+
+
 def _with_slice(df: DataFrame, store_buckets: int) -> DataFrame:
     return df.withColumns(
         {
@@ -41,6 +49,12 @@ def _read_current(spark: SparkSession, table_path: str, slices: list) -> DataFra
         current = spark.read.parquet(table_path)
     except AnalysisException:  # the table does not exist yet
         return None
+    missing = [c for c in PARTITION_COLUMNS if c not in current.columns]
+    if missing:
+        raise ValueError(
+            f"{table_path} is not partitioned by {PARTITION_COLUMNS} (lacks {missing}); "
+            "merge into a new table path instead of mixing partition layouts"
+        )
     # A compact pruning predicate: touched months and touched buckets. It may also read
     # untouched pairs of those months and buckets, which are rewritten unchanged.
     months = sorted({m for m, _ in slices})

@@ -154,6 +154,15 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     assert [r["load_id"] for r in rejects.collect()] == [5]
 
 
+def test_merge_refuses_a_table_with_another_layout(spark, scratch):
+    df = _restated_feed(spark)
+    table = os.path.join(scratch, "month_only")
+    dated = df.filter(F.col("date").isNotNull())
+    dated.withColumn("month", F.trunc("date", "month")).write.partitionBy("month").parquet(table)
+    with pytest.raises(ValueError, match="store_bucket"):
+        sales_table.upsert_latest(spark, df, table, os.path.join(scratch, "rej"), "all")
+
+
 def test_stream_restart_gives_the_batch_result(spark, scratch, data_root):
     src = os.path.join(data_root, "sf0.001", "store_days.parquet")
     feed_df = spark.read.parquet(src)
