@@ -128,8 +128,9 @@ def latest_forecasts(forecasts: DataFrame, require_forecast: bool = True) -> Dat
     """The forecast fact reduced to the latest run per (store, date): greatest created_at, ties
     by greater run_id. With ``require_forecast`` rows without a forecast value are dropped first.
 
-    ``max_by`` over a struct is a hash aggregate with partial aggregation: no sort, and re-runs
-    of one store-day collapse map-side.
+    ``max_by`` over a struct runs as a sort-based aggregate with a map-side partial step: re-runs
+    of one store-day collapse before the shuffle, and the sort spills to disk rather than
+    holding every group in memory.
     """
     if require_forecast:
         forecasts = forecasts.filter(F.col("forecast_sales").isNotNull())

@@ -291,6 +291,92 @@ def forecast_accuracy_by_promo(clean: DataFrame, forecasts: DataFrame) -> DataFr
     )
 
 
+def promo_lift_by_region(clean: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Promotion lift per outlet region and month: mean daily open sales of the region's
+    promotion store-days against its non-promotion store-days, pooled over its stores, in
+    percent rounded half to even at 2 decimals. Stores missing from the store master fall in a
+    NULL region; a month lacking either side, or with a zero non-promotion mean, has a NULL
+    lift. The day counts behind each mean are kept.
+
+    Sales are reduced to (store, month, promo) sums and day counts before the store master
+    join, so the join and the regional aggregate see at most two rows per store-month.
+    """
+    per_store = (
+        open_dated(clean)
+        .filter(F.col("promo").isNotNull())
+        .groupBy("store", "date", "promo")
+        .agg(F.sum("sales").alias("day_sales"))
+        .withColumn("month", month_start(F.col("date")))
+        .groupBy("store", "month", "promo")
+        .agg(F.sum("day_sales").alias("sales"), F.count(F.lit(1)).alias("days"))
+    )
+    promo = F.col("promo") == 1
+    no_promo = F.col("promo") == 0
+    regional = (
+        per_store.join(outlets.select("store", "region"), "store", "left")
+        .groupBy("region", "month")
+        .agg(
+            F.coalesce(F.sum(F.when(promo, F.col("days"))), F.lit(0)).alias("promo_days"),
+            F.coalesce(F.sum(F.when(no_promo, F.col("days"))), F.lit(0)).alias("no_promo_days"),
+            F.sum(F.when(promo, F.col("sales"))).alias("_promo_sales"),
+            F.sum(F.when(no_promo, F.col("sales"))).alias("_no_promo_sales"),
+        )
+        .withColumns(
+            {
+                "sales_promo": safe_div(F.col("_promo_sales"), F.col("promo_days")),
+                "sales_no_promo": safe_div(F.col("_no_promo_sales"), F.col("no_promo_days")),
+            }
+        )
+    )
+    lift = safe_div(F.col("sales_promo") - F.col("sales_no_promo"), F.col("sales_no_promo"))
+    return regional.select(
+        "region",
+        "month",
+        "promo_days",
+        "no_promo_days",
+        "sales_promo",
+        "sales_no_promo",
+        round_half_even(lift * 100.0, 2).alias("promo_lift_pct"),
+    )
+
+
+def forecast_run_accuracy_by_week(forecasts: DataFrame) -> DataFrame:
+    """Accuracy of every forecast run per forecast week (weeks start on Monday): WAPE, bias and
+    MAPE (over actual > 0) of the run's forecasts against the actuals scored with them, rounded
+    half away from zero at 2 decimals, to follow forecast quality from run to run.
+
+    Only rows with both values known count. A run writes one row per store-day; repeats of a
+    (run, store, date) collapse to one row, the latest by created_at (then the greater
+    forecast and actual), so a re-delivered run is not counted twice. The collapse is a
+    sort-based aggregate with a map-side partial step; the weekly aggregate is a small hash
+    aggregate.
+    """
+    known = forecasts.filter(
+        F.col("run_id").isNotNull()
+        & F.col("date").isNotNull()
+        & F.col("forecast_sales").isNotNull()
+        & F.col("actual_sales").isNotNull()
+    )
+    rows = known.groupBy("run_id", "store", "date").agg(
+        F.max_by(
+            F.struct("forecast_sales", "actual_sales"),
+            F.struct("created_at", "forecast_sales", "actual_sales"),
+        ).alias("_row")
+    )
+    a, f = F.col("_row.actual_sales"), F.col("_row.forecast_sales")
+    return (
+        rows.withColumn("week", week_start(F.col("date")))
+        .groupBy("run_id", "week")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.countDistinct("store").alias("n_stores"),
+            round_half_up(wape_pct(a, f), 2).alias("wape_pct"),
+            round_half_up(bias_pct(a, f, rowwise=True), 2).alias("bias_pct"),
+            round_half_up(mape_pct(a, f), 2).alias("mape_pct"),
+        )
+    )
+
+
 def _with_median(lift: DataFrame) -> DataFrame:
     """The lift rows with their exact median attached (NULL median for no rows)."""
     median = exact_quantiles(lift, "promo_lift_pct", {"_median": 0.5}).select("_median")
@@ -472,3 +558,42 @@ SELECT promo, count(*) AS n_rows,
   round(avg(CASE WHEN a <> 0 THEN abs(a - f) / a END) * 100 * 100) / 100 + 0.0 AS mape_pct
 FROM j GROUP BY promo
 """
+
+PROMO_LIFT_BY_REGION_SQL = f"""
+WITH d AS (
+  SELECT store, CAST(date_trunc('month', date) AS DATE) AS month, promo, date, sum(sales) AS s
+  FROM {_OPEN_CLEAN} WHERE promo IS NOT NULL GROUP BY 1, 2, 3, 4),
+r AS (
+  SELECT o.region, d.month,
+    count(*) FILTER (WHERE d.promo = 1) AS promo_days,
+    count(*) FILTER (WHERE d.promo = 0) AS no_promo_days,
+    sum(d.s) FILTER (WHERE d.promo = 1) AS promo_sales,
+    sum(d.s) FILTER (WHERE d.promo = 0) AS no_promo_sales
+  FROM d LEFT JOIN outlets o USING (store) GROUP BY 1, 2),
+m AS (
+  SELECT region, month, promo_days, no_promo_days,
+    CASE WHEN promo_days > 0 THEN promo_sales / promo_days END AS sales_promo,
+    CASE WHEN no_promo_days > 0 THEN no_promo_sales / no_promo_days END AS sales_no_promo
+  FROM r)
+SELECT region, month, promo_days, no_promo_days, sales_promo, sales_no_promo,
+  CASE WHEN sales_no_promo <> 0
+       THEN round_even((sales_promo - sales_no_promo) / sales_no_promo * 100 * 100, 0) / 100 + 0.0
+  END AS promo_lift_pct
+FROM m
+"""
+
+FORECAST_RUN_ACCURACY_BY_WEEK_SQL = """
+WITH k AS (
+  SELECT run_id, store, date, created_at, forecast_sales AS f, actual_sales AS a,
+    row_number() OVER (PARTITION BY run_id, store, date
+                       ORDER BY created_at DESC, forecast_sales DESC, actual_sales DESC) AS rn
+  FROM demand_forecasts
+  WHERE run_id IS NOT NULL AND date IS NOT NULL AND forecast_sales IS NOT NULL
+    AND actual_sales IS NOT NULL)
+SELECT run_id, CAST(date_trunc('week', date) AS DATE) AS week, count(*) AS n_rows,
+  count(DISTINCT store) AS n_stores,
+  CASE WHEN sum(a) <> 0 THEN round(sum(abs(a - f)) / sum(a) * 100 * 100) / 100 + 0.0 END AS wape_pct,
+  CASE WHEN sum(a) <> 0 THEN round(sum(f - a) / sum(a) * 100 * 100) / 100 + 0.0 END AS bias_pct,
+  round(avg(CASE WHEN a > 0 THEN abs(a - f) / a END) * 100 * 100) / 100 + 0.0 AS mape_pct
+FROM k WHERE rn = 1 GROUP BY 1, 2
+"""

@@ -59,6 +59,14 @@ def forecast_accuracy_by_promo(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def promo_lift_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpi.promo_lift_by_region(summary(spark, data_dir), tables.outlets(spark, data_dir))
+
+
+def forecast_run_accuracy_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpi.forecast_run_accuracy_by_week(tables.demand_forecasts(spark, data_dir))
+
+
 def kpi_engine_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute the five governed KPI tables from the clean fact, write them (overwriting) and
     return the run summary, computed from the written tables so the summary reads them back

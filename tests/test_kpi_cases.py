@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from rows import day, feed, feed_row, weekly_feed
+from rows import day, feed, feed_row, forecasts, outlets, weekly_feed
 from storepulse.functions.numeric import round_half_even, round_half_up
 from storepulse.operators import facts, kpi, measures, star
 
@@ -34,6 +34,43 @@ def test_promo_lift_needs_both_sides(spark):
     assert kpi.promo_lift(facts.clean_rows(feed(spark, rows))).count() == 0
 
 
+def test_region_lift_pools_store_days(spark):
+    # region R01: store 1 (two promo days at 300, one plain day at 100) and store 2 (one plain
+    # day at 200, two batch rows of the same day); store 9 is missing from the store master
+    rows = [
+        feed_row(store=1, date="2024-03-04", sales=300.0, promo=1, load_id=1),
+        feed_row(store=1, date="2024-03-05", sales=300.0, promo=1, load_id=2),
+        feed_row(store=1, date="2024-03-06", sales=100.0, promo=0, load_id=3),
+        feed_row(store=2, date="2024-03-06", sales=150.0, promo=0, batch=0, load_id=4),
+        feed_row(store=2, date="2024-03-06", sales=50.0, promo=0, batch=1, load_id=5),
+        feed_row(store=9, date="2024-03-06", sales=80.0, promo=1, load_id=6),
+        feed_row(store=9, date="2024-03-07", sales=0.0, promo=0, load_id=7),
+    ]
+    master = outlets(spark, [(1, "a", "a", 10.0), (2, "b", "a", 20.0)])
+    out = _collect(kpi.promo_lift_by_region(facts.clean_rows(feed(spark, rows)), master), "region")
+    assert [(r["region"], r["promo_days"], r["no_promo_days"]) for r in out] == [
+        (None, 1, 1), ("R01", 2, 2)]
+    missing, r01 = out
+    assert (r01["sales_promo"], r01["sales_no_promo"]) == (300.0, 150.0)
+    assert r01["promo_lift_pct"] == 100.0
+    assert (missing["sales_no_promo"], missing["promo_lift_pct"]) == (0.0, None)
+
+
+def test_run_accuracy_counts_a_repeated_run_row_once(spark):
+    rows = [
+        (1, "2024-01-01", 0, 110.0, 100.0, "gbt_no_promo", 7, None),
+        (1, "2024-01-01", 0, 110.0, 100.0, "gbt_no_promo", 7, None),
+        (1, "2024-01-02", 0, 90.0, 100.0, "gbt_no_promo", 7, None),
+        (2, "2024-01-02", 1, None, 100.0, "gbt_promo", 7, None),
+        (1, "2024-01-08", 0, 50.0, 100.0, "gbt_no_promo", 8, None),
+    ]
+    out = _collect(kpi.forecast_run_accuracy_by_week(forecasts(spark, rows)), "run_id")
+    assert [(r["run_id"], r["week"], r["n_rows"], r["n_stores"]) for r in out] == [
+        (7, day("2024-01-01"), 2, 1), (8, day("2024-01-08"), 1, 1)]
+    assert (out[0]["wape_pct"], out[0]["bias_pct"], out[0]["mape_pct"]) == (10.0, 0.0, 10.0)
+    assert (out[1]["wape_pct"], out[1]["bias_pct"]) == (50.0, -50.0)
+
+
 def test_weekly_index_minimum_history(spark):
     clean = facts.clean_rows(weekly_feed(spark, [100, 200, 300]))
     governed = _collect(kpi.weekly_revenue_index(clean), "week")
