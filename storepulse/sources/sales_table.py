@@ -44,7 +44,7 @@ def _with_slice(df: DataFrame, store_buckets: int) -> DataFrame:
     )
 
 
-def _read_current(spark: SparkSession, table_path: str, slices: list) -> DataFrame | None:
+def _existing_table(spark: SparkSession, table_path: str) -> DataFrame | None:
     try:
         current = spark.read.parquet(table_path)
     except AnalysisException:  # the table does not exist yet
@@ -55,6 +55,10 @@ def _read_current(spark: SparkSession, table_path: str, slices: list) -> DataFra
             f"{table_path} is not partitioned by {PARTITION_COLUMNS} (lacks {missing}); "
             "merge into a new table path instead of mixing partition layouts"
         )
+    return current
+
+
+def _touched(current: DataFrame, slices: list) -> DataFrame:
     # A compact pruning predicate: touched months and touched buckets. It may also read
     # untouched pairs of those months and buckets, which are rewritten unchanged.
     months = sorted({m for m, _ in slices})
@@ -81,22 +85,33 @@ def upsert_latest(
         .partitionBy("load_tag")
         .parquet(reject_path)
     )
-    dated = latest_records(load)
-    # The slices a load touches: at most months x buckets pairs, used for partition pruning.
-    slices = [
-        (r["month"], r["store_bucket"])
-        for r in _with_slice(dated, store_buckets)
-        .select(*PARTITION_COLUMNS)
-        .distinct()
-        .collect()
-    ]
-    if not slices:
-        return
-    current = _read_current(spark, table_path, slices)
-    merged = dated if current is None else latest_records(current.unionByName(dated))
-    merged = checkpointed(_with_slice(merged, store_buckets))
+    current = _existing_table(spark, table_path)
+    if current is None:
+        # A new table: nothing to read back, so the reduced load is written directly.
+        merged = _with_slice(latest_records(load), store_buckets)
+    else:
+        # The slices a load touches (at most months x buckets pairs), taken from its dated
+        # rows: a two-column distinct with map-side partial aggregation.
+        slices = [
+            (r["month"], r["store_bucket"])
+            for r in _with_slice(load.filter(F.col("date").isNotNull()), store_buckets)
+            .select(*PARTITION_COLUMNS)
+            .distinct()
+            .collect()
+        ]
+        if not slices:
+            return
+        merged = latest_records(
+            _touched(current, slices).unionByName(load, allowMissingColumns=True)
+        )
+        # The merge reads the slices it is about to replace; the checkpoint fixes the result
+        # first, so the overwrite never reads from files it is deleting.
+        merged = checkpointed(_with_slice(merged, store_buckets))
+    # Rebalancing on the slice columns writes each slice from few tasks (few files per
+    # folder); adaptive execution still splits a slice that holds a hot store's rows.
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(table_path)
