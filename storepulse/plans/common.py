@@ -6,8 +6,10 @@ import hashlib
 import logging
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.operators import facts
 from storepulse.operators.kpi import store_tier_quantile
@@ -68,3 +70,35 @@ def fact(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> D
     the cleaned store type. ``base`` passes a summary the caller already holds."""
     base = summary(spark, data_dir) if base is None else base
     return sales_fact(base, tables.outlets(spark, data_dir))
+
+
+def write_tables(frames: dict[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, str]:
+    """Write independent frames as Parquet tables below ``folder`` (overwriting) and return
+    their paths by name.
+
+    Each write is an ordinary distributed Spark job; submitting them from a few driver threads
+    lets small jobs share the executors instead of queueing one after another. An error in any
+    write is raised here.
+    """
+    paths = {name: os.path.join(folder, name) for name in frames}
+
+    def write(name: str) -> None:
+        frames[name].write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+        list(pool.map(write, frames))
+    return paths
+
+
+def table_catalogue(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """(table_name, row_count) of written tables, counted from the files."""
+    parts = [
+        spark.read.parquet(path)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
+        for name, path in paths.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -5,10 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storepulse.operators import explore, kpi
-from storepulse.plans.common import output_dir, summary
+from storepulse.plans.common import output_dir, summary, table_catalogue, write_tables
 from storepulse.session import checkpointed
 from storepulse.sources import tables
 
@@ -108,9 +107,7 @@ def eda_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
         "mom_growth": kpi.mom_growth(c),
         "store_tier_quantile": kpi.store_tier_quantile(c),
     }
-    for name, df in inputs.items():
-        df.write.mode("overwrite").parquet(os.path.join(base, name))
-    t = {name: spark.read.parquet(os.path.join(base, name)) for name in inputs}
+    t = {name: spark.read.parquet(path) for name, path in write_tables(inputs, base).items()}
     t["clean_fact"] = c
     trimmed = explore.promo_lift_trimmed(t["promo_lift"], master)
     profile = explore.seasonality_profile(t["clean_fact"])
@@ -132,12 +129,4 @@ def eda_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
         "top_stores_by_index": top,
         "index_heatmap": explore.index_heatmap(t["weekly_revenue_index"], top),
     }
-    for name, df in charts.items():
-        df.write.mode("overwrite").parquet(os.path.join(target, name))
-    counts = None
-    for name in charts:
-        part = spark.read.parquet(os.path.join(target, name)).agg(
-            F.count(F.lit(1)).alias("row_count")
-        ).select(F.lit(name).alias("table_name"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    return table_catalogue(spark, write_tables(charts, target))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import kpi
 from storepulse.operators.facts import store_day_summary
-from storepulse.plans.common import clean, output_dir, summary
+from storepulse.plans.common import clean, output_dir, summary, write_tables
 from storepulse.session import checkpointed
 from storepulse.sources import tables
 
@@ -84,9 +84,7 @@ def kpi_engine_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "mom_growth": kpi.mom_growth(fact),
         "store_tier_quantile": kpi.store_tier_quantile(fact),
     }
-    for name, df in built.items():
-        df.write.mode("overwrite").parquet(os.path.join(target, name))
-    saved = {name: spark.read.parquet(os.path.join(target, name)) for name in built}
+    saved = {name: spark.read.parquet(path) for name, path in write_tables(built, target).items()}
     return kpi.kpi_run_summary(
         fact,
         saved["weekly_revenue_index"],

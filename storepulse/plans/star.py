@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storepulse.operators import kpi, measures, reports, star
 from storepulse.operators.facts import with_periods
-from storepulse.plans.common import clean, fact, latest, output_dir, stores_dim, summary
+from storepulse.plans.common import (
+    clean,
+    fact,
+    latest,
+    output_dir,
+    stores_dim,
+    summary,
+    table_catalogue,
+    write_tables,
+)
 from storepulse.sources import tables
 
 
@@ -29,22 +35,15 @@ def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write fact_sales, dim_store, dim_date and dim_promo (overwriting) and return the row
     count of each written table."""
     target = output_dir(spark, data_dir, "star", out_dir)
-    c = summary(spark, data_dir)
+    # the three dimensions read one checkpointed summary; the fact is at feed-row grain
+    c = summary(spark, data_dir, shared=True)
     built = {
         "fact_sales": with_periods(clean(spark, data_dir)),
-        "dim_store": stores_dim(spark, data_dir),
+        "dim_store": stores_dim(spark, data_dir, base=c),
         "dim_date": star.dim_date(c),
         "dim_promo": star.dim_promo(c),
     }
-    counts = None
-    for name, df in built.items():
-        path = os.path.join(target, name)
-        df.write.mode("overwrite").parquet(path)
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    return table_catalogue(spark, write_tables(built, target))
 
 
 def star_slice(spark: SparkSession, data_dir: str) -> DataFrame:
