@@ -16,6 +16,8 @@ QUERIES = {
     "promo_lift": kpis.promo_lift,
     "store_tier_quantile": kpis.store_tier_quantile,
     "forecast_accuracy_by_promo": kpis.forecast_accuracy_by_promo,
+    "promo_lift_by_region": kpis.promo_lift_by_region,
+    "forecast_run_accuracy_by_week": kpis.forecast_run_accuracy_by_week,
     "dq_date_continuity": quality.dq_date_continuity,
     "promo_lift_box_stats": exploration.promo_lift_box_stats,
     "index_heatmap": exploration.index_heatmap,
@@ -47,3 +49,17 @@ def test_clean_rule_is_pushed_to_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(open), IsNotNull(sales), IsNotNull(customers)" in text
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert read and all("remark" not in line and "source_file" not in line for line in read)
+
+
+def test_run_accuracy_reads_only_known_rows_and_needed_columns(spark, data_root):
+    text = plan_text(kpis.forecast_run_accuracy_by_week(spark, os.path.join(data_root, "sf0.001")))
+    assert "IsNotNull(forecast_sales), IsNotNull(actual_sales)" in text
+    read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert read and all("model" not in line and "promo" not in line for line in read)
+
+
+def test_region_lift_reads_only_store_and_region_from_the_master(spark, data_root):
+    text = plan_text(kpis.promo_lift_by_region(spark, os.path.join(data_root, "sf0.001")))
+    read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    master = [line for line in read if "region" in line]
+    assert master == ["ReadSchema: struct<store:bigint,region:string>"]
