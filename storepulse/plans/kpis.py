@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import kpi
-from storepulse.operators.facts import store_day_summary
-from storepulse.plans.common import clean, output_dir, summary, write_tables
-from storepulse.session import checkpointed
+from storepulse.plans.common import output_dir, summary, write_tables
 from storepulse.sources import tables
 
 
@@ -70,13 +66,15 @@ def forecast_run_accuracy_by_week(spark: SparkSession, data_dir: str) -> DataFra
 def kpi_engine_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute the five governed KPI tables from the clean fact, write them (overwriting) and
     return the run summary, computed from the written tables so the summary reads them back
-    instead of recomputing the KPIs."""
+    instead of recomputing the KPIs.
+
+    The clean rows are read from the feed and summarised to store-day groups in one scan; the
+    summary is checkpointed once and every KPI reads it. No copy of the clean rows is written
+    here (the quality gate writes the clean fact), so the job writes only the small summary and
+    the KPI tables.
+    """
     target = output_dir(spark, data_dir, "kpi", out_dir)
-    fact_path = os.path.join(target, "clean_fact")
-    clean(spark, data_dir).write.mode("overwrite").parquet(fact_path)
-    # every KPI reads the summary of the written clean fact; checkpointing it once keeps the
-    # five KPI jobs from rescanning the fact
-    fact = checkpointed(store_day_summary(spark.read.parquet(fact_path)))
+    fact = summary(spark, data_dir, shared=True)
     built = {
         "weekly_revenue_index": kpi.weekly_revenue_index(fact),
         "promo_lift": kpi.promo_lift(fact),
