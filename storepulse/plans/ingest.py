@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans.common import output_dir
+from storepulse.plans.common import output_dir, write_tables
 from storepulse.sources import csv_lines, sales_table, tables
 from storepulse.streaming.sales_upsert import start_sales_upsert
 
@@ -21,11 +21,11 @@ def sales_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
         parsed_path
     )
     parsed = spark.read.parquet(parsed_path)
-    csv_lines.good_rows(parsed).write.mode("overwrite").parquet(os.path.join(target, "sales"))
-    csv_lines.quarantined(parsed).write.mode("overwrite").parquet(
-        os.path.join(target, "quarantine")
+    paths = write_tables(
+        {"sales": csv_lines.good_rows(parsed), "quarantine": csv_lines.quarantined(parsed)},
+        target,
     )
-    return spark.read.parquet(os.path.join(target, "sales"))
+    return spark.read.parquet(paths["sales"])
 
 
 def sales_merge_latest(
