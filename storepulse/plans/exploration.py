@@ -47,7 +47,7 @@ def promo_lift_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_lift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.promo_lift_summary(_trimmed(spark, data_dir))
+    return explore.promo_lift_summary(_trimmed(spark, data_dir, shared=True))
 
 
 def promo_lift_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
