@@ -112,7 +112,7 @@ def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.store_revenue_share(summary(spark, data_dir))
+    return measures.store_revenue_share(summary(spark, data_dir, shared=True))
 
 
 def revenue_vs_tier_avg(spark: SparkSession, data_dir: str) -> DataFrame:
