@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storepulse.llm import quality_rules
+from storepulse.llm import bpe_codec, quality_rules
 from storepulse.llm.text import read
 
 
+def vocabulary_definition(path: str | None = None) -> str:
+    """Content of a byte-level BPE file; by default the one in the folder $TOKENIZER_DIR."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, and digests of its token ids and of their decoded text."""
+    definition = vocabulary_definition()
+    tokens = bpe_codec.encode(read(spark, data_dir, "documents"), definition)
+    return bpe_codec.decode(tokens, definition).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and rule verdict of every document."""
     return quality_rules.score_quality(read(spark, data_dir, "documents"))
