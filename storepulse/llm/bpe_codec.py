@@ -12,9 +12,11 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +29,9 @@ WORDS = regex.compile(
 WORD_START = re.compile(r" (?=\S)")
 RUN_OF_SPACES = re.compile(r" \s")
 NEVER = np.int64(1) << 40
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 300_000
 LONG_WORD = 128
-CHARS_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 2_000_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -82,28 +84,19 @@ class Vocabulary:
         self.left[merged], self.right[merged] = left, right
 
     def _build_automaton(self, tokens: Iterable[int]) -> None:
-        """``step[node, byte]`` is the next node; nodes without children come last."""
-        children: list[dict[int, int]] = [{}]
+        """Tree of the tokens' bytes: ``edges`` holds node * 256 + byte in order, ``targets`` the
+        child that each leads to, ``ends`` the token that ends in a node or -1."""
+        children: dict[int, int] = {}
         ends = {}
         for i in tokens:
             node = 0
             for byte in self.token_bytes[i]:
-                if byte not in children[node]:
-                    children[node][byte] = len(children)
-                    children.append({})
-                node = children[node][byte]
+                node = children.setdefault(node * 256 + byte, len(children) + 1)
             ends[node] = i
-        order = sorted(range(len(children)), key=lambda n: not children[n])
-        number = np.empty(len(children), np.int32)
-        number[order] = np.arange(len(children))
-        self.inner = sum(map(bool, children))
-        self.step = np.full((self.inner, 256), -1, np.int32)
-        for node, nexts in enumerate(children):
-            for byte, child in nexts.items():
-                self.step[number[node], byte] = number[child]
-        self.ends = np.full(len(children), -1, np.int64)
-        for node, i in ends.items():
-            self.ends[number[node]] = i
+        self.edges = np.array(sorted(children), np.int64)
+        self.targets = np.array([children[e] for e in self.edges.tolist()], np.int64)
+        self.ends = np.full(len(children) + 1, -1, np.int64)
+        self.ends[list(ends)] = list(ends.values())
 
     def _merge_of(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank (``NEVER`` if there is none) and token of merging each ``left`` with its right."""
@@ -122,17 +115,17 @@ class Vocabulary:
         left = np.flatnonzero(at < ends)
         while left.size:
             found, length = np.zeros(left.size, np.int64), np.zeros(left.size, np.int64)
-            walking, node, depth = np.arange(left.size), np.zeros(left.size, np.int32), 0
+            walking, node, depth = np.arange(left.size), np.zeros(left.size, np.int64), 0
             while walking.size:
-                word = left[walking]
-                node = self.step[node, data[at[word] + depth]]
+                edge = node * 256 + data[at[left[walking]] + depth]
                 depth += 1
-                ok = node >= 0
-                walking, node = walking[ok], node[ok]
+                near = np.minimum(np.searchsorted(self.edges, edge), self.edges.size - 1)
+                ok = self.edges[near] == edge
+                walking, node = walking[ok], self.targets[near[ok]]
                 token = self.ends[node]
                 ends_here = token >= 0
                 found[walking[ends_here]], length[walking[ends_here]] = token[ends_here], depth
-                more = (node < self.inner) & (at[left[walking]] + depth < ends[left[walking]])
+                more = at[left[walking]] + depth < ends[left[walking]]
                 walking, node = walking[more], node[more]
             owners.append(left)
             tokens.append(found)
@@ -281,17 +274,14 @@ def vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
-def in_portions(texts: list[str | None]) -> Iterator[list[str]]:
-    """Texts (null: empty) in order, in lists of bounded total length or of one long text."""
-    portion, size = [], 0
-    for text in texts:
-        portion.append(text or "")
-        size += len(portion[-1])
-        if size >= CHARS_AT_ONCE:
-            yield portion
-            portion, size = [], 0
-    if portion:
-        yield portion
+def in_portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in order, in slices of bounded text length or of one long text, so that a
+    worker's memory does not depend on how many texts Spark sends at once."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    portion = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        yield batch.slice(start, end - start)
 
 
 def encode(
@@ -305,11 +295,10 @@ def encode(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vocab, ids = vocabulary(definition), []
-            for texts in in_portions(batch.column(1).to_pylist()):
-                ids += vocab.encode(texts)
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        vocab = vocabulary(definition)
+        for part in chain.from_iterable(map(in_portions, batches)):
+            ids = vocab.encode([text or "" for text in part.column(1).to_pylist()])
+            yield pa.record_batch([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("t"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -320,11 +309,11 @@ def decode(tokens: DataFrame, definition: str) -> DataFrame:
     """``encode``'s rows with the column ``text`` that their ``ids`` stand for; NULL stays NULL."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vocab = vocabulary(definition)
-            texts = [None if x is None else vocab.decode(x) for x in batch.column(1).to_pylist()]
+        vocab = vocabulary(definition)
+        for part in chain.from_iterable(map(in_portions, batches)):
+            texts = [None if x is None else vocab.decode(x) for x in part.column(1).to_pylist()]
             yield pa.record_batch(
-                [batch.column(0), batch.column(1), pa.array(texts, pa.string())],
+                [part.column(0), part.column(1), pa.array(texts, pa.string())],
                 ["doc_id", "ids", "text"],
             )
 
