@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe_codec, quality_rules
+from storepulse.llm import bpe_codec, language_id, license_scan, quality_rules
 from storepulse.llm.text import read
 
 
@@ -30,6 +30,42 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document. A quarter of the documents, by the checksum of their
+    id, is held out from learning."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.train(language_id.sample_passages(docs.filter(~held_out)))
+    return language_id.predict(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence labels of every document, with the places of the phrases that must stand word for
+    word (``n_base``, ``first_word``, ``last_word``, ``base_labels``)."""
+    found = license_scan.find_notices(read(spark, data_dir, "documents"))
+    phrases = F.filter("matches", lambda m: m["phrase"])
+    starts = F.transform(phrases, lambda m: m["first_word"])
+
+    def labels(matches: Column) -> Column:
+        distinct = F.array_distinct(F.transform(matches, lambda m: m["label"]))
+        return F.array_join(F.sort_array(distinct), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["score"])), F.lit(0.0)).alias(
+            "score"
+        ),
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and rule verdict of every document."""
     return quality_rules.score_quality(read(spark, data_dir, "documents"))
