@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe_codec, language_id, license_scan, quality_rules
+from storepulse.llm import bpe_codec, language_id, license_scan, packing, quality_rules, topk_search
 from storepulse.llm.text import read
 
 
@@ -41,6 +41,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with its place in the packed sequences and a checksum."""
+    pieces = packing.pack(read(spark, data_dir, "documents"), vocabulary_definition())
+    return pieces.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence labels of every document, with the places of the phrases that must stand word for
     word (``n_base``, ``first_word``, ``last_word``, ``base_labels``)."""
@@ -69,3 +83,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and rule verdict of every document."""
     return quality_rules.score_quality(read(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings of highest inner product for every twentieth embedding."""
+    vectors = topk_search.whole_vectors(read(spark, data_dir, "embeddings"))
+    return topk_search.top_k(vectors, "vec_id % 20 = 0", 20)
