@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe_codec, language_id, license_scan, packing, quality_rules, topk_search
+from storepulse.llm import (
+    bpe_codec,
+    language_id,
+    license_scan,
+    line_dedup,
+    packing,
+    quality_rules,
+    secret_scan,
+    topk_search,
+)
 from storepulse.llm.text import read
 
 
@@ -18,6 +27,11 @@ def vocabulary_definition(path: str | None = None) -> str:
         return file.read()
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of every document without passages that an earlier document or line already has."""
+    return line_dedup.dedup_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of their decoded text."""
     definition = vocabulary_definition()
@@ -55,6 +69,33 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials of every document: counts by kind, a digest of the places that the patterns
+    found, and all places with those of known values that stand alone."""
+    found = secret_scan.scan_secrets(read(spark, data_dir, "documents"))
+    names = F.array(*map(F.lit, secret_scan.NAMES))
+    own = F.filter("spans", lambda s: s["kind"] < len(secret_scan.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(
+            F.transform(
+                spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])
+            ),
+            ",",
+        )
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(number(n).alias(f"n_{kind.name}") for n, kind in enumerate(secret_scan.KINDS)),
+        F.sha2(listed(own), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
+    )
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence labels of every document, with the places of the phrases that must stand word for
     word (``n_base``, ``first_word``, ``last_word``, ``base_labels``)."""
