@@ -8,15 +8,17 @@ line, which is cut every ``length`` tokens: only the very last sequence needs pa
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from math import erf, sqrt
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.bpe_codec import in_portions, vocabulary
+from storepulse.llm.bpe_codec import WORDS, Vocabulary, in_portions
 from storepulse.llm.text import stored
 
 LENGTH = 1024
@@ -68,16 +70,30 @@ def curve_keys(token_lists: list[np.ndarray]) -> np.ndarray:
     return hilbert_keys(grid, BITS)
 
 
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> tiktoken.Encoding:
+    """Encoder of a ``tokenizers`` BPE file whose ids follow the order of its merges."""
+    vocab = Vocabulary(definition)
+    special = {text: int(np.frombuffer(i, "<u4")[0]) for text, i in vocab.special.items()}
+    ranks = {token: i for i, token in enumerate(vocab.token_bytes) if i not in special.values()}
+    return tiktoken.Encoding(
+        "corpus", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=special
+    )
+
+
 def tokenized(docs: DataFrame, definition: str, id_col: str, text_col: str) -> DataFrame:
     """``doc_id``, ``curve``, ``n_tokens`` and ``ids`` with the end mark; ids take two bytes where
     the vocabulary allows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab = vocabulary(definition)
-        width = "<u2" if len(vocab.token_bytes) <= 1 << 16 else "<u4"
+        encode = encoder(definition).encode_to_numpy
+        width = "<u2" if encoder(definition).max_token_value < 1 << 16 else "<u4"
         for part in chain.from_iterable(map(in_portions, batches)):
-            encoded = vocab.encode([text or "" for text in part.column(1).to_pylist()])
-            ids = [np.append(np.frombuffer(x, "<u4"), END_OF_DOCUMENT) for x in encoded]
+            texts = part.column(1).to_pylist()
+            ids = [
+                np.append(encode(text or "", allowed_special="all"), END_OF_DOCUMENT)
+                for text in texts
+            ]
             keys = [curve_keys(ids[at : at + 256]) for at in range(0, len(ids), 256)]
             columns = [
                 part.column(0),
