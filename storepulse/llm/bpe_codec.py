@@ -274,10 +274,10 @@ def vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
-def in_portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def in_portions(batch: pa.RecordBatch, text: int = 1) -> Iterator[pa.RecordBatch]:
     """The batch's rows in order, in slices of bounded text length or of one long text, so that a
     worker's memory does not depend on how many texts Spark sends at once."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     portion = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
     cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):

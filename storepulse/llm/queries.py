@@ -12,6 +12,7 @@ from storepulse.llm import (
     language_id,
     license_scan,
     line_dedup,
+    near_dedup,
     packing,
     quality_rules,
     secret_scan,
@@ -126,6 +127,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.score_quality(read(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of near-duplicates of every document: three-word shingles, similarity of 0.85."""
+    return near_dedup.find_groups(read(spark, data_dir, "documents"), size=3, percent=85)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings of highest inner product for every twentieth embedding."""
     vectors = topk_search.whole_vectors(read(spark, data_dir, "embeddings"))
