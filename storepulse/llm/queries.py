@@ -13,6 +13,7 @@ from storepulse.llm import (
     license_scan,
     line_dedup,
     near_dedup,
+    ngram_quality,
     packing,
     quality_rules,
     secret_scan,
@@ -122,6 +123,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity and verdict of every document; texts labelled as good are the trusted ones."""
+    trusted = read(spark, data_dir, "labels").filter("quality = 1")
+    return ngram_quality.score_perplexity(read(spark, data_dir, "documents"), trusted)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and rule verdict of every document."""
     return quality_rules.score_quality(read(spark, data_dir, "documents"))
