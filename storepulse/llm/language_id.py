@@ -187,3 +187,18 @@ def predict(
 
 def rejected(language: Column, score: Column, model: LanguageModel) -> Column:
     return (language == UNKNOWN) | (score < model.threshold)
+
+
+def drop_rejected(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Rows of ``docs``, with all columns, whose language the model does not reject."""
+    place = docs.columns.index(text_col)
+
+    def known(text: str | None) -> bool:
+        language, score = model.predict(text)
+        return language != UNKNOWN and score >= model.threshold
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([known(t.as_py()) for t in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -121,7 +121,7 @@ def train(texts: DataFrame) -> np.ndarray:
         own = rows.join(totals, "context").select(
             "gram", "context", ((F.col("n") - F.col("less")) / F.col("total")).alias("p"), "rest"
         )
-        seen = own.toPandas()
+        seen = {c: x.to_numpy() for c, x in zip(own.columns, own.toArrow().columns, strict=True)}
         rest = np.ones(CLASSES ** (order - 1))
         rest[seen["context"]] = seen["rest"]
         lower = np.tile(table, CLASSES) if order > 1 else np.repeat(table, CLASSES)
