@@ -75,7 +75,7 @@ def sketches(
     ``minhashes`` (one byte each) and ``collections`` (one hash each)."""
     n = n_collections(similarity)
     rng = np.random.default_rng(3)
-    factors = rng.integers(0, 1 << 63, (2, n * IN_COLLECTION)).astype(np.uint64) * 2 + 1
+    factors = rng.integers(0, 1 << 31, n * IN_COLLECTION).astype(np.uint32) * np.uint32(2) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +86,8 @@ def sketches(
                     if not own.size:
                         found.append((0, None, None, None))
                         continue
-                    least = np.array([(own * a + b).min() for a, b in factors.T])
+                    halves = own.astype(np.uint32)  # 32-bit products run several at a time
+                    least = np.array([(halves * f).min() for f in factors]).astype(np.uint64)
                     joined = np.zeros(n, np.uint64)
                     for part_of in least.reshape(n, IN_COLLECTION).T:
                         joined = mixed(joined + part_of)
