@@ -47,7 +47,7 @@ def sales_merge_latest(
 
 
 def sales_stream_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the feed into the current table (everything available, then stop) and return
     the table. Re-running resumes from the stream checkpoint."""
@@ -64,6 +64,7 @@ def sales_stream_upsert(
         table_path,
         os.path.join(target, "rejects"),
         os.path.join(target, "_stream_checkpoint"),
+        max_files_per_trigger=files_per_batch,
     )
     query.awaitTermination()
     return sales_table.read_current(spark, table_path)

@@ -39,9 +39,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = _normalised_text()
     staged = lines.select("file", "line_no", "text", text.alias("_line")).filter(
         ~(
-            (F.trim(F.col("_line")) == "")
+            (F.col("_line") == "")
             | F.col("_line").startswith("#")
-            | (F.trim(F.col("_line")) == HEADER)
+            | (F.col("_line") == HEADER)
         )
     )
     parts = F.transform(

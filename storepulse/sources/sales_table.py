@@ -1,14 +1,13 @@
 """The current store-day table: an upsert target holding, per (store, date, batch), the latest
 received record of the sales feed.
 
-The table is Parquet partitioned by month and by a hash bucket of the store. An upsert reads
-only the (month, bucket) slices a load touches, reduces current and incoming rows to the
-latest record per key, checkpoints the result (which cuts its lineage from the files it is
-about to replace) and overwrites just those slices. A late restatement therefore rewrites one
-slice, about 1 / (months x buckets) of the table; raise ``store_buckets`` as the table grows
-to keep slices small. Because the latest record always wins, merging a load twice, or merging loads in
-any order, yields the same table. Rows without a date cannot be keyed and go to a reject table,
-written per load so that re-applying a load replaces its rejects instead of adding to them.
+Every accepted load is first written to a folder of its own. The current table is Parquet
+partitioned by month and by a hash bucket of the store; an upsert rebuilds the (month, bucket)
+slices that a load touches from all loads, so it never reads the files that it replaces. A stop at
+any point loses nothing: applying the load again writes the same load and the same slices. Because
+the latest record always wins, merging a load twice, or merging loads in any order, yields the same
+table. Raise ``store_buckets`` for a new table to keep slices small. Rows without a date cannot be
+keyed and go to a reject table, by load.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql.utils import AnalysisException
 
 from storepulse.functions.calendar import month_start
 from storepulse.operators.facts import latest_records
-from storepulse.session import checkpointed
 
 PARTITION_COLUMNS = ["month", "store_bucket"]
 DEFAULT_STORE_BUCKETS = 4
@@ -32,7 +30,7 @@ def layout_name(store_buckets: int = DEFAULT_STORE_BUCKETS) -> str:
     the bucket count, so a table must keep one count for life; jobs keep the table (and its
     rejects and stream checkpoint) below a folder of this name, and a new count starts a new
     table instead of mixing two layouts."""
-    return f"by_month_and_{store_buckets}_store_buckets"
+    return f"loads_by_month_and_{store_buckets}_store_buckets"
 
 
 def _with_slice(df: DataFrame, store_buckets: int) -> DataFrame:
@@ -44,27 +42,18 @@ def _with_slice(df: DataFrame, store_buckets: int) -> DataFrame:
     )
 
 
-def _existing_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+def _check_layout(spark: SparkSession, table_path: str) -> None:
+    """Refuse a table that is partitioned in another way."""
     try:
         current = spark.read.parquet(table_path)
     except AnalysisException:  # the table does not exist yet
-        return None
+        return
     missing = [c for c in PARTITION_COLUMNS if c not in current.columns]
     if missing:
         raise ValueError(
             f"{table_path} is not partitioned by {PARTITION_COLUMNS} (lacks {missing}); "
             "merge into a new table path instead of mixing partition layouts"
         )
-    return current
-
-
-def _touched(current: DataFrame, slices: list) -> DataFrame:
-    # A compact pruning predicate: touched months and touched buckets. It may also read
-    # untouched pairs of those months and buckets, which are rewritten unchanged.
-    months = sorted({m for m, _ in slices})
-    buckets = sorted({b for _, b in slices})
-    touched = F.col("month").isin(months) & F.col("store_bucket").isin(buckets)
-    return current.filter(touched).drop(*PARTITION_COLUMNS)
 
 
 def upsert_latest(
@@ -77,44 +66,34 @@ def upsert_latest(
 ) -> None:
     """Merge one load of feed rows into the current table (see the module docstring)."""
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", load_tag)
+    _check_layout(spark, table_path)
+    loads_path = f"{table_path}_loads"
+    tagged = _with_slice(load, store_buckets).withColumn("load_tag", F.lit(tag))
+    _replace_slices(tagged, loads_path, ["load_tag", *PARTITION_COLUMNS])
+    loads = spark.read.parquet(loads_path)
+    own = loads.filter(F.col("load_tag") == tag)
+    rejected = own.filter(F.col("month").isNull()).drop(*PARTITION_COLUMNS)
+    _replace_slices(rejected, reject_path, ["load_tag"])
+    slices = own.filter(F.col("month").isNotNull()).select(*PARTITION_COLUMNS).distinct().collect()
+    if not slices:
+        return
+    # Touched months and touched buckets make a compact pruning predicate. It may also cover
+    # untouched pairs of them, which are rebuilt unchanged.
+    months, buckets = ({r[k] for r in slices} for k in (0, 1))
+    touched = loads.filter(F.col("month").isin(months) & F.col("store_bucket").isin(buckets))
+    merged = latest_records(touched.drop("load_tag", *PARTITION_COLUMNS))
+    _replace_slices(_with_slice(merged, store_buckets), table_path, PARTITION_COLUMNS)
+
+
+def _replace_slices(rows: DataFrame, path: str, by: list[str]) -> None:
+    """Overwrite the slices that ``rows`` have. Rebalancing writes few files per slice, and adaptive
+    execution still splits a slice that holds a hot store's rows."""
     (
-        load.filter(F.col("date").isNull())
-        .withColumn("load_tag", F.lit(tag))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_tag")
-        .parquet(reject_path)
-    )
-    current = _existing_table(spark, table_path)
-    if current is None:
-        # A new table: nothing to read back, so the reduced load is written directly.
-        merged = _with_slice(latest_records(load), store_buckets)
-    else:
-        # The slices a load touches (at most months x buckets pairs), taken from its dated
-        # rows: a two-column distinct with map-side partial aggregation.
-        slices = [
-            (r["month"], r["store_bucket"])
-            for r in _with_slice(load.filter(F.col("date").isNotNull()), store_buckets)
-            .select(*PARTITION_COLUMNS)
-            .distinct()
-            .collect()
-        ]
-        if not slices:
-            return
-        merged = latest_records(
-            _touched(current, slices).unionByName(load, allowMissingColumns=True)
-        )
-        # The merge reads the slices it is about to replace; the checkpoint fixes the result
-        # first, so the overwrite never reads from files it is deleting.
-        merged = checkpointed(_with_slice(merged, store_buckets))
-    # Rebalancing on the slice columns writes each slice from few tasks (few files per
-    # folder); adaptive execution still splits a slice that holds a hot store's rows.
-    (
-        merged.hint("rebalance", *PARTITION_COLUMNS)
+        rows.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(table_path)
+        .partitionBy(*by)
+        .parquet(path)
     )
 
 

@@ -8,6 +8,7 @@ import datetime as dt
 import math
 import os
 import re
+import shutil
 
 import pytest
 from pyspark.sql import Window
@@ -27,7 +28,7 @@ def _brute_force(text):
     """Independent parse of one line: None when skipped, ('bad', None) or ('good', fields)."""
     line = text[:-1] if text.endswith("\r") else text
     line = line[1:] if line.startswith("﻿") else line
-    if line.strip() == "" or line.startswith("#") or line.strip() == HEADER:
+    if line == "" or line.startswith("#") or line == HEADER:
         return None
     fields = [f.strip() for f in next(csv.reader([line]))]
     if len(fields) != 8:
@@ -78,6 +79,8 @@ ODD_LINES = [
     HEADER,
     "1x,2021-06-30,10,1,1,0,0,0",
     "105,2021-06-30,10,1,2,0,0,0",
+    "   ",
+    HEADER + " ",
 ]
 
 
@@ -109,7 +112,8 @@ def test_quarantine_reasons(spark):
     reasons = {r["line_no"]: r["reason"] for r in
                csv_lines.quarantined(csv_lines.parse_lines(lines)).collect()}
     assert reasons == {4: "bad_sales", 7: "bad_field_count", 8: "bad_field_count",
-                       9: "bad_date", 10: "bad_date", 16: "bad_store", 17: "bad_open"}
+                       9: "bad_date", 10: "bad_date", 16: "bad_store", 17: "bad_open",
+                       18: "bad_field_count", 19: "bad_store"}
 
 
 def _restated_feed(spark):
@@ -192,6 +196,17 @@ def test_stream_restart_gives_the_batch_result(spark, scratch, data_root):
     assert _table(spark, table) == first
     want = _rows(facts.latest_records(feed_df))
     assert first == want
+    # a stop while the last batch replaced a slice: the slice is gone and the batch not committed
+    last = max(int(f) for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    loaded = os.path.join(f"{table}_loads", f"load_tag=epoch-{last}")
+    month = next(m for m in sorted(os.listdir(loaded)) if m.startswith("month=2"))
+    bucket = os.listdir(os.path.join(loaded, month))[0]
+    shutil.rmtree(os.path.join(table, month, bucket))
+    assert _table(spark, table) != want
+    run()
+    assert _table(spark, table) == want
     n_null = feed_df.filter(F.col("date").isNull()).count()
     assert spark.read.parquet(rejects).count() == n_null
 
