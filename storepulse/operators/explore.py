@@ -84,13 +84,13 @@ def seasonality_profile(clean: DataFrame, grain: str = "month_of_year") -> DataF
     else:
         keys = [F.month("date").alias("month")]
     by_month = days.groupBy(*keys).agg((F.sum("sales") / F.count(F.lit(1))).alias("mean_sales"))
-    overall = by_month.agg(F.avg("mean_sales").alias("overall_mean"))
     name_src = F.col("month") if grain != "year_month" else F.month("month_start")
-    return attach_scalars(by_month, overall).select(
+    months = Window.partitionBy()  # one row a month
+    return by_month.select(
         *(["month"] if grain != "year_month" else ["month_start"]),
         month_name(name_src).alias("month_name"),
         "mean_sales",
-        "overall_mean",
+        F.avg("mean_sales").over(months).alias("overall_mean"),
     )
 
 
@@ -281,19 +281,16 @@ def mom_volatility(growth: DataFrame) -> DataFrame:
         F.avg("mom_growth_pct").alias("avg_growth_pct"),
         F.stddev_samp("mom_growth_pct").alias("std_growth_pct"),
     )
-    overall = per_month.agg(
-        F.avg("avg_growth_pct").alias("overall_avg_pct"),
-        F.max("std_growth_pct").alias("max_std_pct"),
-    )
-    return attach_scalars(per_month, overall).select(
+    months = Window.partitionBy()  # one row a month
+    return per_month.select(
         "month",
         "n_stores",
         "avg_growth_pct",
         "std_growth_pct",
         (F.col("avg_growth_pct") - F.col("std_growth_pct")).alias("band_low"),
         (F.col("avg_growth_pct") + F.col("std_growth_pct")).alias("band_high"),
-        "overall_avg_pct",
-        "max_std_pct",
+        F.avg("avg_growth_pct").over(months).alias("overall_avg_pct"),
+        F.max("std_growth_pct").over(months).alias("max_std_pct"),
     )
 
 

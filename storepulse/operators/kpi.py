@@ -25,6 +25,7 @@ from storepulse.operators.facts import (
     with_customers,
 )
 from storepulse.operators.ranking import exact_quantiles, ntile_of_rank, with_rank
+from storepulse.session import checkpointed
 
 TIER_NAMES = {1: "Bottom Tier", 2: "Mid Tier", 3: "Top Tier"}
 
@@ -231,10 +232,11 @@ def store_tier_quantile(clean: DataFrame) -> DataFrame:
     interpolation). Totals at or below the first edge are Bottom, at or below the second Mid,
     the rest Top; equal totals share a tier.
 
-    The edges come from a distributed exact quantile, so the store dimension may grow with
+    Edges and tiers read the same checkpointed totals, so a store that is an edge itself never
+    differs from it in the last digit. The edges come from a distributed exact quantile, so the store dimension may grow with
     the data without one task holding every store total.
     """
-    totals = store_totals(clean)
+    totals = checkpointed(store_totals(clean))
     edges = exact_quantiles(totals, "annual_sales", {"_q1": 1.0 / 3.0, "_q2": 2.0 / 3.0}).select(
         "_q1", "_q2"
     )

@@ -158,14 +158,15 @@ def slice_base_measures(fact: DataFrame, by: list[str]) -> DataFrame:
 
 
 def promo_split_sales(fact: DataFrame, by: list[str]) -> DataFrame:
-    """Open sales on promotion and on non-promotion rows per slice; NULL promo is in neither."""
-    return fact.filter(_is_open()).groupBy(*by).agg(
-        F.coalesce(F.sum(F.when(F.col("promo") == 1, F.col("sales"))), F.lit(0.0)).alias(
-            "sales_promo"
-        ),
-        F.coalesce(F.sum(F.when(F.col("promo") == 0, F.col("sales"))), F.lit(0.0)).alias(
-            "sales_no_promo"
-        ),
+    """Open sales on promotion and on non-promotion rows per slice; NULL promo is in neither. A
+    slice with closed days only has 0 in both."""
+
+    def open_sales(promo: int):
+        counted = F.when(_is_open() & (F.col("promo") == promo), F.col("sales"))
+        return F.coalesce(F.sum(counted), F.lit(0.0))
+
+    return fact.groupBy(*by).agg(
+        open_sales(1).alias("sales_promo"), open_sales(0).alias("sales_no_promo")
     )
 
 
@@ -476,6 +477,21 @@ def store_month_detail(clean: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def store_history(clean: DataFrame, months: int = 12) -> DataFrame:
+    """The measures of ``store_month_detail`` for the last ``months`` calendar months of each store,
+    counted back from its latest month; a month without a clean row has NULL measures."""
+    dated = _dated(clean)
+    latest = dated.groupBy("store").agg(F.max(month_start(F.col("date"))).alias("latest"))
+    spine = latest.select(
+        "store",
+        F.explode(
+            F.sequence(F.add_months("latest", 1 - months), "latest", F.expr("interval 1 month"))
+        ).alias("month"),
+    )
+    detail = store_month_detail(dated, dated.withColumn("month", month_start(F.col("date"))))
+    return spine.join(detail, ["store", "month"], "left")
+
+
 # Expected-result SQL (DuckDB dialect, over the input tables as views) of the measures.
 _DATED_CLEAN = f"(SELECT * FROM ({CLEAN_ROWS_SQL}) WHERE date IS NOT NULL)"
 _DAILY_OPEN = f"""(SELECT store, date, sum(sales) AS sales FROM {_DATED_CLEAN} WHERE open = 1
@@ -522,9 +538,9 @@ FROM ({SALES_FACT_SQL}) GROUP BY year, store_type
 
 PROMO_LIFT_TOTALS_SQL = f"""
 WITH s AS (SELECT year, store_type,
-             coalesce(sum(sales) FILTER (WHERE promo = 1), 0) AS sales_promo,
-             coalesce(sum(sales) FILTER (WHERE promo = 0), 0) AS sales_no_promo
-           FROM ({SALES_FACT_SQL}) WHERE open = 1 GROUP BY 1, 2)
+             coalesce(sum(sales) FILTER (WHERE promo = 1 AND open = 1), 0) AS sales_promo,
+             coalesce(sum(sales) FILTER (WHERE promo = 0 AND open = 1), 0) AS sales_no_promo
+           FROM ({SALES_FACT_SQL}) GROUP BY 1, 2)
 SELECT *, CASE WHEN sales_no_promo <> 0 THEN (sales_promo - sales_no_promo) / sales_no_promo * 100 END
   AS promo_lift_pct
 FROM s

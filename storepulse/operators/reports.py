@@ -154,7 +154,7 @@ def store_action_list(tiers: DataFrame, wri: DataFrame, growth: DataFrame) -> Da
 def promo_by_store_type(fact: DataFrame) -> DataFrame:
     """Per store type over all history: promotion and non-promotion open sales and the
     daily-total promotion lift."""
-    known = fact.filter(F.col("promo").isNotNull())
+    known = fact.filter((F.col("open") == 1) & F.col("promo").isNotNull())
     split = promo_split_sales(known, ["store_type"])
     lift = promo_lift_daily(known, ["store_type"]).select("store_type", "promo_lift")
     return join_null_safe(split, lift, ["store_type"], "left").select(

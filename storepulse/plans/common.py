@@ -53,7 +53,8 @@ def summary(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFra
 
 def series(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:
     """Open store-day series (one row per store and open day)."""
-    return facts.store_day_series(summary(spark, data_dir, shared))
+    rows = summary(spark, data_dir, shared=True) if shared else clean(spark, data_dir)
+    return facts.store_day_series(rows)
 
 
 def latest(spark: SparkSession, data_dir: str, require_forecast: bool = True) -> DataFrame:
@@ -61,14 +62,14 @@ def latest(spark: SparkSession, data_dir: str, require_forecast: bool = True) ->
 
 
 def stores_dim(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> DataFrame:
-    base = summary(spark, data_dir, shared=True) if base is None else base
+    base = clean(spark, data_dir) if base is None else base
     return dim_store(tables.outlets(spark, data_dir), store_tier_quantile(base))
 
 
 def fact(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> DataFrame:
-    """The star schema's sales fact at store-day grain: dated summary groups with periods and
-    the cleaned store type. ``base`` passes a summary the caller already holds."""
-    base = summary(spark, data_dir) if base is None else base
+    """The star schema's sales fact of dated clean rows with periods and the cleaned
+    store type. ``base`` passes a summary the caller already holds."""
+    base = clean(spark, data_dir) if base is None else base
     return sales_fact(base, tables.outlets(spark, data_dir))
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import explore, kpi
-from storepulse.plans.common import output_dir, summary, table_catalogue, write_tables
+from storepulse.plans.common import clean, output_dir, summary, table_catalogue, write_tables
 from storepulse.session import checkpointed
 from storepulse.sources import tables
 
@@ -15,30 +15,30 @@ from storepulse.sources import tables
 def _trimmed(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:
     """Trimmed store-month lifts; ``shared`` checkpoints them for jobs that read them twice."""
     trimmed = explore.promo_lift_trimmed(
-        kpi.promo_lift(summary(spark, data_dir)), tables.outlets(spark, data_dir)
+        kpi.promo_lift(clean(spark, data_dir)), tables.outlets(spark, data_dir)
     )
     return checkpointed(trimmed) if shared else trimmed
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.dataset_overview(summary(spark, data_dir))
+    return explore.dataset_overview(clean(spark, data_dir))
 
 
 def revenue_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.revenue_by_store_type(summary(spark, data_dir), tables.outlets(spark, data_dir))
+    return explore.revenue_by_store_type(clean(spark, data_dir), tables.outlets(spark, data_dir))
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.monthly_revenue_trend(summary(spark, data_dir))
+    return explore.monthly_revenue_trend(clean(spark, data_dir))
 
 
 def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.seasonality_profile(summary(spark, data_dir, shared=True))
+    return explore.seasonality_profile(clean(spark, data_dir))
 
 
 def seasonal_peak_trough(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.seasonal_peak_trough(
-        explore.seasonality_profile(summary(spark, data_dir, shared=True))
+        explore.seasonality_profile(clean(spark, data_dir))
     )
 
 
@@ -70,20 +70,20 @@ def tier_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mom_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.mom_volatility(kpi.mom_growth(summary(spark, data_dir, shared=True)))
+    return explore.mom_volatility(kpi.mom_growth(clean(spark, data_dir)))
 
 
 def top_stores_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.top_stores_by_index(kpi.weekly_revenue_index(summary(spark, data_dir)))
+    return explore.top_stores_by_index(kpi.weekly_revenue_index(clean(spark, data_dir)))
 
 
 def index_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    wri = kpi.weekly_revenue_index(summary(spark, data_dir, shared=True))
+    wri = checkpointed(kpi.weekly_revenue_index(clean(spark, data_dir)))
     return explore.index_heatmap(wri, explore.top_stores_by_index(wri))
 
 
 def index_heatmap_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    wri = kpi.weekly_revenue_index(summary(spark, data_dir, shared=True))
+    wri = checkpointed(kpi.weekly_revenue_index(clean(spark, data_dir)))
     return explore.index_heatmap_wide(
         explore.index_heatmap(wri, explore.top_stores_by_index(wri))
     )

@@ -5,58 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import kpi
-from storepulse.plans.common import output_dir, summary, write_tables
+from storepulse.plans.common import clean, output_dir, summary, write_tables
 from storepulse.sources import tables
 
 
 def weekly_revenue_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi.weekly_revenue_index(summary(spark, data_dir))
+    return kpi.weekly_revenue_index(clean(spark, data_dir))
 
 
 def weekly_revenue_index_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi.weekly_revenue_index_sql(summary(spark, data_dir))
+    return kpi.weekly_revenue_index_sql(clean(spark, data_dir))
 
 
 def promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi.promo_lift(summary(spark, data_dir))
+    return kpi.promo_lift(clean(spark, data_dir))
 
 
 def promo_lift_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi.promo_lift_sql(summary(spark, data_dir))
+    return kpi.promo_lift_sql(clean(spark, data_dir))
 
 
 def customer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi.customer_conversion(summary(spark, data_dir))
+    return kpi.customer_conversion(clean(spark, data_dir))
 
 
 def mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi.mom_growth(summary(spark, data_dir))
+    return kpi.mom_growth(clean(spark, data_dir))
 
 
 def mom_growth_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi.mom_growth_sql(summary(spark, data_dir))
+    return kpi.mom_growth_sql(clean(spark, data_dir))
 
 
 def store_tier_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi.store_tier_quantile(summary(spark, data_dir, shared=True))
+    return kpi.store_tier_quantile(clean(spark, data_dir))
 
 
 def store_tier_ntile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi.store_tier_ntile(summary(spark, data_dir))
+    return kpi.store_tier_ntile(clean(spark, data_dir))
 
 
 def store_tier_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi.store_tier_by_year(summary(spark, data_dir))
+    return kpi.store_tier_by_year(clean(spark, data_dir))
 
 
 def forecast_accuracy_by_promo(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.forecast_accuracy_by_promo(
-        summary(spark, data_dir), tables.demand_forecasts(spark, data_dir)
+        clean(spark, data_dir), tables.demand_forecasts(spark, data_dir)
     )
 
 
 def promo_lift_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi.promo_lift_by_region(summary(spark, data_dir), tables.outlets(spark, data_dir))
+    return kpi.promo_lift_by_region(clean(spark, data_dir), tables.outlets(spark, data_dir))
 
 
 def forecast_run_accuracy_by_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.operators import kpi, measures, reports, star
-from storepulse.operators.facts import with_periods
+from storepulse.operators.facts import store_day_summary
 from storepulse.plans.common import (
     clean,
     fact,
@@ -16,6 +17,8 @@ from storepulse.plans.common import (
     table_catalogue,
     write_tables,
 )
+from storepulse.plans.quality import period_columns
+from storepulse.session import checkpointed
 from storepulse.sources import tables
 
 
@@ -24,11 +27,11 @@ def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_date(summary(spark, data_dir))
+    return star.dim_date(clean(spark, data_dir))
 
 
 def dim_promo(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_promo(summary(spark, data_dir))
+    return star.dim_promo(clean(spark, data_dir))
 
 
 def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,7 +41,7 @@ def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     # the three dimensions read one checkpointed summary; the fact is at feed-row grain
     c = summary(spark, data_dir, shared=True)
     built = {
-        "fact_sales": with_periods(clean(spark, data_dir)),
+        "fact_sales": period_columns(spark, data_dir),
         "dim_store": stores_dim(spark, data_dir, base=c),
         "dim_date": star.dim_date(c),
         "dim_promo": star.dim_promo(c),
@@ -81,15 +84,15 @@ def negative_lift_store_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mom_growth_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.mom_growth_calendar(summary(spark, data_dir))
+    return measures.mom_growth_calendar(clean(spark, data_dir))
 
 
 def sales_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.sales_ytd(summary(spark, data_dir))
+    return measures.sales_ytd(clean(spark, data_dir))
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.yoy_growth(summary(spark, data_dir))
+    return measures.yoy_growth(clean(spark, data_dir))
 
 
 def yoy_growth_ytd(spark: SparkSession, data_dir: str, base: str = "ytd") -> DataFrame:
@@ -116,9 +119,7 @@ def store_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_vs_tier_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.revenue_vs_tier_avg(
-        kpi.store_tier_quantile(summary(spark, data_dir, shared=True))
-    )
+    return measures.revenue_vs_tier_avg(kpi.store_tier_quantile(clean(spark, data_dir)))
 
 
 def stores_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +160,11 @@ def promo_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_month_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     base = summary(spark, data_dir, shared=True)
     return measures.store_month_detail(base, fact(spark, data_dir, base=base))
+
+
+def store_history_12m(spark: SparkSession, data_dir: str, store: int = 1) -> DataFrame:
+    """Twelve months of one store for drill-through, by default the online shop."""
+    own = clean(spark, data_dir).filter(F.col("store") == store)
+    return measures.store_history(checkpointed(store_day_summary(own))).select(
+        "store", "month", "sales", "revenue_index", "index_color", "promo_lift"
+    )

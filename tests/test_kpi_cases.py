@@ -176,3 +176,35 @@ def test_slicers_apply_after_the_measure(spark):
     growth = measures.slice_rows(measures.mom_growth_calendar(clean),
                                  {"store": [1], "month": [day("2024-02-01")]}).collect()
     assert [(r["sales_prior_month"], r["mom_growth_pct"]) for r in growth] == [(100.0, 50.0)]
+
+
+def test_closed_slices_keep_their_row_in_the_totals_lift(spark):
+    rows = [feed_row(date="2023-05-01", sales=0.0, open_=0, load_id=1),
+            feed_row(date="2024-05-01", sales=30.0, promo=1, load_id=2),
+            feed_row(date="2024-05-02", sales=20.0, promo=0, load_id=3)]
+    fact = facts.with_periods(facts.clean_rows(feed(spark, rows)))
+    got = _collect(measures.promo_lift_totals(fact, ["year"]), "year")
+    assert [tuple(r.values()) for r in got] == [(2023, 0.0, 0.0, None), (2024, 30.0, 20.0, 50.0)]
+
+
+def test_a_store_on_the_tier_edge_with_fractional_sales(spark):
+    # four stores: the first edge is exactly the second total, which is summed from fractions
+    parts = {1: [0.1], 2: [0.1, 0.2, 0.3, 0.7, 1.1], 3: [5.5], 4: [9.9]}
+    rows = [feed_row(store=s, date=day("2024-01-01") + dt.timedelta(days=k), sales=x, load_id=k)
+            for s, xs in parts.items() for k, x in enumerate(xs)]
+    clean = facts.clean_rows(feed(spark, rows)).repartition(5)
+    tiers = {r["store"]: r["tier"] for r in kpi.store_tier_quantile(clean).collect()}
+    assert tiers == {1: "Bottom Tier", 2: "Bottom Tier", 3: "Mid Tier", 4: "Top Tier"}
+
+
+def test_store_history_has_twelve_months(spark):
+    rows = [feed_row(date="2023-06-15", sales=70.0, load_id=1),
+            feed_row(date="2024-03-04", sales=100.0, promo=0, load_id=2),
+            feed_row(date="2024-03-05", sales=150.0, promo=1, load_id=3)]
+    got = _collect(measures.store_history(facts.clean_rows(feed(spark, rows))), "month")
+    assert [r["month"] for r in got] == [
+        day(f"{2023 + (m > 12)}-{(m - 1) % 12 + 1:02d}-01") for m in range(4, 16)]
+    assert {r["month"].isoformat(): r["sales"] for r in got if r["sales"] is not None} == {
+        "2023-06-01": 70.0, "2024-03-01": 250.0}
+    # one week of 250 against a quarter of the 28 days up to its Monday, which sold 100
+    assert (got[-1]["revenue_index"], got[-1]["promo_lift"]) == (10.0, 0.5)
