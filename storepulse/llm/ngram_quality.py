@@ -1,17 +1,16 @@
 """Text quality by the perplexity of an n-gram model that was trained on trusted text.
 
-The model predicts each character's class from the three before it, with interpolated modified
-Kneser-Ney smoothing. Counts cover all trusted text: tasks count their own share, and Spark sums the
-shares and joins them with the totals of their contexts. As there are 40 classes, a table has at most
-40**4 cells whatever the corpus, so every task scores whole texts with its own copy. Texts whose
-perplexity lies outside of what their language's trusted texts show are not kept.
+The model predicts each character from the three before it, with interpolated modified Kneser-Ney
+smoothing. The grams of all texts are counted, and joins of these counts with the totals of their
+contexts and with the next shorter grams give each gram's probability. The table grows with the
+corpus, so texts meet it in shards of bounded size and their parts are summed. Texts whose perplexity
+lies outside of what their language's trusted texts show are not kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +19,12 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.text import stored
 
+# Four characters of 16 bits (UTF-16 units) fill a 64-bit number.
 ORDER = 4
-CLASSES = 40
-TABLED = 0x3000
+BITS = 16
 CHARS_AT_ONCE = 1 << 20
+COUNTED_AT_ONCE = 1 << 23
+SHARD_GRAMS = 4_000_000
 # A short text's mean is drawn to its language's mean as if it had this many characters more.
 PRIOR_CHARS = 200
 # Share of trusted texts on either side that the limits leave out, and the room beyond them.
@@ -31,125 +32,144 @@ TAIL = 0.005
 ROOM = 0.05
 
 
-@lru_cache(maxsize=1)
-def character_classes() -> np.ndarray:
-    """Class of each code point below ``TABLED``: a-z apart, other letters in five classes, then
-    capitals, digits, blanks, line feeds, the dot, the comma, other ASCII marks and the rest."""
-
-    def of(char: str) -> int:
-        if "a" <= char <= "z":
-            return ord(char) - ord("a")
-        if char.isupper():
-            return 31
-        if char.isalpha():
-            return 26 + ord(char) % 5
-        if char.isdigit():
-            return 32
-        known = {"\n": 34, ".": 35, ",": 36}
-        return known.get(char, 33 if char.isspace() else 37 if char in "'\"-():;?" else 38)
-
-    return np.array([of(chr(code)) for code in range(TABLED)], np.int64)
-
-
 def grams(text: str) -> Iterator[np.ndarray]:
-    """Numbers below ``CLASSES ** ORDER`` for each character of a text with the classes of those
-    before it, in parts of bounded length; a text begins after line feeds."""
-    text = "\n" * (ORDER - 1) + text
-    for at in range(0, len(text) - ORDER + 1, CHARS_AT_ONCE):
-        part = text[at : at + CHARS_AT_ONCE + ORDER - 1].encode("utf-32-le", "replace")
-        codes = np.frombuffer(part, np.uint32)
-        classes = np.where(
-            codes < TABLED, character_classes()[np.minimum(codes, TABLED - 1)], 26 + codes % 5
-        )
-        found = np.zeros(classes.size - ORDER + 1, np.int64)
+    """One number for each character of a text with the three before it, in parts of bounded
+    length; a text begins after line feeds."""
+    units = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-16-le", "replace"), "<u2")
+    for at in range(0, units.size - ORDER + 1, CHARS_AT_ONCE):
+        part = units[at : at + CHARS_AT_ONCE + ORDER - 1].astype(np.uint64)
+        found = np.zeros(part.size - ORDER + 1, np.uint64)
         for k in range(ORDER):
-            found = found * CLASSES + classes[k : k + found.size]
-        yield found
+            found = found << np.uint64(BITS) | part[k : k + found.size]
+        yield found.view(np.int64)
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` over all rows of the column ``text``; each task sums before it sends."""
+    """``gram`` and ``n``, how often it stands in trusted texts, for the grams of all texts.
+
+    ``texts`` has ``text`` and ``trusted``. Each task sums before it sends.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, waiting, size = np.zeros(CLASSES**ORDER, np.int64), [], 0
-        texts = (text.as_py() or "" for batch in batches for text in batch.column(0))
-        for found in chain.from_iterable(map(grams, texts)):
-            waiting.append(found)
-            size += found.size
-            if size > counts.size:
-                counts += np.bincount(np.concatenate(waiting), minlength=counts.size)
-                waiting, size = [], 0
-        if waiting:
-            counts += np.bincount(np.concatenate(waiting), minlength=counts.size)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
-
-    shares = texts.select("text").mapInArrow(run, "gram bigint, n bigint")
+        waiting: dict[bool, list[np.ndarray]] = {True: [], False: []}
+
+        def counted(trusted: bool) -> pa.RecordBatch:
+            parts = waiting[trusted] or [np.zeros(0, np.int64)]
+            found, n = np.unique(np.concatenate(parts), return_counts=True)
+            waiting[trusted] = []
+            return pa.record_batch([pa.array(found), pa.array(n * trusted)], ["gram", "n"])
+
+        size = {True: 0, False: 0}
+        for batch in batches:
+            for text, trusted in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                for part in grams(text.as_py() or ""):
+                    waiting[trusted].append(part)
+                    size[trusted] += part.size
+                    if size[trusted] >= COUNTED_AT_ONCE:
+                        size[trusted] = 0
+                        yield counted(trusted)
+        yield counted(True)
+        yield counted(False)
+
+    shares = texts.select("text", "trusted").mapInArrow(run, "gram bigint, n bigint")
     return shares.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame) -> np.ndarray:
-    """Log-probability of each gram's last class after the others.
+def probabilities(highest: DataFrame) -> DataFrame:
+    """``gram``, ``p``, the probability of its last character after the others, and ``p_new``, the
+    same for a text that was counted itself: a gram seen once is new to all other texts.
 
-    Below the highest order, a gram's count is the number of classes that were seen before it. Each
-    order's counts are joined with the totals of their contexts, and the discounts come from the
-    numbers of grams seen once to four times. Without text, all classes are equally likely.
+    Below the highest order, a gram's count is the number of characters that were seen before it.
+    The discounts of each order come from the numbers of grams seen once to four times. Unseen
+    grams take what the discounts left to the next shorter one, in the end an even share for each
+    character of the corpus.
     """
-    highest = stored(gram_counts(texts), "gram-counts")
-    table = np.full(1, 1 / CLASSES)
-    for order in range(1, ORDER + 1):
-        counts = highest
-        if order < ORDER:
-            size = CLASSES**order
-            wider = highest.select((F.col("gram") % (size * CLASSES)).alias("gram")).distinct()
-            counts = wider.groupBy((F.col("gram") % size).alias("gram")).agg(
-                F.count("*").alias("n")
-            )
-        often = counts.agg(*(F.count_if(F.col("n") == k) for k in range(1, 5))).first()
+    levels = [stored(highest, "gram-counts")]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND((1 << BITS * order) - 1).alias("gram")
+        counts = levels[-1].groupBy(shorter).agg(F.count_if(F.col("n") > 0).alias("n"))
+        levels.append(stored(counts, "gram-counts"))
+    found = None
+    for order, counts in enumerate(reversed(levels), 1):
+        *often, n_grams = counts.agg(
+            *(F.count_if(F.col("n") == k) for k in range(1, 5)), F.count("*")
+        ).first()
         base = often[0] / max(1, often[0] + 2 * often[1])
-        discounts = [
+        discounts = [0.0] + [
             min(k, max(0.0, k - (k + 1) * base * often[k] / max(1, often[k - 1])))
             for k in range(1, 4)
         ]
-        discount = F.get(F.array(*map(F.lit, discounts)), F.least("n", F.lit(3)).cast("int") - 1)
         rows = counts.select(
-            "gram", "n", F.expr(f"gram div {CLASSES}").alias("context"), discount.alias("less")
+            "gram",
+            "n",
+            F.get(F.array(*map(F.lit, discounts)), F.least("n", F.lit(3)).cast("int")).alias("less"),
+            F.shiftrightunsigned("gram", BITS).alias("context"),
+            F.col("gram").bitwiseAND((1 << BITS * (order - 1)) - 1).alias("shorter"),
         )
         totals = rows.groupBy("context").agg(
-            F.sum("n").alias("total"), (F.sum("less") / F.sum("n")).alias("rest")
+            F.sum("n").alias("total"), F.sum("less").alias("left_over")
         )
-        own = rows.join(totals, "context").select(
-            "gram", "context", ((F.col("n") - F.col("less")) / F.col("total")).alias("p"), "rest"
-        )
-        seen = {c: x.to_numpy() for c, x in zip(own.columns, own.toArrow().columns, strict=True)}
-        rest = np.ones(CLASSES ** (order - 1))
-        rest[seen["context"]] = seen["rest"]
-        lower = np.tile(table, CLASSES) if order > 1 else np.repeat(table, CLASSES)
-        table = np.repeat(rest, CLASSES) * lower
-        table[seen["gram"]] += seen["p"]
-    return np.log(np.maximum(table, 1e-12)).astype(np.float32)
+        joined = rows.join(totals, "context")
+        if found is None:
+            joined = joined.withColumn("p", F.lit(1 / max(1, n_grams)))
+        else:
+            joined = joined.join(found.select(F.col("gram").alias("shorter"), "p"), "shorter")
+        left = F.when(F.col("total") > 0, F.col("left_over") / F.col("total")).otherwise(F.lit(1.0))
+        new = F.greatest(left * F.col("p"), F.lit(1e-12))
+        p = new + F.when(F.col("n") > 0, (F.col("n") - F.col("less")) / F.col("total")).otherwise(0)
+        p_new = F.when(F.col("n") == 1, new).otherwise(p)
+        found = stored(joined.select("gram", p.alias("p"), p_new.alias("p_new")), "gram-chances")
+    return found
 
 
-def surprise(
-    docs: DataFrame, table: np.ndarray, id_col: str, text_col: str, lang_col: str
-) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_chars`` and ``nats``, the negative log-likelihood of each text."""
+def surprise(docs: DataFrame, table: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``n_chars`` and the negative log-likelihood of each text: ``nats``, and
+    ``nats_new`` for texts that were counted themselves.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [text.as_py() or "" for text in batch.column(2)]
-            nats = [-sum(float(table[g].sum(dtype=np.float64)) for g in grams(t)) for t in texts]
-            columns = [pa.array(map(len, texts), pa.int64()), pa.array(nats, pa.float64())]
-            names = ["doc_id", "lang", "n_chars", "nats"]
-            yield pa.record_batch([batch.column(0), batch.column(1), *columns], names)
+    ``table`` is that of ``probabilities``. Every shard of it gives each text the part of its sum
+    that the shard's grams make up.
+    """
+    n_shards = -(-table.count() // SHARD_GRAMS) or 1
+    shard = F.pmod(F.xxhash64("gram"), F.lit(n_shards))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.drop("text").schema)
 
-    rows = docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.col(lang_col).cast("string").alias("lang"),
-        F.col(text_col).cast("string").alias("text"),
+    def part_of(number: int) -> DataFrame:
+        held = table.filter(shard == number).toArrow()
+        known = held["gram"].to_numpy()
+        order = np.argsort(known)
+        nats = -np.log(np.stack([held["p"].to_numpy(), held["p_new"].to_numpy()], axis=1))
+        known, nats = known[order], nats[order].astype(np.float32)
+
+        def total(text: str) -> np.ndarray:
+            found = np.zeros(2)
+            for part in grams(text) if known.size else ():
+                part = np.sort(part)  # neighbours in the table are found faster
+                at = np.minimum(np.searchsorted(known, part), known.size - 1)
+                found += nats[at[known[at] == part]].sum(axis=0, dtype=np.float64)
+            return found
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sums = np.array([total(t.as_py() or "") for t in batch.column("text")])
+                own, new = map(pa.array, sums.reshape(-1, 2).T)
+                rest = batch.drop_columns(["text"])
+                yield rest.append_column("nats", own).append_column("nats_new", new)
+
+        return docs.mapInArrow(run, f"{kinds}, nats double, nats_new double")
+
+    parts = stored(reduce(DataFrame.union, map(part_of, range(n_shards))), "surprise")
+    # repeated rows have equal parts: one mean for all, and as many rows as before
+    repeats = F.array_repeat(F.lit(0), (F.count("*") / n_shards).cast("int"))
+    return (
+        parts.groupBy("doc_id", "copy", "lang", "n_chars")
+        .agg(
+            (F.avg("nats") * n_shards).alias("nats"),
+            (F.avg("nats_new") * n_shards).alias("nats_new"),
+            repeats.alias("repeats"),
+        )
+        .select("doc_id", "lang", "n_chars", "nats", "nats_new", F.explode("repeats"))
+        .drop("col")
     )
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, lang string, n_chars bigint, nats double")
 
 
 def score_perplexity(
@@ -167,14 +187,30 @@ def score_perplexity(
     repeated results, an empty table an empty one.
     """
     ids = trusted.select(F.col(id_col).alias("trusted_id")).distinct()
-    is_trusted = F.col(id_col) == F.col("trusted_id")
-    known = docs.select(id_col, F.col(text_col).cast("string").alias("text")).join(
-        ids.hint("shuffle_hash"), is_trusted, "left_semi"
+    text = F.col(text_col).cast("string")
+    texts = docs.select(
+        F.col(id_col).alias("doc_id"),
+        F.xxhash64(text).alias("copy"),
+        F.col(lang_col).cast("string").alias("lang"),
+        F.coalesce(F.length(text), F.lit(0)).alias("n_chars"),
+        text.alias("text"),
     )
-    rows = stored(surprise(docs, train(known), id_col, text_col, lang_col), "surprise")
-    sample = rows.filter("n_chars > 0").join(
-        ids, F.col("doc_id") == F.col("trusted_id"), "left_semi"
+    is_trusted = F.col("trusted_id").isNotNull()
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        # the side without texts is the one to hash, so that texts are not sorted for the join
+        same = F.col("doc_id") == F.col("trusted_id")
+        return rows.join(ids.hint("shuffle_hash"), same, "left")
+
+    counts = gram_counts(flagged(texts).select("text", is_trusted.alias("trusted")))
+    nats = F.when(is_trusted, F.col("nats_new")).otherwise(F.col("nats"))
+    rows = stored(
+        flagged(surprise(texts, probabilities(counts))).select(
+            "doc_id", "lang", "n_chars", nats.alias("nats"), is_trusted.alias("trusted")
+        ),
+        "perplexity",
     )
+    sample = rows.filter("trusted and n_chars > 0")
     by_lang = F.grouping_id() == 0
     means = (
         sample.rollup("lang")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from corpus import documents
-from storepulse.llm import language_id, queries
-from storepulse.llm.ngram_quality import score_perplexity
+from corpus import documents, prose
+from storepulse.llm import language_id, ngram_quality, queries
+from storepulse.llm.ngram_quality import gram_counts, grams, probabilities, score_perplexity
 
 ODD = [None, "", "12 34 !", "?"]
 
@@ -45,3 +46,31 @@ def test_perplexity_keeps_prose_and_drops_noise(spark):
     free = score_perplexity(docs, trusted.limit(0)).collect()
     assert {r["doc_id"] for r in free if r["kept"]} == set(range(1, 10))
     assert score_perplexity(docs.limit(0), trusted).count() == 0
+
+
+def test_shards_of_the_gram_table_add_up(spark, monkeypatch):
+    texts = [" ".join(prose(k, 60)) for k in range(6)] + ["東京 is 😀", "東京 is 😀", None]
+    docs = documents(spark, texts)
+    docs = docs.union(docs.filter("doc_id in (2, 9)"))
+    trusted = docs.filter("doc_id < 5").select("doc_id")
+    whole = sorted(score_perplexity(docs, trusted).collect(), key=str)
+    monkeypatch.setattr(ngram_quality, "SHARD_GRAMS", 400)
+    monkeypatch.setattr(ngram_quality, "CHARS_AT_ONCE", 100)
+    parts = sorted(score_perplexity(docs, trusted).collect(), key=str)
+    assert len(whole) == len(parts) == 11
+    for a, b in zip(whole, parts, strict=True):
+        assert (a["doc_id"], a["kept"]) == (b["doc_id"], b["kept"])
+        assert (a["perplexity"] or 0) == pytest.approx(b["perplexity"] or 0, rel=1e-5)
+
+
+def test_chances_after_a_context_follow_the_counts(spark):
+    rows = [("a" * 9 + "b", True), ("aaac", False)]
+    texts = spark.createDataFrame(rows, "text string, trusted boolean")
+    table = {r["gram"]: r for r in probabilities(gram_counts(texts)).collect()}
+
+    def chance(gram: str) -> float:
+        return table[next(grams(gram))[-1]]["p"]
+
+    seen = chance("aaaa"), chance("aaab")
+    assert seen[0] > seen[1] > chance("aaac") > 0
+    assert sum(seen) + chance("aaac") <= 1
