@@ -198,9 +198,11 @@ class Vocabulary:
         return Tokenizer.from_str(self.definition)
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids, as little-endian 32-bit integers, of words that the splitting pattern gave."""
+        """Ids, as little-endian 32-bit integers, of words that the splitting pattern gave. The
+        library merges very long words, as each of their tokens would take a pass of its own."""
         raw = [w.encode() for w in words]
-        token, owner = self.longest_matches(raw)
+        long = [k for k, w in enumerate(raw) if len(w) > LONG_WORD]
+        token, owner = self.longest_matches([w if len(w) <= LONG_WORD else b"" for w in raw])
         inside = owner[1:] == owner[:-1]
         wrong = np.zeros(len(words), bool)
         pairs = np.flatnonzero(inside)
@@ -209,13 +211,11 @@ class Vocabulary:
         cuts = np.searchsorted(owner, np.arange(len(words) + 1)) * 4
         out = [data[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
         failed = np.flatnonzero(wrong).tolist()
-        short = [k for k in failed if len(raw[k]) <= LONG_WORD]
-        for k, ids in zip(short, self.merge_exactly([raw[k] for k in short]), strict=True):
+        for k, ids in zip(failed, self.merge_exactly([raw[k] for k in failed]), strict=True):
             out[k] = ids
-        for k in failed:
-            if len(raw[k]) > LONG_WORD:
-                ids = self.library.encode(words[k], add_special_tokens=False).ids
-                out[k] = np.array(ids, "<u4").tobytes()
+        for k in long:
+            ids = self.library.encode(words[k], add_special_tokens=False).ids
+            out[k] = np.array(ids, "<u4").tobytes()
         return out
 
     def _split(self, piece: str) -> list[str]:
