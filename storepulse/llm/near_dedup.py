@@ -2,13 +2,15 @@
 
 A text's minhashes form a few small collections, and every pair of collections is the key of one
 table, so n collections serve n(n-1)/2 tables. Texts that share a key with the first text of their
-bucket and agree on half of all minhashes fall into one cluster. Within a cluster, an index from
-shingle to texts counts all intersections exactly, and linked texts are joined into components.
+bucket and agree on half of all minhashes fall into one cluster; buckets that hold unlike texts are
+split further. Within a cluster, an index from shingle to texts counts all intersections exactly, and
+linked texts are joined into components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -143,11 +145,35 @@ def components(edges: DataFrame) -> DataFrame:
             return edges.toDF("node", "root")
 
 
+def compared(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """``pairs`` of ``set`` and ``first`` with ``close``: whether half of their minhashes agree."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (
+                    np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(
+                        batch.num_rows, -1
+                    )
+                    for k in (3, 4)
+                )
+                close = pa.array((a == b).mean(axis=1) >= 0.5)
+                columns = [*batch.columns[:3], close]
+                yield pa.record_batch(columns, ["set", "first", "keys", "close"])
+
+    both = pairs.join(marks, "set").join(marks.toDF("first", "first_minhashes"), "first")
+    return both.select("set", "first", "keys", "minhashes", "first_minhashes").mapInArrow(
+        run, "set bigint, first bigint, keys array<bigint>, close boolean"
+    )
+
+
 def clusters(sets: DataFrame) -> DataFrame:
     """``node`` (a set) and ``root`` (its cluster) of sets that may have a similar one.
 
     ``sets`` has one row for each distinct shingle set. The first set of each bucket is found by
-    aggregation and joined back, which Spark can split where a bucket is very large.
+    aggregation and joined back, which Spark can split where a bucket is very large. A bucket in
+    which a set is unlike the first one, as with texts that share some boilerplate, is split by one
+    more minhash and gone through again without its first set, until no bucket holds unlike sets.
     """
     n = F.size("collections")
     pairs = F.flatten(
@@ -158,35 +184,27 @@ def clusters(sets: DataFrame) -> DataFrame:
             ),
         )
     )
-    keyed = sets.select("set", F.explode(pairs).alias("key"))
-    firsts = (
-        keyed.groupBy("key")
-        .agg(F.min("set").alias("first"), F.max("set").alias("last"))
-        .filter("first < last")
-        .select("key", "first")
-    )
-    together = keyed.join(firsts, "key").filter("set != first").select("set", "first").distinct()
     marks = sets.select("set", "minhashes")
-    compared = together.join(marks, "set").join(
-        marks.toDF("first", "first_minhashes"), "first"
-    )
-
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (
-                    np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(
-                        batch.num_rows, -1
-                    )
-                    for k in (2, 3)
-                )
-                close = (a == b).mean(axis=1) >= 0.5
-                yield batch.select([0, 1]).filter(pa.array(close))
-
-    edges = compared.select(
-        F.col("set").alias("a"), F.col("first").alias("b"), "minhashes", "first_minhashes"
-    ).mapInArrow(alike, "a bigint, b bigint")
-    return components(edges)
+    keyed = sets.select("set", F.explode(pairs).alias("key"))
+    # each bucket picks its own minhash, so that one difference does not part a pair everywhere
+    place = F.pmod("key", F.octet_length("minhashes")).cast("int") + 1
+    narrower = F.xxhash64("key", F.substring("minhashes", place, F.lit(1)))
+    edges = []
+    while True:
+        firsts = (
+            keyed.groupBy("key")
+            .agg(F.min("set").alias("first"), F.max("set").alias("last"))
+            .filter("first < last")
+            .select("key", "first")
+        )
+        together = keyed.join(firsts, "key").filter("set != first").groupBy("set", "first")
+        met = stored(compared(together.agg(F.collect_list("key").alias("keys")), marks), "met")
+        edges.append(met.filter("close").select(F.col("set").alias("a"), F.col("first").alias("b")))
+        mixed_keys = met.filter("NOT close").select(F.explode("keys").alias("key")).distinct()
+        if mixed_keys.isEmpty():
+            return components(reduce(DataFrame.union, edges))
+        left = met.select("set", F.explode("keys").alias("key")).join(mixed_keys, "key")
+        keyed = stored(left.join(marks, "set").select("set", narrower.alias("key")), "left")
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:

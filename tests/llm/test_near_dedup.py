@@ -7,7 +7,7 @@ import random
 import pytest
 
 from corpus import documents, prose
-from storepulse.llm.near_dedup import find_groups
+from storepulse.llm.near_dedup import clusters, find_groups
 
 
 def varied(words, changes, seed):
@@ -60,3 +60,22 @@ def test_an_empty_table_and_texts_without_words(spark):
     docs = documents(spark, [None, "", None])
     assert find_groups(docs.limit(0)).count() == 0
     assert {tuple(r) for r in find_groups(docs).collect()} == {(k, 0, k, True) for k in (1, 2, 3)}
+
+
+def test_close_pairs_meet_where_every_bucket_is_crowded_with_unlike_sets(spark):
+    """Few values for each collection put about a hundred unlike sets into every bucket."""
+    rng, rows = random.Random(5), []
+    for pair in range(800):
+        marks = [rng.randrange(256) for _ in range(36)]
+        crowd = [rng.randrange(4) for _ in range(12)]
+        for member in (0, 1):
+            own_marks = [m if rng.random() < 0.9 else rng.randrange(256) for m in marks]
+            own_crowd = [c if rng.random() < 0.7 else rng.randrange(4) for c in crowd]
+            number = rng.randrange(10**9) * 1600 + 2 * pair + member
+            rows.append((number, bytearray(own_marks), own_crowd))
+    sets = spark.createDataFrame(rows, "set bigint, minhashes binary, collections array<bigint>")
+    root = {r["node"]: r["root"] for r in clusters(sets).collect()}
+    root |= {r: r for r in root.values()}
+    found = [root.get(a[0], a[0]) == root.get(b[0], b[0]) for a, b in zip(rows[::2], rows[1::2])]
+    assert sum(found) >= 799
+    assert len(set(root.values())) >= 790
