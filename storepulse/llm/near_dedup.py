@@ -25,6 +25,9 @@ from storepulse.llm.text import stored
 IN_COLLECTION = 3
 # Chance to lose a pair that is just similar enough.
 MISSED = 5e-4
+# Share of equal minhashes from which two sets go into one cluster, and from which the one is settled
+# there: whatever is similar to it then reaches the first share as well.
+CLOSE, SETTLED = 0.5, 0.85
 BLOCK_SHINGLES = 2_000_000
 MAX_REMEMBERED = 500_000
 
@@ -146,7 +149,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def compared(pairs: DataFrame, marks: DataFrame) -> DataFrame:
-    """``pairs`` of ``set`` and ``first`` with ``close``: whether half of their minhashes agree."""
+    """``pairs`` of ``set`` and ``first`` with ``same``, the share of minhashes that agree."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,13 +160,12 @@ def compared(pairs: DataFrame, marks: DataFrame) -> DataFrame:
                     )
                     for k in (3, 4)
                 )
-                close = pa.array((a == b).mean(axis=1) >= 0.5)
-                columns = [*batch.columns[:3], close]
-                yield pa.record_batch(columns, ["set", "first", "keys", "close"])
+                columns = [*batch.columns[:3], pa.array((a == b).mean(axis=1))]
+                yield pa.record_batch(columns, ["set", "first", "keys", "same"])
 
     both = pairs.join(marks, "set").join(marks.toDF("first", "first_minhashes"), "first")
     return both.select("set", "first", "keys", "minhashes", "first_minhashes").mapInArrow(
-        run, "set bigint, first bigint, keys array<bigint>, close boolean"
+        run, "set bigint, first bigint, keys array<bigint>, same double"
     )
 
 
@@ -173,7 +175,8 @@ def clusters(sets: DataFrame) -> DataFrame:
     ``sets`` has one row for each distinct shingle set. The first set of each bucket is found by
     aggregation and joined back, which Spark can split where a bucket is very large. A bucket in
     which a set is unlike the first one, as with texts that share some boilerplate, is split by one
-    more minhash and gone through again without its first set, until no bucket holds unlike sets.
+    more minhash and gone through again without its first set and those settled beside it, until no
+    bucket holds unlike sets.
     """
     n = F.size("collections")
     pairs = F.flatten(
@@ -199,11 +202,14 @@ def clusters(sets: DataFrame) -> DataFrame:
         )
         together = keyed.join(firsts, "key").filter("set != first").groupBy("set", "first")
         met = stored(compared(together.agg(F.collect_list("key").alias("keys")), marks), "met")
-        edges.append(met.filter("close").select(F.col("set").alias("a"), F.col("first").alias("b")))
-        mixed_keys = met.filter("NOT close").select(F.explode("keys").alias("key")).distinct()
+        close = met.filter(F.col("same") >= CLOSE)
+        edges.append(close.select(F.col("set").alias("a"), F.col("first").alias("b")))
+        unlike = met.filter(F.col("same") < CLOSE)
+        mixed_keys = unlike.select(F.explode("keys").alias("key")).distinct()
         if mixed_keys.isEmpty():
             return components(reduce(DataFrame.union, edges))
-        left = met.select("set", F.explode("keys").alias("key")).join(mixed_keys, "key")
+        unsettled = met.filter(F.col("same") < SETTLED)
+        left = unsettled.select("set", F.explode("keys").alias("key")).join(mixed_keys, "key")
         keyed = stored(left.join(marks, "set").select("set", narrower.alias("key")), "left")
 
 
