@@ -7,6 +7,7 @@ line, which is cut every ``length`` tokens: only the very last sequence needs pa
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -18,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.bpe_codec import WORDS, Vocabulary, in_portions
+from storepulse.llm.bpe_codec import WORDS, Vocabulary, in_portions, vocabulary
 from storepulse.llm.text import stored
 
 LENGTH = 1024
@@ -26,6 +27,9 @@ END_OF_DOCUMENT = 0
 DIMENSIONS = 4
 BITS = 12
 HASHED = 1 << 12
+WHITE_SPACE = re.compile(r"\s+")
+# tiktoken's splitting runs out of stack in white space of about a million characters.
+LONG_SPACE = 100_000
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -81,19 +85,24 @@ def encoder(definition: str) -> tiktoken.Encoding:
     )
 
 
+def token_ids(text: str, definition: str) -> np.ndarray:
+    """Ids of a text. One with very long white space takes the slower encoder, which has no limit."""
+    if len(text) > LONG_SPACE and any(
+        m.end() - m.start() > LONG_SPACE for m in WHITE_SPACE.finditer(text)
+    ):
+        return np.frombuffer(vocabulary(definition).encode([text])[0], "<u4")
+    return encoder(definition).encode_to_numpy(text, allowed_special="all")
+
+
 def tokenized(docs: DataFrame, definition: str, id_col: str, text_col: str) -> DataFrame:
     """``doc_id``, ``curve``, ``n_tokens`` and ``ids`` with the end mark; ids take two bytes where
     the vocabulary allows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition).encode_to_numpy
         width = "<u2" if encoder(definition).max_token_value < 1 << 16 else "<u4"
         for part in chain.from_iterable(map(in_portions, batches)):
             texts = part.column(1).to_pylist()
-            ids = [
-                np.append(encode(text or "", allowed_special="all"), END_OF_DOCUMENT)
-                for text in texts
-            ]
+            ids = [np.append(token_ids(t or "", definition), END_OF_DOCUMENT) for t in texts]
             keys = [curve_keys(ids[at : at + 256]) for at in range(0, len(ids), 256)]
             columns = [
                 part.column(0),

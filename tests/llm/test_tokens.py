@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from corpus import documents, prose
 from storepulse.llm.bpe_codec import decode, encode
-from storepulse.llm.packing import pack
+from storepulse.llm.packing import encoder, pack, token_ids
 from storepulse.llm.queries import vocabulary_definition
 
 TEXTS = [
@@ -69,3 +69,17 @@ def test_packing_places_every_token_once(spark, texts, library):
     assert sorted(fill) == list(range(last + 1))
     assert all(n == 64 for s, n in fill.items() if s != last) and fill[last] <= 64
     assert pack(docs.limit(0), vocabulary_definition()).count() == 0
+
+
+def test_packing_takes_texts_with_millions_of_blanks(spark):
+    definition = vocabulary_definition()
+    text = "before" + " " * 2_000_000 + "after"
+    blank = encoder(definition).encode_single_token(" ")
+    rows = pack(documents(spark, [text]), definition, length=1 << 20).orderBy("start").collect()
+    ids = np.concatenate([np.frombuffer(r["ids"], "<u4") for r in rows])
+    assert encoder(definition).decode(ids[:-1].tolist()) == text and ids[-1] == 0
+    assert (ids == blank).sum() == 1_999_999
+    for run in (" " * 300_000, "\n" * 200_001, " \n\t" * 50_000):
+        text = f"a{run}b <|endoftext|>"
+        own = encoder(definition).encode(text, allowed_special="all")
+        assert token_ids(text, definition).tolist() == own
