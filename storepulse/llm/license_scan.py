@@ -37,6 +37,17 @@ NOTICES = (
     Notice("cc-by-nc", "cc by nc", 1.0, True),
     Notice("gpl-3", "gnu general public license version 3", 1.0),
     Notice("gpl-2", "gnu general public license version 2", 1.0),
+    # File headers name the version after the publisher, with "either" if later ones may be used.
+    *(
+        Notice(
+            f"gpl-{version}",
+            "gnu general public license as published by the free software foundation "
+            f"{either}version {version}",
+            1.0,
+        )
+        for version in (3, 2)
+        for either in ("either ", "")
+    ),
     Notice(
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this "

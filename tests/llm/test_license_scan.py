@@ -36,3 +36,16 @@ def test_phrases_are_found_word_for_word(spark):
     assert [m["label"] for m in rows[9]["matches"]] == ["mit"] and rows[9]["matches"][0]["score"] < 1
     assert rows[10]["matches"] == []
     assert find_notices(docs.limit(0)).count() == 0
+
+
+def test_file_headers_of_the_gpl(spark):
+    header = """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    only = "GNU General Public License as published by the Free Software Foundation; version 2 of the License."
+    texts = [header, header.replace("version 3", "version 2"), only, header.replace("GNU", "GNU Lesser")]
+    rows = {r["doc_id"]: r["matches"] for r in find_notices(documents(spark, texts)).collect()}
+    labels = [[m["label"] for m in rows[k]] for k in range(1, 5)]
+    assert labels == [["gpl-3"], ["gpl-2"], ["gpl-2"], []]
