@@ -1,5 +1,6 @@
 """Remove passages that repeat across a corpus, by windows of three consecutive lines.
 
+A line ends at a line feed or after a sentence, so that passages inside a long paragraph count too.
 Every window of three lines that hold a word is hashed. Of equal windows, the first in the order of
 documents stays and the lines of all later ones go; overlapping windows cover passages of any
 length. Everything runs as DataFrame functions.
@@ -15,17 +16,43 @@ from storepulse.llm.text import let, rolling_hashes, stored
 WINDOW = 3
 # Line feeds before a line that holds a word; blank lines thus belong to the line before them.
 LINE_BREAK = r"\n(?=[^\n]*[^\x20\x09-\x0D])"
+# The last blank after a sentence mark, which a closing quote or bracket may follow. Marks after a
+# single character end no sentence, as in initials, "e.g." and numbered items. Most blanks follow a
+# letter, which the first test rules out at little cost.
+SENTENCE_BREAK = (
+    r"\x20(?<![A-Za-z0-9,]\x20)(?<=[^\x20\x09-\x0D.]{2}\x20?[.!?…][\"')\]»”’]?\x20{1,4})(?=[^\x20\x09-\x0D])"
+)
 BLANKS = " \t\n\x0b\x0c\r"
 
 
 def _lines(text: Column) -> Column:
-    return F.split(text, LINE_BREAK, -1)
+    """The lines in order, each with ``feeds``, the number of line breaks before it."""
+    return F.flatten(
+        F.transform(
+            F.split(text, LINE_BREAK, -1),
+            lambda line, feeds: F.transform(
+                F.split(line, SENTENCE_BREAK, -1),
+                lambda part: F.struct(feeds.alias("feeds"), part.alias("text")),
+            ),
+        )
+    )
+
+
+def _joined(lines: Column) -> Column:
+    """Text of the lines, with a line feed wherever one stood between two of them."""
+
+    def with_break(line: Column, i: Column) -> Column:
+        same = F.get(lines, i - 1)["feeds"] == line["feeds"]
+        before = F.when(i == 0, "").when(same, " ").otherwise("\n")
+        return F.concat(before, line["text"])
+
+    return F.array_join(F.transform(lines, with_break), "")
 
 
 def repeated_lines(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     """``id``, ``copy`` and ``removed``, the places (from 0) of the lines to take out, for the rows
     (``id``, ``copy``, ``text``) that hold a later occurrence of a window."""
-    bare = F.transform(_lines(F.col("text")), lambda line: F.rtrim(line, F.lit(BLANKS)))
+    bare = F.transform(_lines(F.col("text")), lambda line: F.rtrim(line["text"], F.lit(BLANKS)))
     hashes = let(
         bare,
         lambda lines: F.transform(
@@ -41,11 +68,13 @@ def repeated_lines(rows: DataFrame, window: int = WINDOW) -> DataFrame:
         "line-windows",
     )
     place = F.struct("id", "copy", "line")
-    repeated = (
+    # stored, so that Spark can split the join where one window stands in very many texts
+    repeated = stored(
         windows.groupBy("hash")
         .agg(F.min(place).alias("first"), F.count("*").alias("n"))
         .filter("n > 1")
-        .select("hash", "first")
+        .select("hash", "first"),
+        "repeated-windows",
     )
     later = windows.join(repeated, "hash").filter(place > F.col("first"))
     covered = F.transform(
@@ -77,7 +106,7 @@ def dedup_lines(
 
     def without(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
-        return F.array_join(F.transform(F.sort_array(kept), lambda i: F.get(lines, i)), "\n")
+        return let(F.transform(F.sort_array(kept), lambda i: F.get(lines, i)), _joined)
 
     own_text = F.col("row").getField(text_col)
     cleaned = F.when(F.col("removed").isNull(), own_text).otherwise(let(_lines(own_text), without))

@@ -50,3 +50,24 @@ def test_rows_equal_in_id_and_text_both_stay(spark):
     docs = documents(spark, ["\n".join(PASSAGE)])
     assert [r["text"] for r in dedup_lines(docs.union(docs)).collect()] == ["\n".join(PASSAGE)] * 2
     assert dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_passages_inside_a_paragraph_go(spark):
+    passage = "The shop opens at nine. Is it far?  It is not (really.) Bread costs little !"
+    texts = [
+        f"Own start of one. {passage} Own end.",
+        f"Another start. {passage} Another end.\nLast line",
+        f"Third start.\n{passage}\nThird end.  Two blanks stay.",
+        "By J. R. R. Smith, e.g. here",
+        "Of J. R. R. Jones, e.g. there",
+        passage.replace(" Is", "\nIs"),
+    ]
+    got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in dedup_lines(documents(spark, texts)).collect()}
+    assert got == {
+        1: (texts[0], 0),
+        2: ("Another start. Another end.\nLast line", 4),
+        3: ("Third start.\nThird end.  Two blanks stay.", 4),
+        4: (texts[3], 0),
+        5: (texts[4], 0),
+        6: ("", 4),
+    }
