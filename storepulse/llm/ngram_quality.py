@@ -4,7 +4,8 @@ The model predicts each character from the three before it, with interpolated mo
 smoothing. The grams of all texts are counted, and joins of these counts with the totals of their
 contexts and with the next shorter grams give each gram's probability. The table grows with the
 corpus, so texts meet it in shards of bounded size and their parts are summed. Texts whose perplexity
-lies outside of what their language's trusted texts show are not kept.
+lies outside of what their language's trusted texts show are not kept. Nor are those whose words
+follow each other less likely, or repeat more, than in trusted texts.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.text import stored
+from storepulse.llm.word_order import word_surprise
 
 # Four characters of 16 bits (UTF-16 units) fill a 64-bit number.
 ORDER = 4
@@ -27,9 +29,11 @@ COUNTED_AT_ONCE = 1 << 23
 SHARD_GRAMS = 4_000_000
 # A short text's mean is drawn to its language's mean as if it had this many characters more.
 PRIOR_CHARS = 200
+PRIOR_WORDS = 40
 # Share of trusted texts on either side that the limits leave out, and the room beyond them.
 TAIL = 0.005
 ROOM = 0.05
+ROOM_WORDS = 0.3
 
 
 def grams(text: str) -> Iterator[np.ndarray]:
@@ -123,7 +127,7 @@ def probabilities(highest: DataFrame) -> DataFrame:
 
 
 def surprise(docs: DataFrame, table: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_chars`` and the negative log-likelihood of each text: ``nats``, and
+    """``doc_id``, ``copy``, ``lang``, ``n_chars`` and the negative log-likelihood of each text: ``nats``, and
     ``nats_new`` for texts that were counted themselves.
 
     ``table`` is that of ``probabilities``. Every shard of it gives each text the part of its sum
@@ -167,11 +171,62 @@ def surprise(docs: DataFrame, table: DataFrame) -> DataFrame:
             (F.avg("nats_new") * n_shards).alias("nats_new"),
             repeats.alias("repeats"),
         )
-        .select("doc_id", "lang", "n_chars", "nats", "nats_new", F.explode("repeats"))
+        .select("doc_id", "copy", "lang", "n_chars", "nats", "nats_new", F.explode("repeats"))
         .drop("col")
     )
 
 
+def within_limits(
+    rows: DataFrame,
+    trusted: DataFrame,
+    verdict: str,
+    total: str,
+    size: str,
+    prior: int,
+    room: float,
+    low: bool = True,
+) -> DataFrame:
+    """``rows`` with the column ``verdict``: whether ``total`` / ``size`` lies within the limits of
+    the language's ``trusted`` texts, or only below the upper one."""
+    sample = trusted.filter(F.col(size) > 0)
+    by_lang = F.grouping_id() == 0
+    means = (
+        sample.rollup("lang")
+        .agg((F.sum(total) / F.sum(size)).alias("mean"), by_lang.alias("own"))
+        .filter("own = (lang is not null)")
+        .select(F.coalesce("lang", F.lit("")).alias("of"), "mean")
+    )
+
+    def drawn(rows: DataFrame, limits: DataFrame) -> DataFrame:
+        """Rows with their language's limits, or else those of all languages."""
+        every = limits.filter("of = ''").drop("of")
+        every = every.toDF(*(f"all_{c}" for c in every.columns))
+        found = rows.join(limits, F.col("lang") == F.col("of"), "left").join(
+            F.broadcast(every), how="left"
+        )
+        columns = [F.coalesce(c, f"all_{c}").alias(c) for c in limits.columns if c != "of"]
+        return found.select(*rows.columns, *columns)
+
+    level = (F.col(total) + prior * F.col("mean")) / (F.col(size) + prior)
+    cuts = F.percentile_approx("level", [TAIL, 1 - TAIL], 10_000)
+    limits = (
+        drawn(sample, means)
+        .withColumn("level", level)
+        .rollup("lang")
+        .agg(cuts.alias("cuts"), by_lang.alias("own"))
+        .filter("own = (lang is not null)")
+        .select(
+            F.coalesce("lang", F.lit("")).alias("of"),
+            (F.get("cuts", F.lit(0)) - room).alias("low"),
+            (F.get("cuts", F.lit(1)) + room).alias("high"),
+        )
+    )
+    inside = (level <= F.col("high")) & (level >= F.col("low") if low else F.lit(True))
+    return drawn(drawn(rows, means), limits).select(
+        *rows.columns, F.coalesce(inside, F.lit(True)).alias(verdict)
+    )
+
+
 def score_perplexity(
     docs: DataFrame,
     trusted: DataFrame,
@@ -204,55 +259,38 @@ def score_perplexity(
 
     counts = gram_counts(flagged(texts).select("text", is_trusted.alias("trusted")))
     nats = F.when(is_trusted, F.col("nats_new")).otherwise(F.col("nats"))
-    rows = stored(
-        flagged(surprise(texts, probabilities(counts))).select(
-            "doc_id", "lang", "n_chars", nats.alias("nats"), is_trusted.alias("trusted")
-        ),
-        "perplexity",
-    )
-    sample = rows.filter("trusted and n_chars > 0")
-    by_lang = F.grouping_id() == 0
-    means = (
-        sample.rollup("lang")
-        .agg((F.sum("nats") / F.sum("n_chars")).alias("mean"), by_lang.alias("own"))
-        .filter("own = (lang is not null)")
-        .select(F.coalesce("lang", F.lit("")).alias("of"), "mean")
-    )
-
-    def drawn(rows: DataFrame, limits: DataFrame) -> DataFrame:
-        """Rows with their language's limits, or else those of all languages."""
-        every = limits.filter("of = ''").drop("of")
-        every = every.toDF(*(f"all_{c}" for c in every.columns))
-        found = rows.join(limits, F.col("lang") == F.col("of"), "left").join(
-            F.broadcast(every), how="left"
-        )
-        columns = [F.coalesce(c, f"all_{c}").alias(c) for c in limits.columns if c != "of"]
-        return found.select(*rows.columns, *columns)
-
-    level = (F.col("nats") + PRIOR_CHARS * F.col("mean")) / (F.col("n_chars") + PRIOR_CHARS)
-    cuts = F.percentile_approx("level", [TAIL, 1 - TAIL], 10_000)
-    limits = (
-        drawn(sample, means)
-        .withColumn("level", level)
-        .rollup("lang")
-        .agg(cuts.alias("cuts"), by_lang.alias("own"))
-        .filter("own = (lang is not null)")
-        .select(
-            F.coalesce("lang", F.lit("")).alias("of"),
-            (F.get("cuts", F.lit(0)) - ROOM).alias("low"),
-            (F.get("cuts", F.lit(1)) + ROOM).alias("high"),
-        )
+    rows = flagged(surprise(texts, probabilities(counts))).select(
+        "doc_id", "copy", "lang", "n_chars", nats.alias("nats"), is_trusted.alias("trusted")
     )
-    inside = F.coalesce(F.col("level").between(F.col("low"), F.col("high")), F.lit(True))
-    return (
-        drawn(drawn(rows, means), limits)
-        .withColumn("level", level)
-        .select(
-            "doc_id",
-            "lang",
-            F.when(F.col("n_chars") > 0, F.exp(F.col("nats") / F.col("n_chars"))).alias(
-                "perplexity"
-            ),
-            ((F.col("n_chars") > 0) & inside).alias("kept"),
+    by_words = word_surprise(flagged(texts).select("doc_id", "copy", "text", is_trusted.alias("trusted")))
+    if by_words is not None:
+        found = by_words.withColumnsRenamed({"doc_id": "word_id", "copy": "word_copy"})
+        same = F.col("doc_id").eqNullSafe(F.col("word_id")) & (F.col("copy") == F.col("word_copy"))
+        half = F.pmod(F.col("copy"), F.lit(2))
+        held_out = F.when(half == 0, F.col("nats0")).otherwise(F.col("nats1"))
+        both = (F.col("nats0") + F.col("nats1")) / 2
+        rows = rows.join(found, same, "left").select(
+            *rows.columns,
+            "n_words",
+            "n_repeated",
+            F.when(F.col("trusted"), held_out).otherwise(both).alias("word_nats"),
         )
+    rows = stored(rows, "perplexity")
+    sample = rows.filter("trusted")
+    judged = within_limits(rows, sample, "fits", "nats", "n_chars", PRIOR_CHARS, ROOM)
+    fits = F.col("fits")
+    if by_words is not None:
+        for verdict, total, room in (
+            ("in_order", "word_nats", ROOM_WORDS),
+            ("varied", "n_repeated", ROOM),
+        ):
+            judged = within_limits(
+                judged, sample, verdict, total, "n_words", PRIOR_WORDS, room, low=False
+            )
+            fits &= F.col(verdict)
+    return judged.select(
+        "doc_id",
+        "lang",
+        F.when(F.col("n_chars") > 0, F.exp(F.col("nats") / F.col("n_chars"))).alias("perplexity"),
+        ((F.col("n_chars") > 0) & fits).alias("kept"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +75,23 @@ def test_chances_after_a_context_follow_the_counts(spark):
     seen = chance("aaaa"), chance("aaab")
     assert seen[0] > seen[1] > chance("aaac") > 0
     assert sum(seen) + chance("aaac") <= 1
+
+
+def test_shuffled_and_repeated_words_are_not_kept(spark):
+    rng = random.Random(3)
+    follow = {k: [rng.randrange(300) for _ in range(3)] for k in range(300)}
+
+    def chain(seed):
+        rng, k, out = random.Random(seed), seed % 300, []
+        for _ in range(300):
+            k = rng.choice(follow[k])
+            out.append(f"w{k}")
+        return out
+
+    good = [chain(k) for k in range(60)]
+    shuffled = [rng.sample(words, len(words)) for words in good[50:]]
+    repeated = [[words[5]] * 300 for words in good[50:]]
+    docs = documents(spark, [" ".join(words) for words in good + shuffled + repeated])
+    rows = score_perplexity(docs, docs.filter("doc_id <= 50").select("doc_id")).collect()
+    kept = {r["doc_id"] for r in rows if r["kept"]}
+    assert len(rows) == 80 and len(kept & set(range(1, 61))) >= 58 and not kept & set(range(61, 81))
