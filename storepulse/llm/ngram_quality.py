@@ -161,7 +161,8 @@ def surprise(docs: DataFrame, table: DataFrame) -> DataFrame:
 
         return docs.mapInArrow(run, f"{kinds}, nats double, nats_new double")
 
-    parts = stored(reduce(DataFrame.union, map(part_of, range(n_shards))), "surprise")
+    # written one by one, so that only one shard is held at a time
+    parts = reduce(DataFrame.union, [stored(part_of(k), "surprise") for k in range(n_shards)])
     # repeated rows have equal parts: one mean for all, and as many rows as before
     repeats = F.array_repeat(F.lit(0), (F.count("*") / n_shards).cast("int"))
     return (

@@ -95,3 +95,15 @@ def test_shuffled_and_repeated_words_are_not_kept(spark):
     rows = score_perplexity(docs, docs.filter("doc_id <= 50").select("doc_id")).collect()
     kept = {r["doc_id"] for r in rows if r["kept"]}
     assert len(rows) == 80 and len(kept & set(range(1, 61))) >= 58 and not kept & set(range(61, 81))
+
+
+def test_each_shard_is_used_before_the_next_is_fetched(spark, monkeypatch):
+    steps = []
+    fetch, store = type(spark.range(1)).toArrow, ngram_quality.stored
+    monkeypatch.setattr(type(spark.range(1)), "toArrow", lambda df: steps.append("fetch") or fetch(df))
+    monkeypatch.setattr(ngram_quality, "stored", lambda df, name: steps.append("write") or store(df, name))
+    monkeypatch.setattr(ngram_quality, "SHARD_GRAMS", 2)
+    table = spark.range(5).selectExpr("id as gram", "0.5D as p", "0.5D as p_new")
+    docs = spark.createDataFrame([(1, 1, "en", 1, "a")], "doc_id int, copy int, lang string, n_chars int, text string")
+    assert ngram_quality.surprise(docs, table).count() == 1
+    assert steps == ["fetch", "write"] * 3
