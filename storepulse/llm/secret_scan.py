@@ -36,14 +36,19 @@ KINDS = (
     Kind("access", r"AKIA[A-Z0-9]+", 0, 16),
     Kind("hex", r"[0-9a-f]{32,}", 0, 32),
 )
-# Any other run with a digit; it counts only if its value is known from one of the kinds above.
-BARE = Kind(
-    "reuse",
-    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}",
-    0,
-    12,
+# Any other run with a digit, between dots or across them; it counts only if its value is known from
+# one of the kinds above. Without a digit, "password: required" would mask a common word everywhere.
+BARE = (
+    Kind("reuse", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{8,}", 0, 8),
+    Kind(
+        "reuse",
+        r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])(?=[A-Za-z0-9+/_=-]+\.+[A-Za-z0-9+/_=-])"
+        r"[A-Za-z0-9+/_.=-]{7,}[A-Za-z0-9+/_=-]",
+        0,
+        8,
+    ),
 )
-NAMES = [*(k.name for k in KINDS), BARE.name]
+NAMES = [k.name for k in (*KINDS, *BARE)]
 # A value held by this many owners is taken for a published example.
 EXAMPLE_OWNERS = 5
 MASK = "[REDACTED]"
@@ -64,7 +69,8 @@ def _found(text: Column, kind: Kind, number: int) -> Column:
             F.length(p["between"]).alias("between"),
             F.length(p["match"]).alias("size"),
             F.length(p["value"]).alias("value_size"),
-            F.xxhash64(p["value"]).alias("value"),
+            # a value at the end of a sentence takes the full stop with it
+            F.xxhash64(F.rtrim(p["value"], F.lit("."))).alias("value"),
         ),
     )
 
@@ -72,7 +78,7 @@ def _found(text: Column, kind: Kind, number: int) -> Column:
 def candidates(rows: DataFrame) -> DataFrame:
     """Each candidate of the rows (``id``, ``copy``, ``repository``, ``owner``, ``text``) with
     ``kind`` (its place in ``NAMES``), ``start``, ``end`` and the hash of its value."""
-    kinds = [*KINDS, BARE]
+    kinds = [*KINDS, *BARE]
     found = F.flatten(F.array(*(_found(F.col("text"), k, n) for n, k in enumerate(kinds))))
     keys = ["id", "copy", "repository", "owner"]
     least = F.array(*(F.lit(k.least) for k in kinds))
@@ -90,7 +96,7 @@ def candidates(rows: DataFrame) -> DataFrame:
 def secret_spans(rows: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """``id``, ``copy`` and ``spans`` (in order of start, then kind) of rows that hold a secret."""
     found = stored(candidates(rows), "secret-candidates")
-    is_bare = F.col("kind") == len(KINDS)
+    is_bare = F.col("kind") >= len(KINDS)
     owned = (
         found.filter(~is_bare)
         .groupBy("value")
