@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from storepulse.llm import (
     bpe_codec,
+    centroid_clustering,
+    filter_audit,
     language_id,
     license_scan,
     line_dedup,
@@ -17,6 +19,7 @@ from storepulse.llm import (
     packing,
     quality_rules,
     secret_scan,
+    source_mixing,
     topk_search,
 )
 from storepulse.llm.text import read
@@ -143,3 +146,46 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings of highest inner product for every twentieth embedding."""
     vectors = topk_search.whole_vectors(read(spark, data_dir, "embeddings"))
     return topk_search.top_k(vectors, "vec_id % 20 = 0", 20)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, for each language."""
+    docs = read(spark, data_dir, "documents")
+    masks = filter_audit.text_masks(docs, filter_audit.TEXT_FILTERS, copies="E")
+    labels = read(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+    )
+    return filter_audit.audit_orders(masks.join(labels, "id", "left"), "ABCDE")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document."""
+    mix = source_mixing.mix_sources(read(spark, data_dir, "documents"))
+    return mix.select(
+        F.col("id").alias("doc_id"),
+        "size",
+        "source_size",
+        "target",
+        (F.col("copies") * F.col("size")).alias("taken"),
+        "copies",
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the inertia and a digest of its centroid."""
+    vectors = centroid_clustering.whole_components(read(spark, data_dir, "embeddings"), size=64)
+    clusters, centroids = centroid_clustering.cluster_vectors(vectors)
+    names = [(n, ",".join(map(str, centroid))) for n, centroid in enumerate(centroids.tolist())]
+    digests = spark.createDataFrame(names, "cluster int, components string")
+    # One row for each centroid, so both tables are small enough to broadcast.
+    sums = clusters.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = clusters.agg(F.sum("distance").alias("inertia"))
+    of_cluster = sums.join(digests, "cluster").join(F.broadcast(total))
+    return clusters.join(F.broadcast(of_cluster), "cluster").select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.sha2("components", 256).alias("centroid_sha256"),
+    )
