@@ -60,6 +60,13 @@ def monthly_sales(clean: DataFrame) -> DataFrame:
 
 def weekly_revenue_index(
     clean: DataFrame, min_periods: int = 2, keep_zero_baseline: bool = False, rounding: str = "even"
+) -> DataFrame:
+    """Revenue index (see ``index_of_weeks``) of the clean rows' weeks."""
+    return index_of_weeks(weekly_sales(clean), min_periods, keep_zero_baseline, rounding)
+
+
+def index_of_weeks(
+    weeks: DataFrame, min_periods: int = 2, keep_zero_baseline: bool = False, rounding: str = "even"
 ) -> DataFrame:
     """Week sales over the mean of up to four previous observed weeks of the store.
 
@@ -69,7 +76,7 @@ def weekly_revenue_index(
     """
     w = Window.partitionBy("store").orderBy("week").rowsBetween(-4, -1)
     rnd = round_half_even if rounding == "even" else round_half_up
-    weeks = weekly_sales(clean).select(
+    weeks = weeks.select(
         "store",
         "week",
         "sales",
@@ -128,9 +135,14 @@ def promo_day_means(clean: DataFrame) -> DataFrame:
 
 
 def promo_lift(clean: DataFrame) -> DataFrame:
-    """Governed promotion lift per store-month in percent, rounded half to even at 2 decimals.
-    Months lacking either side, or with a zero non-promotion mean, are dropped."""
-    means = promo_day_means(clean).filter(
+    """Governed promotion lift (see ``lift_of_means``) of the clean rows' months."""
+    return lift_of_means(promo_day_means(clean))
+
+
+def lift_of_means(means: DataFrame) -> DataFrame:
+    """Promotion lift per store-month in percent, rounded half to even at 2 decimals. Months
+    lacking either side, or with a zero non-promotion mean, are dropped."""
+    means = means.filter(
         F.col("sales_no_promo").isNotNull()
         & F.col("sales_promo").isNotNull()
         & (F.col("sales_no_promo") != 0)
@@ -163,27 +175,34 @@ def promo_lift_sql(clean: DataFrame) -> DataFrame:
 
 def customer_conversion(clean: DataFrame) -> DataFrame:
     """Sales per customer for each store-week over open rows with customers > 0."""
-    return (
+    return conversion_of_weeks(
         with_customers(open_dated(clean))
         .withColumn("week", week_start(F.col("date")))
         .groupBy("store", "week")
         .agg(F.sum("sales").alias("total_sales"), F.sum("customers").alias("total_customers"))
-        .withColumn(
-            "sales_per_customer",
-            round_half_even(safe_div(F.col("total_sales"), F.col("total_customers")), 2),
-        )
     )
 
 
-def _with_previous_month(clean: DataFrame) -> DataFrame:
+def conversion_of_weeks(weeks: DataFrame) -> DataFrame:
+    """``weeks`` with the sales per customer, rounded half to even at 2 decimals."""
+    ratio = safe_div(F.col("total_sales"), F.col("total_customers"))
+    return weeks.withColumn("sales_per_customer", round_half_even(ratio, 2))
+
+
+def _with_previous_month(months: DataFrame) -> DataFrame:
     w = Window.partitionBy("store").orderBy("month")
-    return monthly_sales(clean).withColumn("prev_month_sales", F.lag("sales").over(w))
+    return months.withColumn("prev_month_sales", F.lag("sales").over(w))
 
 
 def mom_growth(clean: DataFrame) -> DataFrame:
-    """Month-over-month growth against the store's previous observed month, in percent, rounded
-    half to even. The first month and months after a zero month are dropped."""
-    months = _with_previous_month(clean).filter(
+    """Governed month-over-month growth (see ``growth_of_months``) of the clean rows' months."""
+    return growth_of_months(monthly_sales(clean))
+
+
+def growth_of_months(months: DataFrame) -> DataFrame:
+    """Growth against the store's previous observed month, in percent, rounded half to even. The
+    first month and months after a zero month are dropped."""
+    months = _with_previous_month(months).filter(
         F.col("prev_month_sales").isNotNull() & (F.col("prev_month_sales") != 0)
     )
     growth = (F.col("sales") - F.col("prev_month_sales")) / F.col("prev_month_sales") * 100.0
@@ -200,7 +219,7 @@ def mom_growth_sql(clean: DataFrame) -> DataFrame:
     """SQL variant: every store-month kept; NULL growth for the first month or a zero previous
     month; rounded half away from zero."""
     growth = safe_div(F.col("sales") - F.col("prev_month_sales"), F.col("prev_month_sales"))
-    return _with_previous_month(clean).select(
+    return _with_previous_month(monthly_sales(clean)).select(
         "store",
         F.col("month").alias("month_start"),
         F.col("sales").alias("monthly_sales"),

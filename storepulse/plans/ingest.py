@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.plans.common import output_dir, write_tables
 from storepulse.sources import csv_lines, sales_table, tables
+from storepulse.streaming.feed import start_feed_stream
+from storepulse.streaming.kpi_refresh import KpiRefresh
 from storepulse.streaming.sales_upsert import start_sales_upsert
 
 
@@ -46,6 +48,12 @@ def sales_merge_latest(
     return sales_table.read_current(spark, table_path)
 
 
+def feed_files(data_dir: str) -> str:
+    """The feed as a source of a file stream, which lists a folder or a glob, not a single file; a
+    one-name brace glob matches exactly the feed file."""
+    return os.path.join(data_dir, "{store_days.parquet}")
+
+
 def sales_stream_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
@@ -55,12 +63,9 @@ def sales_stream_upsert(
         output_dir(spark, data_dir, "sales_stream", out_dir), sales_table.layout_name()
     )
     table_path = os.path.join(target, "current")
-    # The file stream source lists a folder or a glob, not a single file; a one-name brace
-    # glob matches exactly the feed file.
-    source = os.path.join(data_dir, "{store_days.parquet}")
     query = start_sales_upsert(
         spark,
-        source,
+        feed_files(data_dir),
         table_path,
         os.path.join(target, "rejects"),
         os.path.join(target, "_stream_checkpoint"),
@@ -68,3 +73,21 @@ def sales_stream_upsert(
     )
     query.awaitTermination()
     return sales_table.read_current(spark, table_path)
+
+
+def kpi_stream_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1000
+) -> DataFrame:
+    """Stream the feed into the store KPIs (everything available, then stop) and return their current
+    values. Running it again goes on where the stream stopped."""
+    target = output_dir(spark, data_dir, "kpi_stream", out_dir)
+    refresh = KpiRefresh(spark, target)
+    start_feed_stream(
+        spark,
+        feed_files(data_dir),
+        refresh.apply,
+        "kpi_refresh",
+        os.path.join(target, "_stream_checkpoint"),
+        files_per_batch,
+    ).awaitTermination()
+    return refresh.values.latest()

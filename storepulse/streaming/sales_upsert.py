@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.sources.sales_table import upsert_latest
-from storepulse.sources.schemas import STORE_DAYS
+from storepulse.streaming.feed import start_feed_stream
 
 
 def start_sales_upsert(
@@ -29,21 +29,16 @@ def start_sales_upsert(
 ):
     """Start the stream from ``source`` (a folder or glob of Parquet feed files) and return the
     running query. With ``available_now`` it processes everything present, then stops."""
-    reader = spark.readStream.schema(STORE_DAYS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source)
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
         upsert_latest(batch.sparkSession, batch, table_path, reject_path, f"epoch-{epoch_id}")
 
-    writer = (
-        stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", checkpoint_location)
-        .queryName("sales_upsert")
+    return start_feed_stream(
+        spark,
+        source,
+        apply_batch,
+        "sales_upsert",
+        checkpoint_location,
+        max_files_per_trigger,
+        available_now,
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime="1 minute")
-    return writer.start()
