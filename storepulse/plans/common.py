@@ -38,6 +38,23 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.clean_rows(tables.store_days(spark, data_dir))
 
 
+def write_clean_fact(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the clean fact, the clean rows with the columns of the store master, and read it."""
+    with_master(spark, data_dir).filter(facts.clean_rule()).write.mode("overwrite").parquet(path)
+    return read_clean_fact(spark, path)
+
+
+def read_clean_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The feed's own columns of a written clean fact."""
+    return spark.read.parquet(path).select(facts.STORE_DAYS_COLUMNS)
+
+
+def with_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row with the columns of the store master (NULL for stores not in it)."""
+    master = tables.outlets(spark, data_dir).withColumnRenamed("remark", "outlet_remark")
+    return tables.store_days(spark, data_dir).join(master, "store", "left")
+
+
 def summary(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:
     """Clean rows aggregated to store-day groups: the shared input of the KPIs and measures.
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import explore, kpi
+from storepulse.operators.facts import store_day_summary
 from storepulse.plans.common import clean, output_dir, summary, table_catalogue, write_tables
 from storepulse.session import checkpointed
 from storepulse.sources import tables
@@ -89,16 +90,22 @@ def index_heatmap_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def eda_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def eda_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clean_fact: DataFrame | None = None,
+) -> DataFrame:
     """Exploration run: writes every exploration table and returns a catalogue of them
-    (table name and row count). The store-day summary of the clean fact and the KPI tables
+    (table name and row count). Sales come from ``clean_fact``, or else from the feed. The store-day summary of the clean fact and the KPI tables
     the charts build on are written first and read back, so each chart reads materialised
     inputs and the feed is scanned once."""
     target = output_dir(spark, data_dir, "eda", out_dir)
     base = os.path.join(target, "inputs")
     master = tables.outlets(spark, data_dir)
     summary_path = os.path.join(base, "store_day_summary")
-    summary(spark, data_dir).write.mode("overwrite").parquet(summary_path)
+    rows = clean(spark, data_dir) if clean_fact is None else clean_fact
+    store_day_summary(rows).write.mode("overwrite").parquet(summary_path)
     c = spark.read.parquet(summary_path)
     inputs = {
         "weekly_revenue_index": kpi.weekly_revenue_index(c),

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import kpi
-from storepulse.plans.common import clean, output_dir, summary, write_tables
+from storepulse.operators import definitions, kpi
+from storepulse.operators.facts import store_day_summary
+from storepulse.plans.common import clean, output_dir, summary, write_clean_fact, write_tables
+from storepulse.session import checkpointed
 from storepulse.sources import tables
 
 
@@ -63,18 +67,24 @@ def forecast_run_accuracy_by_week(spark: SparkSession, data_dir: str) -> DataFra
     return kpi.forecast_run_accuracy_by_week(tables.demand_forecasts(spark, data_dir))
 
 
-def kpi_engine_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def kpi_engine_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clean_fact: DataFrame | None = None,
+) -> DataFrame:
     """Compute the five governed KPI tables from the clean fact, write them (overwriting) and
     return the run summary, computed from the written tables so the summary reads them back
     instead of recomputing the KPIs.
 
-    The clean rows are read from the feed and summarised to store-day groups in one scan; the
-    summary is checkpointed once and every KPI reads it. No copy of the clean rows is written
-    here (the quality gate writes the clean fact), so the job writes only the small summary and
-    the KPI tables.
+    ``clean_fact`` is the one that a quality gate wrote; without it, the job writes its own first.
+    It is summarised to store-day groups in one scan; the summary is checkpointed once and every KPI
+    reads it.
     """
     target = output_dir(spark, data_dir, "kpi", out_dir)
-    fact = summary(spark, data_dir, shared=True)
+    if clean_fact is None:
+        clean_fact = write_clean_fact(spark, data_dir, os.path.join(target, "clean_fact"))
+    fact = checkpointed(store_day_summary(clean_fact))
     built = {
         "weekly_revenue_index": kpi.weekly_revenue_index(fact),
         "promo_lift": kpi.promo_lift(fact),
@@ -91,3 +101,18 @@ def kpi_engine_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         saved["mom_growth"],
         saved["store_tier_quantile"],
     )
+
+
+def kpi_definition_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Compare each governed KPI with its other definitions. The keys whose values differ are written,
+    with both values, to a review table."""
+    target = output_dir(spark, data_dir, "definitions", out_dir)
+    values = definitions.definition_values(summary(spark, data_dir, shared=True))
+    compared_path = os.path.join(target, "compared")
+    definitions.compare_definitions(values).write.mode("overwrite").parquet(compared_path)
+    compared = spark.read.parquet(compared_path)
+    review = compared.filter("differs").drop("differs")
+    review.write.mode("overwrite").parquet(os.path.join(target, "review"))
+    return definitions.definition_summary(compared)

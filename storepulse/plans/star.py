@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators import kpi, measures, reports, star
+from storepulse.operators import kpi, measures, reports, slicers, star
 from storepulse.operators.facts import store_day_summary
 from storepulse.plans.common import (
     clean,
@@ -17,7 +17,7 @@ from storepulse.plans.common import (
     table_catalogue,
     write_tables,
 )
-from storepulse.plans.quality import period_columns
+from storepulse.plans.quality import with_period_columns
 from storepulse.session import checkpointed
 from storepulse.sources import tables
 
@@ -34,14 +34,20 @@ def dim_promo(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_promo(clean(spark, data_dir))
 
 
-def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def star_schema_build(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clean_fact: DataFrame | None = None,
+) -> DataFrame:
     """Write fact_sales, dim_store, dim_date and dim_promo (overwriting) and return the row
-    count of each written table."""
+    count of each written table. Sales come from ``clean_fact``, or else from the feed."""
     target = output_dir(spark, data_dir, "star", out_dir)
     # the three dimensions read one checkpointed summary; the fact is at feed-row grain
-    c = summary(spark, data_dir, shared=True)
+    rows = clean(spark, data_dir) if clean_fact is None else clean_fact
+    c = checkpointed(store_day_summary(rows))
     built = {
-        "fact_sales": period_columns(spark, data_dir),
+        "fact_sales": with_period_columns(rows),
         "dim_store": stores_dim(spark, data_dir, base=c),
         "dim_date": star.dim_date(c),
         "dim_promo": star.dim_promo(c),
@@ -168,3 +174,9 @@ def store_history_12m(spark: SparkSession, data_dir: str, store: int = 1) -> Dat
     return measures.store_history(checkpointed(store_day_summary(own))).select(
         "store", "month", "sales", "revenue_index", "index_color", "promo_lift"
     )
+
+
+def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foundation measures for every setting of the five slicers."""
+    sums = checkpointed(slicers.store_week_sums(clean(spark, data_dir)))
+    return slicers.slicer_cube(sums, slicers.store_slicers(sums, tables.outlets(spark, data_dir)))
