@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.calendar import month_start, week_start
+from storepulse.functions.calendar import month_index, month_start, week_start
 from storepulse.functions.numeric import safe_div
 from storepulse.operators.facts import CLEAN_ROWS_SQL
 from storepulse.operators.kpi import store_tier_quantile
@@ -104,6 +106,85 @@ def slicer_cube(sums: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def needed_dates(where: dict) -> Column:
+    """Dates that the measures of ``sliced_store_months`` can look at: from the first day of the year
+    before a chosen year to the end of the chosen year or month. Written as plain comparisons, so that
+    the scan skips all others."""
+    year, month = where.get("year"), where.get("month")
+    date = F.col("date")
+    if year is None:
+        return date.isNotNull()
+    first, last = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(month or 12), F.lit(1))
+    this_year = (date >= first) & (date <= F.last_day(last))
+    year_before = (date >= F.add_months(first, -12)) & (date < first)
+    if month is None:
+        return this_year | year_before
+    same_month = (date >= F.add_months(last, -12)) & (date <= F.last_day(F.add_months(last, -12)))
+    month_before = (date >= F.add_months(last, -1)) & (date < last)
+    return this_year | same_month | month_before
+
+
+def sliced_store_months(clean: DataFrame, stores: DataFrame, where: dict) -> DataFrame:
+    """Sales of every store and month that match the slicers in ``where`` (names of ``SLICERS``, one value
+    each), beside comparisons that see past some of them.
+
+    Earlier periods ignore year and month, the promotion split ignores promo, company sales ignore
+    store type and tier, and the tier's mean ignores the store type. Each obeys all other slicers. A store
+    without open rows in a month has sales of 0 there; any other measure without open rows is NULL.
+    """
+    unknown = set(where) - set(SLICERS)
+    if unknown:
+        raise ValueError(f"unknown slicers {sorted(unknown)}; use {SLICERS}")
+    where = {name: value for name, value in where.items() if value is not None}
+
+    def matches(*names: str) -> Column:
+        chosen = [F.col(name) == where[name] for name in names if name in where]
+        return F.coalesce(reduce(and_, chosen, F.lit(True)), F.lit(False))
+
+    months = (
+        store_week_sums(clean.filter(needed_dates(where)))
+        .groupBy("store", F.col("month_start").alias("start"))
+        .agg(
+            F.bool_or(matches("promo")).alias("has_rows"),
+            F.sum(F.when(matches("promo"), F.col("sales"))).alias("sales"),
+            F.sum(F.when(F.col("promo") == 1, F.col("sales"))).alias("sales_promo"),
+            F.sum(F.when(F.col("promo") == 0, F.col("sales"))).alias("sales_no_promo"),
+        )
+        .withColumns({"year": F.year("start"), "month": F.month("start")})
+        .join(stores, "store", "left")
+    )
+    company = months.groupBy("start").agg(F.sum("sales").alias("company_sales"))
+    tiers = months.filter(F.col("tier").isNotNull()).groupBy("start", "tier").agg(
+        F.avg("sales").alias("tier_avg_sales")
+    )
+    by_month = Window.partitionBy("store").orderBy(month_index(F.col("start")))
+    to_date = Window.partitionBy("store", "year").orderBy("month")
+    history = months.filter(matches("store_type", "tier")).withColumns(
+        {
+            "sales_prior_month": F.sum("sales").over(by_month.rangeBetween(-1, -1)),
+            "sales_prior_year": F.sum("sales").over(by_month.rangeBetween(-12, -12)),
+            "sales_ytd": F.sum("sales").over(to_date),
+        }
+    )
+    return (
+        history.filter(F.col("has_rows") & matches("year", "month"))
+        .join(company, "start")
+        .join(tiers, ["start", "tier"], "left")
+        .select(
+            "store",
+            F.col("start").alias("month"),
+            F.coalesce("sales", F.lit(0.0)).alias("sales"),
+            "sales_prior_month",
+            "sales_prior_year",
+            "sales_ytd",
+            "sales_promo",
+            "sales_no_promo",
+            "company_sales",
+            "tier_avg_sales",
+        )
+    )
+
+
 # Expected result (DuckDB dialect, over the input tables as views) of the cube.
 SLICER_CUBE_SQL = f"""
 WITH f AS (

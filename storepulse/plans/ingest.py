@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.plans.common import output_dir, write_tables
 from storepulse.sources import csv_lines, sales_table, tables
 from storepulse.streaming.feed import start_feed_stream
+from storepulse.streaming.feature_refresh import FeatureRefresh
 from storepulse.streaming.kpi_refresh import KpiRefresh
 from storepulse.streaming.sales_upsert import start_sales_upsert
+from storepulse.streaming.week_gate import WeekGate
 
 
 def sales_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,19 +77,47 @@ def sales_stream_upsert(
     return sales_table.read_current(spark, table_path)
 
 
-def kpi_stream_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1000
-) -> DataFrame:
-    """Stream the feed into the store KPIs (everything available, then stop) and return their current
-    values. Running it again goes on where the stream stopped."""
-    target = output_dir(spark, data_dir, "kpi_stream", out_dir)
-    refresh = KpiRefresh(spark, target)
+def _follow_feed(
+    spark: SparkSession, data_dir: str, target: str, name: str, apply_batch, files_per_batch: int
+) -> None:
+    """Stream the feed into the tables below ``target``: everything available, then stop."""
     start_feed_stream(
         spark,
         feed_files(data_dir),
-        refresh.apply,
-        "kpi_refresh",
+        apply_batch,
+        name,
         os.path.join(target, "_stream_checkpoint"),
         files_per_batch,
     ).awaitTermination()
+
+
+def kpi_stream_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1000
+) -> DataFrame:
+    """Stream the feed into the store KPIs and return their current values. Running it again goes on
+    where the stream stopped."""
+    target = output_dir(spark, data_dir, "kpi_stream", out_dir)
+    refresh = KpiRefresh(spark, target)
+    _follow_feed(spark, data_dir, target, "kpi_refresh", refresh.apply, files_per_batch)
     return refresh.values.latest()
+
+
+def feature_stream_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1000
+) -> DataFrame:
+    """Stream the feed into the forecast features of every store-day and return their current state."""
+    target = output_dir(spark, data_dir, "feature_stream", out_dir)
+    refresh = FeatureRefresh(spark, target)
+    _follow_feed(spark, data_dir, target, "feature_refresh", refresh.apply, files_per_batch)
+    return refresh.features.latest().drop("month")
+
+
+def dq_stream_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1000
+) -> DataFrame:
+    """Stream the feed into the readiness scores of store-weeks and return the current ones. The rows of
+    store-weeks under review are in the table ``review``."""
+    target = output_dir(spark, data_dir, "week_gate", out_dir)
+    gate = WeekGate(spark, target)
+    _follow_feed(spark, data_dir, target, "week_gate", gate.apply, files_per_batch)
+    return gate.scores()

@@ -180,3 +180,13 @@ def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foundation measures for every setting of the five slicers."""
     sums = checkpointed(slicers.store_week_sums(clean(spark, data_dir)))
     return slicers.slicer_cube(sums, slicers.store_slicers(sums, tables.outlets(spark, data_dir)))
+
+
+def sliced_store_months(
+    spark: SparkSession, data_dir: str, where: dict | None = None
+) -> DataFrame:
+    """The dashboard's store table under some slicers, by default promotion sales of type "a" in 2023."""
+    where = {"year": 2023, "store_type": "a", "promo": 1} if where is None else where
+    rows = clean(spark, data_dir)
+    dimension = stores_dim(spark, data_dir, base=rows).select("store", "store_type", "tier")
+    return slicers.sliced_store_months(rows, dimension, where)

@@ -15,6 +15,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def read_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All versions written below ``path``, with their number; none if there are none yet."""
+    schema = f"{schema}, version long"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.createDataFrame([], schema)
+
+
+def write_version(rows: DataFrame, path: str, version: int, folders: list[str]) -> None:
+    """Write ``rows`` as one version, instead of what an earlier attempt wrote as the same one."""
+    (
+        rows.withColumn("version", F.lit(version).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("version", *folders)
+        .parquet(path)
+    )
+
+
 class VersionedTable:
     """``schema`` lists the columns, ``keys`` those that name a slice. Keys in ``folders`` (few values
     each, such as months) get folders of their own, so that reading some slices skips other files."""
@@ -23,40 +45,26 @@ class VersionedTable:
         self, spark: SparkSession, path: str, schema: str, keys: list[str], folders: tuple = ()
     ) -> None:
         self.spark, self.path, self.keys, self.folders = spark, path, keys, list(folders)
-        self.schema = f"{schema}, version long"
+        self.schema = schema
         self.columns = spark.createDataFrame([], schema).columns
 
-    def _read(self, part: str) -> DataFrame:
-        try:
-            table = self.spark.read.schema(self.schema).parquet(os.path.join(self.path, part))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            table = self.spark.createDataFrame([], self.schema)
-        return table
-
-    def _write(self, rows: DataFrame, part: str, version: int, folders: list[str]) -> None:
-        (
-            rows.withColumn("version", F.lit(version).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version", *folders)
-            .parquet(os.path.join(self.path, part))
-        )
-
     def replace(self, rows: DataFrame, slices: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content of ``slices`` (distinct keys) from ``version`` on."""
         rows = rows.select(*self.columns)
         if self.folders:
             rows = rows.hint("rebalance", *self.folders)
-        self._write(rows, "rows", version, self.folders)
+        write_version(rows, os.path.join(self.path, "rows"), version, self.folders)
         # The list of slices comes last: until it is written, readers see the versions before.
-        self._write(slices.select(*self.keys), "slices", version, [])
+        write_version(slices.select(*self.keys), os.path.join(self.path, "slices"), version, [])
 
     def latest(self, before: int | None = None, slices: DataFrame | None = None) -> DataFrame:
         """Current rows, or those before a version; all, or those of some ``slices``, which may be
         named by some of the keys only."""
-        known, rows = self._read("slices").select(*self.keys, "version"), self._read("rows")
+        known, rows = (
+            read_versions(self.spark, os.path.join(self.path, part), self.schema)
+            for part in ("slices", "rows")
+        )
+        known = known.select(*self.keys, "version")
         if before is not None:
             known = known.filter(F.col("version") < before)
         if slices is not None:
