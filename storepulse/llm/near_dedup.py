@@ -9,8 +9,9 @@ linked texts are joined into components.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -29,18 +30,39 @@ MISSED = 5e-4
 # there: whatever is similar to it then reaches the first share as well.
 CLOSE, SETTLED = 0.5, 0.85
 BLOCK_SHINGLES = 2_000_000
-MAX_REMEMBERED = 500_000
+# Bytes of text whose words are hashed at once, up to the end of a word.
+BLOCK_BYTES = 1 << 18
+BLANK = re.compile(rb"[\x20\x09-\x0D]")
+IS_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
-class WordHashes(dict):
-    """Hash of each word, worked out when first asked for."""
+@cache
+def powers(factor: int, n: int) -> np.ndarray:
+    """1, factor, factor ** 2, ... as n unsigned 64-bit numbers, which wrap around."""
+    return np.cumprod(np.r_[np.uint64(1), np.full(n - 1, factor, np.uint64)], dtype=np.uint64)
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """Hash of each word: its bytes as the digits of a number to the base ``BASE``.
 
-HASHES = WordHashes()
+    Running sums over the text give the number of every word without a Python object for each.
+    """
+    found, at = [np.zeros(0, np.uint64)], 0
+    while at < len(text):
+        blank = BLANK.search(text, at + BLOCK_BYTES)
+        end = blank.start() if blank else len(text)
+        block = np.frombuffer(text, np.uint8, end - at, at)
+        size = 1 << (block.size + 1).bit_length()
+        blanks, sums = np.ones(block.size + 2, bool), np.zeros(block.size + 1, np.uint64)
+        blanks[1:-1] = IS_BLANK[block]
+        edges = np.flatnonzero(blanks[1:] != blanks[:-1])
+        np.cumsum(block * powers(BASE, size)[: block.size], out=sums[1:])
+        starts, ends = edges[::2], edges[1::2]
+        found.append((sums[ends] - sums[starts]) * powers(INVERSE, size)[starts])
+        at = end
+    return np.concatenate(found)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -52,17 +74,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def shingles(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``size`` words of a text with A-Z in lower case; a
     shorter text is one run, and a text without words has none."""
-    words = (text or "").encode().lower().split()
-    if len(HASHES) > MAX_REMEMBERED:
-        HASHES.clear()
-    hashes = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
-    size = min(size, len(words))
+    hashes = mixed(word_hashes((text or "").encode().lower()))
+    size = min(size, hashes.size)
     if not size:
         return hashes
-    runs = np.full(len(words) - size + 1, size, np.uint64)
+    runs = np.full(hashes.size - size + 1, size, np.uint64)
     for at in range(size):
         runs = mixed(runs) + hashes[at : at + runs.size]
-    return np.unique(mixed(runs))
+    runs = np.sort(mixed(runs))
+    return runs[np.flatnonzero(np.diff(runs, prepend=~runs[:1]))]
 
 
 def n_collections(similarity: float) -> int:
@@ -245,12 +265,37 @@ def find_groups(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row, as in ``text_groups``."""
+    return text_groups(docs, size, percent, id_col, text_col).drop("copy")
+
+
+def keep_one_of_each(
+    docs: DataFrame,
+    size: int = 5,
+    percent: int = 80,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``docs`` with only the smallest id of each group of near-duplicates. Of rows that share an id, only
+    those whose own text is a copy go."""
+    copies = text_groups(docs, size, percent, id_col, text_col).filter(~F.col("kept"))
+    copies = copies.select(F.col("doc_id").alias("_copy_id"), F.col("copy").alias("_copy")).distinct()
+    text = F.xxhash64(F.col(text_col).cast("string"))
+    same = F.col(id_col).eqNullSafe(F.col("_copy_id")) & (text == F.col("_copy"))
+    # the side without texts is the one to hash, so that texts are not sorted for the join
+    return docs.join(copies.hint("shuffle_hash"), same, "left_anti")
+
+
+def text_groups(
+    docs: DataFrame, size: int, percent: int, id_col: str, text_col: str
+) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``copy`` of every row.
 
     Texts are linked if the intersection of their sets of ``size``-word shingles has ``percent`` or
     more of the union. ``component_id`` is the smallest id that is reachable over links, and ``kept``
     marks the row that has it. NULL texts and texts without words have no shingles, no links and
-    stay. Rows with the same id share their component; an empty table gives an empty one.
+    stay. ``copy``, the hash of the text, tells rows of one id apart: each has the component of its own
+    text. An empty table gives an empty one.
     """
     rows = stored(sketches(docs, size, percent / 100, id_col, text_col), "sketches")
     with_words = rows.filter("n_shingles > 0")
@@ -308,4 +353,5 @@ def find_groups(
         "n_shingles",
         component.alias("component_id"),
         F.col("id").eqNullSafe(component).alias("kept"),
+        "copy",
     )

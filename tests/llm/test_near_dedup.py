@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus import documents, prose
-from storepulse.llm.near_dedup import clusters, find_groups
+from storepulse.llm.near_dedup import BLOCK_BYTES, clusters, find_groups, keep_one_of_each, word_hashes
 
 
 def varied(words, changes, seed):
@@ -79,3 +80,24 @@ def test_close_pairs_meet_where_every_bucket_is_crowded_with_unlike_sets(spark):
     found = [root.get(a[0], a[0]) == root.get(b[0], b[0]) for a, b in zip(rows[::2], rows[1::2])]
     assert sum(found) >= 799
     assert len(set(root.values())) >= 790
+
+
+def test_equal_words_have_equal_hashes_across_blocks():
+    rng = random.Random(2)
+    words = [f"{rng.choice(['', 'é', 'long' * 9])}{rng.randrange(400)}".encode() for _ in range(150_000)]
+    words[70_000] = b"x" * (2 * BLOCK_BYTES)
+    hashes = word_hashes(b" \t" + b"\n ".join(words)).tolist()
+    assert len(hashes) == len(words) and word_hashes(b" \n").size == word_hashes(b"").size == 0
+    of_word = dict(zip(words, hashes))
+    assert [of_word[w] for w in words] == hashes and len(set(hashes)) == len(of_word)
+
+
+def test_of_rows_with_one_id_only_copies_go(spark):
+    first, other = " ".join(prose(1, 50)), " ".join(prose(2, 50))
+    docs = documents(spark, [first, first + " end", other, None])
+    docs = docs.withColumn("doc_id", F.element_at(F.array(*map(F.lit, [0, 2, 2, 4])), docs.doc_id.cast("int")))
+    # the second text is a copy of the first one, the third is its id's own
+    left = keep_one_of_each(docs)
+    assert left.columns == docs.columns
+    assert sorted((r["doc_id"], r["row"]) for r in left.collect()) == [(0, 0), (2, 2), (4, 3)]
+    assert keep_one_of_each(docs.limit(0)).count() == 0
