@@ -17,13 +17,13 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-# Very common function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the and of to in is that it for on with was are be this by "
-    "le la les de des du et en un une est que pour dans "
-    "der die das und den von mit ist im ein eine nicht zu "
-    "el los las y que del por con para se una es"
-).split()
+# Very common function words by language.
+STOP_WORDS = {
+    "en": "the and of to in is that it for on with was are be this by",
+    "fr": "le la les de des du et en un une est que pour dans",
+    "de": "der die das und den von mit ist im ein eine nicht zu",
+    "es": "el los las y que del por con para se una es",
+}
 
 
 class Rule(NamedTuple):
@@ -41,7 +41,8 @@ RULES = (
     Rule("symbols_per_word", "n_symbols", "n_words", 0.0, 0.1),
     Rule("exclamations_per_word", "n_exclamations", "n_words", 0.0, 0.2),
     Rule("capital_share", "n_capitals", "word_chars", 0.0, 0.3),
-    Rule("stop_word_share", "n_stop_words", "n_words", 0.01, 1.0),
+    # texts in other languages have no listed words, so nothing to divide by
+    Rule("stop_word_share", "n_stop_words", "n_listed_words", 0.01, 1.0),
     Rule("duplicate_line_share", "n_dup_lines", "n_lines", 0.0, 0.4),
 )
 
@@ -88,8 +89,10 @@ def repeated_words(word_list: Column, window: int = WINDOW) -> Column:
     return F.when(F.size(word_list) < window, F.lit(0)).otherwise(let(hashes, repeated))
 
 
-def measures(text: Column) -> Column:
-    """All counts that the rules use, as one struct; NULL text counts as empty."""
+def measures(text: Column, lang: Column) -> Column:
+    """All counts that the rules use, as one struct; NULL text counts as empty. ``n_listed_words`` are the
+    words of a text in a language with a list of stop words, else 0."""
+    stop_words = sorted({word for listed in STOP_WORDS.values() for word in listed.split()})
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
@@ -105,25 +108,33 @@ def measures(text: Column) -> Column:
             F.size(lines).cast("long").alias("n_lines"),
             _kept_chars(text, r"[^!]+").cast("long").alias("n_exclamations"),
             _kept_chars(text, r"\P{Lu}+").cast("long").alias("n_capitals"),
-            F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS)))
+            F.size(F.filter(w, lambda x: F.lower(x).isin(stop_words)))
             .cast("long")
             .alias("n_stop_words"),
+            F.when(lang.isin(list(STOP_WORDS)), F.size(w)).otherwise(0)
+            .cast("long")
+            .alias("n_listed_words"),
         )
 
     return let(words(text, SPACES), counts)
 
 
 def score_quality(
-    docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    rules: tuple[Rule, ...] = RULES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
 ) -> DataFrame:
     """One row per input row: the measures, ``base_failed``, the names of failed rules, ``kept``.
 
     ``base_failed`` marks texts of fewer than 20 words or with over 30 percent of their words in
-    repeated eight-word windows. NULL, empty and blank texts have no words and fail. Repeated
+    repeated eight-word windows. Stop words are asked for only where the language has a list of them; a NULL
+    language has none. NULL, empty and blank texts have no words and fail. Repeated
     rows give repeated results, an empty table an empty one.
     """
     measured = docs.select(
-        F.col(id_col).alias("doc_id"), measures(F.col(text_col)).alias("m")
+        F.col(id_col).alias("doc_id"), measures(F.col(text_col), F.col(lang_col)).alias("m")
     ).select("doc_id", "m.*")
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")

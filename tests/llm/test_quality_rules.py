@@ -45,3 +45,11 @@ def test_repeated_rows_and_an_empty_table(spark):
     docs = documents(spark, TEXTS)
     assert score_quality(docs.union(docs)).count() == 2 * len(TEXTS)
     assert score_quality(docs.limit(0)).count() == 0
+
+
+def test_stop_words_are_asked_for_where_there_is_a_list(spark):
+    russian = "Утром в нашем городе открывается небольшой магазин и люди покупают там свежий хлеб молоко сыр яблоки а также чай для дома"
+    unlisted = " ".join(w.strip("w") + "abc" for w in prose(4, 30))
+    docs = documents(spark, [russian, russian, unlisted], langs=["ru", None, "en"])
+    rows = {r["doc_id"]: r for r in score_quality(docs).collect()}
+    assert rows[1]["kept"] and rows[2]["kept"] and rows[3]["failed_rules"] == ["stop_word_share"]
