@@ -2,7 +2,7 @@
 
 Patterns find candidates in every text. The hash of each value is then counted over the whole
 corpus: a value that many owners hold is an example copied from documentation; one that few hold
-looks live. A value found that way also counts where it stands without its keyword. Everything runs
+looks live, if it has a digit, as ordinary words like "required" have none. A value found that way also counts where it stands without its keyword. Everything runs
 as DataFrame functions; places are counted in code points.
 """
 
@@ -71,6 +71,7 @@ def _found(text: Column, kind: Kind, number: int) -> Column:
             F.length(p["value"]).alias("value_size"),
             # a value at the end of a sentence takes the full stop with it
             F.xxhash64(F.rtrim(p["value"], F.lit("."))).alias("value"),
+            p["value"].rlike("[0-9]").alias("has_digit"),
         ),
     )
 
@@ -89,7 +90,7 @@ def candidates(rows: DataFrame) -> DataFrame:
         .withColumn("end", F.sum(F.col("between") + F.col("size")).over(so_far))
         .withColumn("start", F.col("end") - F.col("size"))
         .filter(F.col("value_size") >= F.get(least, F.col("kind")))
-        .select(*keys, "kind", "start", "end", "value")
+        .select(*keys, "kind", "start", "end", "value", "has_digit")
     )
 
 
@@ -119,7 +120,7 @@ def secret_spans(rows: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataF
         "end",
         "n_repositories",
         "n_owners",
-        (F.col("n_owners") < example_owners).alias("live"),
+        (F.col("has_digit") & (F.col("n_owners") < example_owners)).alias("live"),
     )
     return (
         found.join(owned, "value")
@@ -158,7 +159,7 @@ def scan_secrets(
     owner_col: str = "source",
 ) -> DataFrame:
     """``doc_id`` and ``spans`` of every row: start, kind, end (exclusive), the numbers of distinct
-    repositories and owners that hold the value, and ``live`` for values of few owners.
+    repositories and owners that hold the value, and ``live`` for values of few owners that have a digit.
 
     NULL and empty texts have an empty list. Rows equal in id and text get equal results; NULL
     owners and repositories do not count. An empty table gives an empty one.
