@@ -1,7 +1,7 @@
 """Remove passages that repeat across a corpus, by windows of three consecutive lines.
 
 A line ends at a line feed or after a sentence, so that passages inside a long paragraph count too.
-Every window of three lines that hold a word is hashed. Of equal windows, the first in the order of
+Every window of three lines that hold a word is hashed, unless it is but a few short sentences. Of equal windows, the first in the order of
 documents stays and the lines of all later ones go; overlapping windows cover passages of any
 length. Everything runs as DataFrame functions.
 """
@@ -23,6 +23,9 @@ SENTENCE_BREAK = (
     r"\x20(?<![A-Za-z0-9,]\x20)(?<=[^\x20\x09-\x0D.]{2}\x20?[.!?…][\"')\]»”’]?\x20{1,4})(?=[^\x20\x09-\x0D])"
 )
 BLANKS = " \t\n\x0b\x0c\r"
+# Characters of a window in which a sentence mark ended a line. Short sentences such as "Yes. No. Maybe."
+# stand in unrelated texts.
+LEAST_SENTENCES = 40
 
 
 def _lines(text: Column) -> Column:
@@ -52,13 +55,23 @@ def _joined(lines: Column) -> Column:
 def repeated_lines(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     """``id``, ``copy`` and ``removed``, the places (from 0) of the lines to take out, for the rows
     (``id``, ``copy``, ``text``) that hold a later occurrence of a window."""
-    bare = F.transform(_lines(F.col("text")), lambda line: F.rtrim(line["text"], F.lit(BLANKS)))
+    bare = F.transform(
+        _lines(F.col("text")), lambda line: line.withField("text", F.rtrim(line["text"], F.lit(BLANKS)))
+    )
+
+    def counts(lines: Column, i: Column) -> Column:
+        """Whether the window from line ``i`` on is a passage. Blank lines at a text's head are no line
+        of their own."""
+        feeds = F.get(lines, i + (window - 1))["feeds"] - F.get(lines, i)["feeds"]
+        size = sum((F.length(F.get(lines, i + k)["text"]) for k in range(window)), F.lit(0))
+        long_enough = (feeds == window - 1) | (size >= LEAST_SENTENCES)
+        return long_enough & ((i > 0) | (lines[0]["text"] != ""))
+
     hashes = let(
         bare,
         lambda lines: F.transform(
-            rolling_hashes(lines, window),
-            # blank lines at a text's head are no line of their own
-            lambda h, i: F.when((i > 0) | (lines[0] != ""), h),
+            rolling_hashes(F.transform(lines, lambda line: line["text"]), window),
+            lambda h, i: F.when(counts(lines, i), h),
         ),
     )
     windows = stored(

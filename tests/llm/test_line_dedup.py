@@ -71,3 +71,12 @@ def test_passages_inside_a_paragraph_go(spark):
         5: (texts[4], 0),
         6: ("", 4),
     }
+
+
+def test_a_few_short_sentences_are_no_passage(spark):
+    long = "This sentence is long enough to tell one text from all others."
+    texts = ["Yes. No. Maybe.", "So? Yes. No. Maybe.", "Yes.\nNo.\nMaybe.", "Oh.\nYes.\nNo.\nMaybe.",
+             f"One. {long} Yes. No. Maybe. {long}", f"Two. {long} Yes. No. Maybe. {long}"]
+    got = {r["doc_id"]: r["text"] for r in dedup_lines(documents(spark, texts)).collect()}
+    # lines of their own count however short they are, and so do short sentences among long ones
+    assert got == {1: texts[0], 2: texts[1], 3: texts[2], 4: "Oh.", 5: texts[4], 6: "Two."}
