@@ -2,7 +2,9 @@
 
 Every run of three words of every text is joined with the same runs of the known notices. A hit at
 text word ``i`` and notice word ``j`` votes for diagonal ``i - j``; a notice that stands in a text
-gathers its votes on one diagonal, or on close ones where words were put in or left out.
+gathers its votes on one diagonal, or on close ones where words were put in or left out. The text there
+is then checked for how many different runs of the notice it holds, so that one run that stands there
+often counts once.
 """
 
 from __future__ import annotations
@@ -117,7 +119,7 @@ def find_notices(
         runs.join(known, "run")
         .groupBy(*place, (F.col("word") - F.col("notice_word")).alias("diagonal"))
         .agg(
-            F.count_distinct("notice_word").alias("votes"),
+            F.collect_set("notice_word").alias("found"),
             F.min("notice_word").alias("from_word"),
             F.max("notice_word").alias("to_word"),
         )
@@ -129,7 +131,9 @@ def find_notices(
         .withColumn("occurrence", F.sum("new").over(along))
         .groupBy(*place, "occurrence")
         .agg(
-            F.least(F.lit(1.0), F.sum("votes") / F.first("n_runs")).alias("score"),
+            (F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / F.first("n_runs")).alias(
+                "score"
+            ),
             F.min(F.col("diagonal") + F.col("from_word")).cast("long").alias("first_word"),
             F.max(F.col("diagonal") + F.col("to_word") + RUN - 1).cast("long").alias("last_word"),
         )

@@ -49,3 +49,9 @@ def test_file_headers_of_the_gpl(spark):
     rows = {r["doc_id"]: r["matches"] for r in find_notices(documents(spark, texts)).collect()}
     labels = [[m["label"] for m in rows[k]] for k in range(1, 5)]
     assert labels == [["gpl-3"], ["gpl-2"], ["gpl-2"], []]
+
+
+def test_a_repeated_phrase_is_no_notice(spark):
+    texts = ["to any person " * 30, "to any person " * 30 + GRANT]
+    rows = {r["doc_id"]: r["matches"] for r in find_notices(documents(spark, texts)).collect()}
+    assert rows[1] == [] and [m["label"] for m in rows[2]] == ["mit"]
