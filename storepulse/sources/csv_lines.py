@@ -53,10 +53,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     sales_digits = F.regexp_replace(f[2], ",", "")
     checks = [
         ("field_count", F.size("_f") == FIELD_COUNT),
-        ("store", f[0].rlike(_INTEGER)),
+        # numbers beyond 64 bits match the pattern but have no value
+        ("store", f[0].rlike(_INTEGER) & f[0].try_cast("bigint").isNotNull()),
         ("date", f[1].rlike(_ISO_DATE) & F.try_to_date(f[1], "yyyy-MM-dd").isNotNull()),
         ("sales", _is_null_token(f[2]) | f[2].rlike(_NUMBER)),
-        ("customers", _is_null_token(f[3]) | f[3].rlike(_WHOLE)),
+        (
+            "customers",
+            _is_null_token(f[3]) | (f[3].rlike(_WHOLE) & f[3].try_cast("bigint").isNotNull()),
+        ),
         ("open", f[4].rlike(_FLAG)),
         ("promo", f[5].rlike(_FLAG)),
         ("school_holiday", f[7].rlike(_FLAG)),

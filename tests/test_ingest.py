@@ -141,6 +141,16 @@ def _table(spark, path):
     return _rows(sales_table.read_current(spark, path))
 
 
+def test_numbers_beyond_64_bits_are_quarantined(spark):
+    # made-up lines with 20-digit numbers
+    texts = ["12345678901234567890,2021-01-04,5,1,1,1,0,1", "7,2021-01-04,5,12345678901234567890,1,1,0,1"]
+    lines = spark.createDataFrame([("f", n, t) for n, t in enumerate(texts)], "file string, line_no bigint, text string")
+    parsed = csv_lines.parse_lines(lines)
+    assert csv_lines.good_rows(parsed).count() == 0
+    assert [r["reason"] for r in csv_lines.quarantined(parsed).orderBy("line_no").collect()] == [
+        "bad_store", "bad_customers"]
+
+
 def test_merge_is_idempotent_and_order_free(spark, scratch):
     df = _restated_feed(spark)
     want = _rows(facts.latest_records(df))
