@@ -124,34 +124,47 @@ def needed_dates(where: dict) -> Column:
     return this_year | same_month | month_before
 
 
-def sliced_store_months(clean: DataFrame, stores: DataFrame, where: dict) -> DataFrame:
-    """Sales of every store and month that match the slicers in ``where`` (names of ``SLICERS``, one value
-    each), beside comparisons that see past some of them.
-
-    Earlier periods ignore year and month, the promotion split ignores promo, company sales ignore
-    store type and tier, and the tier's mean ignores the store type. Each obeys all other slicers. A store
-    without open rows in a month has sales of 0 there; any other measure without open rows is NULL.
-    """
+def _chosen(where: dict) -> dict:
     unknown = set(where) - set(SLICERS)
     if unknown:
         raise ValueError(f"unknown slicers {sorted(unknown)}; use {SLICERS}")
-    where = {name: value for name, value in where.items() if value is not None}
+    return {name: value for name, value in where.items() if value is not None}
+
+
+def _matches(where: dict, *names: str) -> Column:
+    chosen = [F.col(name) == where[name] for name in names if name in where]
+    return F.coalesce(reduce(and_, chosen, F.lit(True)), F.lit(False))
 
-    def matches(*names: str) -> Column:
-        chosen = [F.col(name) == where[name] for name in names if name in where]
-        return F.coalesce(reduce(and_, chosen, F.lit(True)), F.lit(False))
 
-    months = (
+def store_month_sums(clean: DataFrame, where: dict) -> DataFrame:
+    """Open sales by store and month as ``sliced_store_months`` needs them, read from the dates that its
+    measures look at."""
+    where = _chosen(where)
+    promo = _matches(where, "promo")
+    return (
         store_week_sums(clean.filter(needed_dates(where)))
         .groupBy("store", F.col("month_start").alias("start"))
         .agg(
-            F.bool_or(matches("promo")).alias("has_rows"),
-            F.sum(F.when(matches("promo"), F.col("sales"))).alias("sales"),
+            F.bool_or(promo).alias("has_rows"),
+            F.sum(F.when(promo, F.col("sales"))).alias("sales"),
             F.sum(F.when(F.col("promo") == 1, F.col("sales"))).alias("sales_promo"),
             F.sum(F.when(F.col("promo") == 0, F.col("sales"))).alias("sales_no_promo"),
         )
-        .withColumns({"year": F.year("start"), "month": F.month("start")})
-        .join(stores, "store", "left")
+    )
+
+
+def sliced_store_months(sums: DataFrame, stores: DataFrame, where: dict) -> DataFrame:
+    """Sales of every store and month that match the slicers in ``where`` (names of ``SLICERS``, one value
+    each), beside comparisons that see past some of them. ``sums`` are the ``store_month_sums`` of the same
+    slicers; they are read several times, so a caller had better checkpoint them.
+
+    Earlier periods ignore year and month, the promotion split ignores promo, company sales ignore
+    store type and tier, and the tier's mean ignores the store type. Each obeys all other slicers. A store
+    without open rows in a month has sales of 0 there; any other measure without open rows is NULL.
+    """
+    where = _chosen(where)
+    months = sums.withColumns({"year": F.year("start"), "month": F.month("start")}).join(
+        stores, "store", "left"
     )
     company = months.groupBy("start").agg(F.sum("sales").alias("company_sales"))
     tiers = months.filter(F.col("tier").isNotNull()).groupBy("start", "tier").agg(
@@ -159,7 +172,7 @@ def sliced_store_months(clean: DataFrame, stores: DataFrame, where: dict) -> Dat
     )
     by_month = Window.partitionBy("store").orderBy(month_index(F.col("start")))
     to_date = Window.partitionBy("store", "year").orderBy("month")
-    history = months.filter(matches("store_type", "tier")).withColumns(
+    history = months.filter(_matches(where, "store_type", "tier")).withColumns(
         {
             "sales_prior_month": F.sum("sales").over(by_month.rangeBetween(-1, -1)),
             "sales_prior_year": F.sum("sales").over(by_month.rangeBetween(-12, -12)),
@@ -167,7 +180,7 @@ def sliced_store_months(clean: DataFrame, stores: DataFrame, where: dict) -> Dat
         }
     )
     return (
-        history.filter(F.col("has_rows") & matches("year", "month"))
+        history.filter(F.col("has_rows") & _matches(where, "year", "month"))
         .join(company, "start")
         .join(tiers, ["start", "tier"], "left")
         .select(

@@ -189,4 +189,5 @@ def sliced_store_months(
     where = {"year": 2023, "store_type": "a", "promo": 1} if where is None else where
     rows = clean(spark, data_dir)
     dimension = stores_dim(spark, data_dir, base=rows).select("store", "store_type", "tier")
-    return slicers.sliced_store_months(rows, dimension, where)
+    sums = checkpointed(slicers.store_month_sums(rows, where))
+    return slicers.sliced_store_months(sums, dimension, where)

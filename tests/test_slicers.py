@@ -99,7 +99,8 @@ def test_sliced_months_match_filters_applied_one_by_one(spark, where):
     stores = spark.createDataFrame(
         [(s, *kind) for s, kind in kinds.items()], "store long, store_type string, tier string")
     found = {(r["store"], r["month"]): tuple(r)[2:]
-             for r in slicers.sliced_store_months(clean, stores, where).collect()}
+             for r in slicers.sliced_store_months(
+                 slicers.store_month_sums(clean, where), stores, where).collect()}
     where = {k: v for k, v in where.items() if v is not None}
     rows = [
         r.asDict() | dict(year=r["date"].year, month=r["date"].month,
@@ -116,11 +117,9 @@ def test_sliced_months_match_filters_applied_one_by_one(spark, where):
 
 def test_a_sliced_month_reads_only_the_months_it_needs(spark, tmp_path, capsys):
     feed(spark, _made_up_feed()).write.parquet(f"{tmp_path}/feed")
-    stores = spark.createDataFrame([], "store long, store_type string, tier string")
     rows = clean_rows(spark.read.parquet(f"{tmp_path}/feed"))
-    table = slicers.sliced_store_months(rows, stores, {"year": 2023, "month": 3})
-    table.explain("formatted")
+    slicers.store_month_sums(rows, {"year": 2023, "month": 3}).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(date,2022-03-01)" in plan and "GreaterThanOrEqual(date,2023-01-01)" in plan
     with pytest.raises(ValueError, match="region"):
-        slicers.sliced_store_months(rows, stores, {"region": "R01"})
+        slicers.store_month_sums(rows, {"region": "R01"})
