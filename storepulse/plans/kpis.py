@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storepulse.operators import definitions, kpi
+from storepulse.operators import definitions, kpi, restatement
 from storepulse.operators.facts import store_day_summary
 from storepulse.plans.common import clean, output_dir, summary, write_clean_fact, write_tables
 from storepulse.session import checkpointed
@@ -116,3 +117,14 @@ def kpi_definition_audit(
     review = compared.filter("differs").drop("differs")
     review.write.mode("overwrite").parquet(os.path.join(target, "review"))
     return definitions.definition_summary(compared)
+
+
+def kpi_restatement(
+    spark: SparkSession, data_dir: str, close_day: int = restatement.CLOSE_DAY
+) -> DataFrame:
+    """Monthly KPIs as known when their month closed, against today's. Months count once a record has
+    arrived after their close."""
+    feed = tables.store_days(spark, data_dir)
+    latest = feed.agg(restatement.first_close(F.max("loaded_at"), close_day)).first()[0]
+    versions = checkpointed(restatement.record_versions(feed, close_day))
+    return restatement.kpi_restatement(versions, None if latest is None else latest - 1)
