@@ -6,8 +6,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storepulse.operators import backfill, facts
 from storepulse.plans.common import output_dir, write_tables
+from storepulse.session import checkpointed
 from storepulse.sources import csv_lines, sales_table, tables
 from storepulse.streaming.feed import start_feed_stream
 from storepulse.streaming.feature_refresh import FeatureRefresh
@@ -32,6 +35,40 @@ def sales_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(paths["sales"])
 
 
+def legacy_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete the sales history: store-days that the feed lacks come from the legacy drop. Writes the
+    history, contradictory legacy rows and store-days whose sources differ; returns the history.
+
+    The feed's rows replace the whole old history before legacy rows join them. So a run that stops
+    halfway leaves days missing, never days of two sources, and the next run adds them.
+    """
+    target = output_dir(spark, data_dir, "backfill", out_dir)
+    path = os.path.join(target, "history")
+
+    def write(rows: DataFrame, source: str, mode: str) -> None:
+        (
+            rows.select("store", "date", "batch", *backfill.VALUES, F.lit(source).alias("source"))
+            .write.mode(mode)
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("source")
+            .parquet(path)
+        )
+
+    def history() -> DataFrame:
+        return spark.read.schema(backfill.HISTORY_SCHEMA).parquet(path)
+
+    latest = facts.latest_records(tables.store_days(spark, data_dir))
+    write(latest.filter(facts.clean_rule()), "feed", "overwrite")
+    legacy = csv_lines.good_rows(csv_lines.parse_lines(tables.landing_lines(spark, data_dir)))
+    days = checkpointed(backfill.legacy_days(legacy, history()))
+    write(backfill.missing_days(days), "legacy", "append")
+    write_tables(
+        {"review": backfill.contradictory_days(days), "differences": backfill.differing_days(days)},
+        target,
+    )
+    return history()
+
+
 def sales_merge_latest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_tag: str = "full"
 ) -> DataFrame:

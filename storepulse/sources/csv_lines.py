@@ -49,7 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lambda x: F.trim(F.regexp_replace(x, '"', "")),
     )
     staged = staged.withColumn("_f", parts)
-    f = [F.col("_f")[i] for i in range(FIELD_COUNT)]
+    f = [F.get("_f", F.lit(i)) for i in range(FIELD_COUNT)]  # NULL where a line is too short
     sales_digits = F.regexp_replace(f[2], ",", "")
     checks = [
         ("field_count", F.size("_f") == FIELD_COUNT),
