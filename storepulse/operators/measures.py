@@ -24,6 +24,8 @@ from storepulse.operators.facts import (
 )
 from storepulse.operators.kpi import STORE_TIER_QUANTILE_SQL, monthly_sales
 from storepulse.operators.star import SALES_FACT_SQL
+from storepulse.session import checkpointed
+
 
 def _is_open():
     return F.col("open") == 1
@@ -177,29 +179,35 @@ def promo_lift_totals(fact: DataFrame, by: list[str]) -> DataFrame:
     return split.withColumn("promo_lift_pct", lift * 100.0)
 
 
-def promo_lift_daily(fact: DataFrame, by: list[str]) -> DataFrame:
-    """Lift from daily totals: per slice, the mean daily total on promotion dates against the
-    mean daily total on non-promotion dates, as a fraction. Open rows with a known promo."""
-    daily = (
-        fact.filter(_is_open() & F.col("promo").isNotNull())
-        .groupBy(*by, "date", "promo")
-        .agg(F.sum("sales").alias("_total"))
+def daily_lift(fact: DataFrame, by: list[str]) -> DataFrame:
+    """Per slice, the totals and the mean daily totals of open sales on promotion and on other dates, and
+    the lift between the means. A slice without such dates keeps its row, with NULLs."""
+    daily = fact.groupBy(*by, "date", "promo").agg(
+        F.sum(F.when(_is_open(), F.col("sales"))).alias("_total")
     )
+    promo, other = (F.when(F.col("promo") == flag, F.col("_total")) for flag in (1, 0))
     means = daily.groupBy(*by).agg(
-        F.avg(F.when(F.col("promo") == 1, F.col("_total"))).alias("avg_promo_day"),
-        F.avg(F.when(F.col("promo") == 0, F.col("_total"))).alias("avg_no_promo_day"),
+        F.sum(promo).alias("sales_promo"),
+        F.sum(other).alias("sales_no_promo"),
+        F.avg(promo).alias("avg_promo_day"),
+        F.avg(other).alias("avg_no_promo_day"),
     )
     lift = safe_div(F.col("avg_promo_day") - F.col("avg_no_promo_day"), F.col("avg_no_promo_day"))
     return means.withColumn("promo_lift", lift)
 
 
+def promo_lift_daily(fact: DataFrame, by: list[str]) -> DataFrame:
+    """Lift from daily totals: per slice, the mean daily total on promotion dates against the
+    mean daily total on non-promotion dates, as a fraction. Open rows with a known promo."""
+    known = fact.filter(_is_open() & F.col("promo").isNotNull())
+    return daily_lift(known, by).select(*by, "avg_promo_day", "avg_no_promo_day", "promo_lift")
+
+
 def negative_lift_store_share(fact: DataFrame) -> DataFrame:
     """Per month: stores with any dated clean row, stores whose daily-total lift is negative,
     and their share."""
-    lifts = promo_lift_daily(fact, ["store", "month"]).select("store", "month", "promo_lift")
-    stores = fact.select("store", "month").distinct()
     return (
-        stores.join(lifts, ["store", "month"], "left")
+        daily_lift(fact, ["store", "month"])
         .groupBy("month")
         .agg(
             F.count(F.lit(1)).alias("n_stores"),
@@ -272,49 +280,25 @@ def yoy_growth_ytd(clean: DataFrame, base: str = "ytd") -> DataFrame:
     """Year-to-date sales against year-to-date sales at the same point of the previous year,
     in percent. ``base='period'`` divides by the previous year's same-month sales instead.
 
-    The prior-year figure is an as-of lookup: each row probes the previous year at its month
-    of year, and a running ``last(..., ignorenulls)`` over that year's months picks the latest
-    year-to-date value at or before it, which covers months without sales.
+    The figure of the previous year is that of its last month with sales up to the same month. If the
+    last month with sales a year or more ago lies in a year before that, there is none.
     """
-    ytd = sales_ytd(clean).withColumns(
-        {"_year": F.year("month"), "_moy": F.month("month")}
-    )
+    ytd = sales_ytd(clean)
     if base == "period":
         prior = _month_offset("sales", 12)
-        out = ytd.select("store", "month", "sales_ytd", prior.alias("_base"))
     else:
-        history = ytd.select(
-            "store", "_year", "_moy", F.col("sales_ytd").alias("_v"), F.lit(0).alias("_probe")
-        )
-        probes = ytd.select(
-            "store",
-            (F.col("_year") - 1).alias("_year"),
-            "_moy",
-            F.lit(None).cast("double").alias("_v"),
-            F.lit(1).alias("_probe"),
-        )
-        w = (
-            Window.partitionBy("store", "_year")
-            .orderBy("_moy", "_probe")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        year_before = (
+            Window.partitionBy("store").orderBy(month_index(F.col("month"))).rangeBetween(-23, -12)
         )
-        looked_up = (
-            history.unionByName(probes)
-            .withColumn("_base", F.last("_v", ignorenulls=True).over(w))
-            .filter(F.col("_probe") == 1)
-            .select("store", (F.col("_year") + 1).alias("_year"), "_moy", "_base")
-        )
-        out = ytd.join(looked_up, ["store", "_year", "_moy"], "left").select(
-            "store", "month", "sales_ytd", "_base"
-        )
-    return out.select(
+        last = F.last(F.struct(F.year("month").alias("year"), "sales_ytd")).over(year_before)
+        prior = F.when(last["year"] == F.year("month") - 1, last["sales_ytd"])
+    growth = safe_div(F.col("sales_ytd") - F.col("_base"), F.col("_base")) * 100.0
+    return ytd.withColumn("_base", prior).select(
         "store",
         "month",
         "sales_ytd",
         F.col("_base").alias("sales_ytd_prior_year"),
-        (safe_div(F.col("sales_ytd") - F.col("_base"), F.col("_base")) * 100.0).alias(
-            "yoy_growth_ytd_pct"
-        ),
+        growth.alias("yoy_growth_ytd_pct"),
     )
 
 
@@ -386,8 +370,8 @@ def forecast_accuracy_all_sales(clean: DataFrame, latest: DataFrame) -> DataFram
 def store_revenue_share(clean: DataFrame) -> DataFrame:
     """Each store's share of company open sales per month. Company sales are summed over all
     stores of the month before any store filter (a partial aggregate per month, joined back;
-    the month table is bounded by the calendar)."""
-    months = monthly_sales(clean).withColumnRenamed("sales", "store_sales")
+    the month table is bounded by the calendar). Both read the same checkpointed store-months."""
+    months = checkpointed(monthly_sales(clean)).withColumnRenamed("sales", "store_sales")
     company = months.groupBy("month").agg(F.sum("store_sales").alias("company_sales"))
     return months.join(company, "month", "inner").select(
         "store",

@@ -14,12 +14,12 @@ from storepulse.operators.kpi import MOM_GROWTH_SQL, STORE_TIER_QUANTILE_SQL, WE
 from storepulse.operators.measures import (
     MOM_GROWTH_CALENDAR_SQL,
     STORE_TREND_INDEX_SQL,
+    daily_lift,
     daily_lift_sql,
     forecast_error_sql,
     forecast_error,
     mom_growth_calendar,
     promo_lift_daily,
-    promo_split_sales,
     store_trend_index,
 )
 from storepulse.operators.ranking import with_rank
@@ -155,11 +155,8 @@ def promo_by_store_type(fact: DataFrame) -> DataFrame:
     """Per store type over all history: promotion and non-promotion open sales and the
     daily-total promotion lift."""
     known = fact.filter((F.col("open") == 1) & F.col("promo").isNotNull())
-    split = promo_split_sales(known, ["store_type"])
-    lift = promo_lift_daily(known, ["store_type"]).select("store_type", "promo_lift")
-    return join_null_safe(split, lift, ["store_type"], "left").select(
-        "store_type", "sales_promo", "sales_no_promo", "promo_lift"
-    )
+    sales = [F.coalesce(c, F.lit(0.0)).alias(c) for c in ("sales_promo", "sales_no_promo")]
+    return daily_lift(known, ["store_type"]).select("store_type", *sales, "promo_lift")
 
 
 # Expected-result SQL (DuckDB dialect, over the input tables as views) of the reports.

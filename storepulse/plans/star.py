@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators import kpi, measures, reports, slicers, star
-from storepulse.operators.facts import store_day_summary
+from storepulse.operators.facts import store_day_summary, with_periods
 from storepulse.plans.common import (
     clean,
     fact,
@@ -84,9 +84,8 @@ def promo_lift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_lift_store_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.negative_lift_store_share(
-        fact(spark, data_dir, base=summary(spark, data_dir, shared=True))
-    )
+    dated = clean(spark, data_dir).filter(F.col("date").isNotNull())
+    return measures.negative_lift_store_share(with_periods(dated))
 
 
 def mom_growth_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +101,7 @@ def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yoy_growth_ytd(spark: SparkSession, data_dir: str, base: str = "ytd") -> DataFrame:
-    return measures.yoy_growth_ytd(summary(spark, data_dir, shared=True), base=base)
+    return measures.yoy_growth_ytd(clean(spark, data_dir), base=base)
 
 
 def forecast_error_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +120,7 @@ def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.store_revenue_share(summary(spark, data_dir, shared=True))
+    return measures.store_revenue_share(clean(spark, data_dir))
 
 
 def revenue_vs_tier_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,9 +157,7 @@ def store_action_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.promo_by_store_type(
-        fact(spark, data_dir, base=summary(spark, data_dir, shared=True))
-    )
+    return reports.promo_by_store_type(fact(spark, data_dir))
 
 
 def store_month_detail(spark: SparkSession, data_dir: str) -> DataFrame:
