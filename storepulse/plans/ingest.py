@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from storepulse.operators import backfill, facts
 from storepulse.plans.common import output_dir, write_tables
 from storepulse.session import checkpointed
-from storepulse.sources import csv_lines, sales_table, tables
+from storepulse.sources import csv_lines, tables
+from storepulse.sources.sales_table import SalesTable
 from storepulse.streaming.feed import start_feed_stream
 from storepulse.streaming.feature_refresh import FeatureRefresh
 from storepulse.streaming.kpi_refresh import KpiRefresh
@@ -70,21 +71,13 @@ def legacy_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def sales_merge_latest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_tag: str = "full"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, load: int = 0
 ) -> DataFrame:
-    """Merge the whole feed, as one load, into the current table and return the table."""
-    target = os.path.join(
-        output_dir(spark, data_dir, "sales_current", out_dir), sales_table.layout_name()
-    )
-    table_path = os.path.join(target, "current")
-    sales_table.upsert_latest(
-        spark,
-        tables.store_days(spark, data_dir),
-        table_path,
-        os.path.join(target, "rejects"),
-        load_tag,
-    )
-    return sales_table.read_current(spark, table_path)
+    """Merge the whole feed, as one load, into the current table and return the table. Merging it again
+    replaces the load, also where the feed has lost rows since."""
+    table = SalesTable(spark, os.path.join(output_dir(spark, data_dir, "sales_current", out_dir), "by_load"))
+    table.merge(tables.store_days(spark, data_dir), load)
+    return table.current()
 
 
 def feed_files(data_dir: str) -> str:
@@ -98,20 +91,16 @@ def sales_stream_upsert(
 ) -> DataFrame:
     """Stream the feed into the current table (everything available, then stop) and return
     the table. Re-running resumes from the stream checkpoint."""
-    target = os.path.join(
-        output_dir(spark, data_dir, "sales_stream", out_dir), sales_table.layout_name()
-    )
-    table_path = os.path.join(target, "current")
-    query = start_sales_upsert(
+    target = os.path.join(output_dir(spark, data_dir, "sales_stream", out_dir), "by_load")
+    table = SalesTable(spark, target)
+    start_sales_upsert(
         spark,
         feed_files(data_dir),
-        table_path,
-        os.path.join(target, "rejects"),
+        table,
         os.path.join(target, "_stream_checkpoint"),
         max_files_per_trigger=files_per_batch,
-    )
-    query.awaitTermination()
-    return sales_table.read_current(spark, table_path)
+    ).awaitTermination()
+    return table.current()
 
 
 def _follow_feed(

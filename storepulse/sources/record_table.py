@@ -19,8 +19,8 @@ RECORDS_SCHEMA = (
 class RecordTable(VersionedTable):
     """The latest record of each store, date and batch, in slices of a store's month."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, RECORDS_SCHEMA, ["store", "month"], folders=("month",))
+    def __init__(self, spark: SparkSession, path: str, schema: str = RECORDS_SCHEMA) -> None:
+        super().__init__(spark, path, schema, ["store", "month"], folders=("month",))
 
     def merge(self, batch: DataFrame, version: int) -> DataFrame:
         """Merge feed rows as ``version`` and return the slices that they touch. Rows without a date

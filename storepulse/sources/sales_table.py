@@ -1,102 +1,42 @@
-"""The current store-day table: an upsert target holding, per (store, date, batch), the latest
-received record of the sales feed.
+"""The current sales table: the latest received record of each store, date and batch, with all its columns
+but the remark.
 
-Every accepted load is first written to a folder of its own. The current table is Parquet
-partitioned by month and by a hash bucket of the store; an upsert rebuilds the (month, bucket)
-slices that a load touches from all loads, so it never reads the files that it replaces. A stop at
-any point loses nothing: applying the load again writes the same load and the same slices. Because
-the latest record always wins, merging a load twice, or merging loads in any order, yields the same
-table. Raise ``store_buckets`` for a new table to keep slices small. Rows without a date cannot be
-keyed and go to a reject table, by load.
+Loads are merged under numbers that count up. A merge reads and rewrites only the store-months that the load
+touches. As the latest record always wins, merging records twice, or in any order, gives the same table.
+Merging the last load again under its number replaces it as a whole, after a stop as well as with other rows.
 """
 
 from __future__ import annotations
 
-import re
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from storepulse.functions.calendar import month_start
-from storepulse.operators.facts import latest_records
+from storepulse.sources.record_table import RecordTable
+from storepulse.sources.schemas import STORE_DAYS
+from storepulse.sources.versioned_table import read_versions, write_version
 
-PARTITION_COLUMNS = ["month", "store_bucket"]
-DEFAULT_STORE_BUCKETS = 4
+FEED_SCHEMA = ", ".join(
+    f"{field.name} {field.dataType.simpleString()}" for field in STORE_DAYS if field.name != "remark"
+)
 
 
-def layout_name(store_buckets: int = DEFAULT_STORE_BUCKETS) -> str:
-    """A folder name that records the table's partition layout. A store's bucket depends on
-    the bucket count, so a table must keep one count for life; jobs keep the table (and its
-    rejects and stream checkpoint) below a folder of this name, and a new count starts a new
-    table instead of mixing two layouts."""
-    return f"loads_by_month_and_{store_buckets}_store_buckets"
+class SalesTable(RecordTable):
+    """The current table and the rejected rows below one folder. Rows without a date are rejected, as they
+    belong to no store-day."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, os.path.join(path, "current"), f"{FEED_SCHEMA}, month date")
+        self.reject_path = os.path.join(path, "rejects")
 
-def _with_slice(df: DataFrame, store_buckets: int) -> DataFrame:
-    return df.withColumns(
-        {
-            "month": month_start(F.col("date")),
-            "store_bucket": F.pmod(F.xxhash64(F.col("store")), F.lit(store_buckets)).cast("int"),
-        }
-    )
+    def merge(self, load: DataFrame, version: int) -> DataFrame:
+        write_version(load.filter(F.col("date").isNull()), self.reject_path, version, [])
+        return super().merge(load, version)
 
+    def current(self) -> DataFrame:
+        return self.latest().drop("month")
 
-def _check_layout(spark: SparkSession, table_path: str) -> None:
-    """Refuse a table that is partitioned in another way."""
-    try:
-        current = spark.read.parquet(table_path)
-    except AnalysisException:  # the table does not exist yet
-        return
-    missing = [c for c in PARTITION_COLUMNS if c not in current.columns]
-    if missing:
-        raise ValueError(
-            f"{table_path} is not partitioned by {PARTITION_COLUMNS} (lacks {missing}); "
-            "merge into a new table path instead of mixing partition layouts"
-        )
-
-
-def upsert_latest(
-    spark: SparkSession,
-    load: DataFrame,
-    table_path: str,
-    reject_path: str,
-    load_tag: str,
-    store_buckets: int = DEFAULT_STORE_BUCKETS,
-) -> None:
-    """Merge one load of feed rows into the current table (see the module docstring)."""
-    tag = re.sub(r"[^A-Za-z0-9_.-]", "_", load_tag)
-    _check_layout(spark, table_path)
-    loads_path = f"{table_path}_loads"
-    tagged = _with_slice(load, store_buckets).withColumn("load_tag", F.lit(tag))
-    _replace_slices(tagged, loads_path, ["load_tag", *PARTITION_COLUMNS])
-    loads = spark.read.parquet(loads_path)
-    own = loads.filter(F.col("load_tag") == tag)
-    rejected = own.filter(F.col("month").isNull()).drop(*PARTITION_COLUMNS)
-    _replace_slices(rejected, reject_path, ["load_tag"])
-    slices = own.filter(F.col("month").isNotNull()).select(*PARTITION_COLUMNS).distinct().collect()
-    if not slices:
-        return
-    # Touched months and touched buckets make a compact pruning predicate. It may also cover
-    # untouched pairs of them, which are rebuilt unchanged.
-    months, buckets = ({r[k] for r in slices} for k in (0, 1))
-    touched = loads.filter(F.col("month").isin(months) & F.col("store_bucket").isin(buckets))
-    merged = latest_records(touched.drop("load_tag", *PARTITION_COLUMNS))
-    _replace_slices(_with_slice(merged, store_buckets), table_path, PARTITION_COLUMNS)
-
-
-def _replace_slices(rows: DataFrame, path: str, by: list[str]) -> None:
-    """Overwrite the slices that ``rows`` have. Rebalancing writes few files per slice, and adaptive
-    execution still splits a slice that holds a hot store's rows."""
-    (
-        rows.hint("rebalance", *by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
-
-
-def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current table without its partition columns."""
-    return spark.read.parquet(table_path).drop(*PARTITION_COLUMNS)
+    def rejected(self) -> DataFrame:
+        """Rejected rows with the number of their load, ``version``."""
+        return read_versions(self.spark, self.reject_path, f"{FEED_SCHEMA}, remark string")

@@ -12,17 +12,16 @@ itself rather than bounded streaming state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from storepulse.sources.sales_table import upsert_latest
+from storepulse.sources.sales_table import SalesTable
 from storepulse.streaming.feed import start_feed_stream
 
 
 def start_sales_upsert(
     spark: SparkSession,
     source: str,
-    table_path: str,
-    reject_path: str,
+    table: SalesTable,
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -30,13 +29,10 @@ def start_sales_upsert(
     """Start the stream from ``source`` (a folder or glob of Parquet feed files) and return the
     running query. With ``available_now`` it processes everything present, then stops."""
 
-    def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        upsert_latest(batch.sparkSession, batch, table_path, reject_path, f"epoch-{epoch_id}")
-
     return start_feed_stream(
         spark,
         source,
-        apply_batch,
+        table.merge,
         "sales_upsert",
         checkpoint_location,
         max_files_per_trigger,

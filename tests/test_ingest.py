@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from rows import day, feed, feed_row
 from storepulse.operators import facts
 from storepulse.plans import ingest
-from storepulse.sources import csv_lines, sales_table
+from storepulse.sources import csv_lines, versioned_table
+from storepulse.sources.sales_table import SalesTable
 from storepulse.sources.schemas import LANDING_LINES
 from storepulse.streaming.sales_upsert import start_sales_upsert
 
@@ -137,10 +138,6 @@ def _rows(df):
                   for r in picked)
 
 
-def _table(spark, path):
-    return _rows(sales_table.read_current(spark, path))
-
-
 def test_numbers_beyond_64_bits_are_quarantined(spark):
     # made-up lines with 20-digit numbers
     texts = ["12345678901234567890,2021-01-04,5,1,1,1,0,1", "7,2021-01-04,5,12345678901234567890,1,1,0,1"]
@@ -155,26 +152,38 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     df = _restated_feed(spark)
     want = _rows(facts.latest_records(df))
     assert [w[-1] for w in want] == [7, 2, 4]
-    one = os.path.join(scratch, "one")
-    sales_table.upsert_latest(spark, df, one, os.path.join(scratch, "rej1"), "all")
-    sales_table.upsert_latest(spark, df, one, os.path.join(scratch, "rej1"), "all")
-    assert _table(spark, one) == want
-    two = os.path.join(scratch, "two")
+    one = SalesTable(spark, os.path.join(scratch, "one"))
+    for version in (0, 0, 1):
+        one.merge(df, version)
+        assert _rows(one.current()) == want
+    two = SalesTable(spark, os.path.join(scratch, "two"))
     late, early = df.filter(F.col("load_id") >= 4), df.filter(F.col("load_id") < 4)
-    for part, tag in ((late, "late"), (early, "early"), (late, "late")):
-        sales_table.upsert_latest(spark, part, two, os.path.join(scratch, "rej2"), tag)
-    assert _table(spark, two) == want
-    rejects = spark.read.parquet(os.path.join(scratch, "rej1"))
-    assert [r["load_id"] for r in rejects.collect()] == [5]
+    for version, part in enumerate((late, early, late)):
+        two.merge(part, version)
+    assert _rows(two.current()) == want
+    assert [(r["load_id"], r["version"]) for r in two.rejected().orderBy("version").collect()] == [(5, 0), (5, 2)]
+
+
+def test_a_load_merged_again_replaces_what_it_held(spark, scratch):
+    df = _restated_feed(spark)
+    table = SalesTable(spark, scratch)
+    table.merge(df, 0)
+    rest = df.filter(F.col("store") == 2)
+    table.merge(rest, 0)
+    assert _rows(table.current()) == _rows(facts.latest_records(rest))
 
 
-def test_merge_refuses_a_table_with_another_layout(spark, scratch):
+def test_folded_loads_are_not_needed_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versioned_table, "FOLD_EVERY", 2)
     df = _restated_feed(spark)
-    table = os.path.join(scratch, "month_only")
-    dated = df.filter(F.col("date").isNotNull())
-    dated.withColumn("month", F.trunc("date", "month")).write.partitionBy("month").parquet(table)
-    with pytest.raises(ValueError, match="store_bucket"):
-        sales_table.upsert_latest(spark, df, table, os.path.join(scratch, "rej"), "all")
+    table = SalesTable(spark, scratch)
+    # load 1 comes twice, as after a stop before it was noted as done
+    for version, ids in ((0, (1, 3)), (1, (2, 7)), (1, (2, 7)), (2, (4, 5))):
+        table.merge(df.filter(F.col("load_id").isin(*ids)), version)
+    for part in ("rows", "slices"):
+        for version in (0, 1):
+            shutil.rmtree(os.path.join(scratch, "current", part, f"version={version}"))
+    assert _rows(table.current()) == _rows(facts.latest_records(df))
 
 
 def test_stream_restart_gives_the_batch_result(spark, scratch, data_root):
@@ -184,14 +193,14 @@ def test_stream_restart_gives_the_batch_result(spark, scratch, data_root):
     staged = os.path.join(scratch, "incoming")
     ordered = feed_df.withColumn("_slice", F.ntile(4).over(Window.orderBy("loaded_at", "load_id")))
     source = os.path.join(staged, "part=*")
-    table, rejects, ckpt = (os.path.join(scratch, n) for n in ("current", "rejects", "ckpt"))
+    table, ckpt = SalesTable(spark, scratch), os.path.join(scratch, "ckpt")
 
     def arrive(k):
         ordered.filter(F.col("_slice") == k).drop("_slice").coalesce(1).write.parquet(
             os.path.join(staged, f"part={k}"))
 
     def run():
-        q = start_sales_upsert(spark, source, table, rejects, ckpt, max_files_per_trigger=1)
+        q = start_sales_upsert(spark, source, table, ckpt, max_files_per_trigger=1)
         q.awaitTermination()
 
     arrive(1)
@@ -201,24 +210,21 @@ def test_stream_restart_gives_the_batch_result(spark, scratch, data_root):
     arrive(3)
     arrive(4)
     run()
-    first = _table(spark, table)
+    first = _rows(table.current())
     run()
-    assert _table(spark, table) == first
+    assert _rows(table.current()) == first
     want = _rows(facts.latest_records(feed_df))
     assert first == want
-    # a stop while the last batch replaced a slice: the slice is gone and the batch not committed
+    # a stop while the last batch was written: its list of slices is missing and the batch not committed
     last = max(int(f) for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit())
     for name in (str(last), f".{last}.crc"):
         os.remove(os.path.join(ckpt, "commits", name))
-    loaded = os.path.join(f"{table}_loads", f"load_tag=epoch-{last}")
-    month = next(m for m in sorted(os.listdir(loaded)) if m.startswith("month=2"))
-    bucket = os.listdir(os.path.join(loaded, month))[0]
-    shutil.rmtree(os.path.join(table, month, bucket))
-    assert _table(spark, table) != want
+    shutil.rmtree(os.path.join(scratch, "current", "slices", f"version={last}"))
+    assert _rows(table.current()) != want
     run()
-    assert _table(spark, table) == want
+    assert _rows(table.current()) == want
     n_null = feed_df.filter(F.col("date").isNull()).count()
-    assert spark.read.parquet(rejects).count() == n_null
+    assert table.rejected().count() == n_null
 
 
 @pytest.mark.parametrize("job", ["sales_merge_latest", "sales_stream_upsert"])
