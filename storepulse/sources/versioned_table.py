@@ -79,6 +79,8 @@ class VersionedTable:
         """Number of the newest fold, which holds the versions below that number. One that a batch wrote
         itself is not below its ``before``, so running the batch again never reads what it replaces."""
         folds = read_versions(self.spark, os.path.join(self.path, "folds", "slices"), self.schema)
+        if not folds.inputFiles():
+            return None
         if before is not None:
             folds = folds.filter(F.col("version") < before)
         return folds.agg(F.max("version")).first()[0]
