@@ -147,11 +147,16 @@ def latest_forecasts(forecasts: DataFrame, require_forecast: bool = True) -> Dat
 def latest_records(store_days: DataFrame) -> DataFrame:
     """Current-state view of the feed: per (store, date, batch) with a known date, the record
     with the greatest loaded_at, ties by greatest load_id. Exact repeats collapse. The result
-    does not depend on row order, so re-applying a load or merging loads in any order agrees."""
+    does not depend on row order, so re-applying a load or merging loads in any order agrees.
+
+    Picking whole records sorts them. The feed holds few repeats, so its rows are dealt by key first:
+    tasks then sort their share of the keys once, and not whole input splits before the shuffle too."""
     cols = [c for c in STORE_DAYS_COLUMNS if c != "remark" and c in store_days.columns]
     value_cols = [c for c in cols if c not in ("store", "date", "batch")]
     picked = (
         store_days.filter(F.col("date").isNotNull())
+        .select(*cols)
+        .repartition("store", "date", "batch")
         .groupBy("store", "date", "batch")
         .agg(
             F.max_by(

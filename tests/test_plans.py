@@ -9,6 +9,8 @@ import os
 
 import pytest
 
+from rows import feed, feed_row
+from storepulse.operators import facts
 from storepulse.plans import exploration, forecasting, kpis, quality, star
 
 QUERIES = {
@@ -63,3 +65,12 @@ def test_region_lift_reads_only_store_and_region_from_the_master(spark, data_roo
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     master = [line for line in read if "region" in line]
     assert master == ["ReadSchema: struct<store:bigint,region:string>"]
+
+
+def before_the_shuffle(df) -> str:
+    """The steps of the plan's tree that run before any row is sent to another task."""
+    return plan_text(df).split("\n\n")[0].rsplit("Exchange", 1)[1]
+
+
+def test_latest_records_sort_no_whole_input_splits(spark):
+    assert "Sort" not in before_the_shuffle(facts.latest_records(feed(spark, [feed_row()])))
