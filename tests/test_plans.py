@@ -74,3 +74,8 @@ def before_the_shuffle(df) -> str:
 
 def test_latest_records_sort_no_whole_input_splits(spark):
     assert "Sort" not in before_the_shuffle(facts.latest_records(feed(spark, [feed_row()])))
+
+
+def test_deduplicated_clean_rows_sort_no_whole_input_splits(spark, data_root):
+    rows = quality.dq_clean_rows_dedup(spark, os.path.join(data_root, "sf0.001"))
+    assert "Sort" not in before_the_shuffle(rows)
