@@ -112,8 +112,11 @@ def star_slice(fact: DataFrame) -> DataFrame:
 
 def slice_label(fact: DataFrame) -> DataFrame:
     """Report title per slice: its single year or 'All Years', then ' | ', then its single store
-    type or 'All Types'. Year-type slices with a NULL type get no label."""
-    agg = fact.rollup("year", "store_type").agg(
+    type or 'All Types'. Year-type slices with a NULL type get no label.
+
+    The smallest and largest of texts are found by sorting, so only the distinct pairs of year and
+    type get there, not every row."""
+    agg = fact.select("year", "store_type").distinct().rollup("year", "store_type").agg(
         F.grouping_id().alias("_gid"),
         F.min("year").alias("_y_lo"),
         F.max("year").alias("_y_hi"),

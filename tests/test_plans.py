@@ -11,6 +11,7 @@ import pytest
 
 from rows import feed, feed_row
 from storepulse.operators import facts
+from storepulse.operators import star as star_ops
 from storepulse.plans import exploration, forecasting, kpis, quality, star
 
 QUERIES = {
@@ -79,3 +80,8 @@ def test_latest_records_sort_no_whole_input_splits(spark):
 def test_deduplicated_clean_rows_sort_no_whole_input_splits(spark, data_root):
     rows = quality.dq_clean_rows_dedup(spark, os.path.join(data_root, "sf0.001"))
     assert "Sort" not in before_the_shuffle(rows)
+
+
+def test_slice_labels_do_not_sort_every_row(spark):
+    fact = spark.createDataFrame([(2023, "a"), (2023, None)], "year int, store_type string")
+    assert "Sort" not in before_the_shuffle(star_ops.slice_label(fact))
