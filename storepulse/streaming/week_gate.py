@@ -35,7 +35,8 @@ class WeekGate:
     def apply(self, batch: DataFrame, version: int) -> None:
         """Count a batch in, then open and close the reviews of the store-weeks it touches."""
         dated = batch.filter(F.col("date").isNotNull()).withColumn("week", week_start(F.col("date")))
-        write_version(dated, self.received, version, ["week"])
+        # dealt by week first, so that no task sorts a whole input split into folders
+        write_version(dated.hint("rebalance", "week"), self.received, version, ["week"])
         new = checkpointed(week_counts(dated))
         if new.isEmpty():
             return

@@ -81,3 +81,11 @@ def test_stream_jobs_match_all_records(spark, data_root, scratch):
     assert kept.columns == ["store", "date", *[c for c in want.columns if c not in ("store", "date")]]
     assert len(_rows(kept)) == len(_rows(want)) and _rows(kept)[0] == pytest.approx(_rows(want)[0])
     assert _rows(kept) == _rows(want)
+
+
+def test_received_rows_are_dealt_by_week_before_they_are_written(spark, scratch):
+    rows = [feed_row(date=f"2024-01-{n:02}", load_id=n) for n in range(1, 29)]
+    gate = WeekGate(spark, scratch)
+    gate.apply(feed(spark, rows).repartition(4), 0)
+    received = spark.read.parquet(gate.received)
+    assert received.count() == 28 and len(received.inputFiles()) == 4  # one file for each week
