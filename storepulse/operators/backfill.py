@@ -20,11 +20,13 @@ def legacy_days(legacy: DataFrame, feed: DataFrame) -> DataFrame:
     """Different clean rows of the legacy drop, each with the number of such rows of its store-day
     (``n_rows``) and the store-day's sales in the feed (``feed_sales``; NULL: the feed lacks the day).
 
-    Rows equal in every field but file and line are one. ``feed`` holds clean latest records.
+    Rows equal in every field but file and line are one. ``feed`` holds clean latest records. The drop is far
+    smaller, so tasks hold its rows and let the feed's pass by, and sum only the days that the drop has.
     """
-    totals = feed.groupBy("store", "date").agg(F.sum("sales").alias("feed_sales"))
     rows = legacy.filter(clean_rule()).select("store", "date", *VALUES).distinct()
-    return rows.join(totals, ["store", "date"], "left").withColumn(
+    sold = feed.select("store", "date", F.col("sales").alias("feed_sales"))
+    totals = rows.hint("shuffle_hash").join(sold, ["store", "date"], "left").groupBy(rows.columns)
+    return totals.agg(F.sum("feed_sales").alias("feed_sales")).withColumn(
         "n_rows", F.count("*").over(Window.partitionBy("store", "date"))
     )
 

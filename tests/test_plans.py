@@ -10,7 +10,7 @@ import os
 import pytest
 
 from rows import feed, feed_row
-from storepulse.operators import facts
+from storepulse.operators import backfill, facts
 from storepulse.operators import star as star_ops
 from storepulse.plans import exploration, forecasting, kpis, quality, star
 
@@ -85,3 +85,9 @@ def test_deduplicated_clean_rows_sort_no_whole_input_splits(spark, data_root):
 def test_slice_labels_do_not_sort_every_row(spark):
     fact = spark.createDataFrame([(2023, "a"), (2023, None)], "year int, store_type string")
     assert "Sort" not in before_the_shuffle(star_ops.slice_label(fact))
+
+
+def test_backfill_does_not_sum_or_sort_every_feed_day(spark):
+    days = backfill.legacy_days(feed(spark, [feed_row()]), feed(spark, [feed_row()]))
+    assert "Aggregate" not in before_the_shuffle(days)
+    assert "SortMergeJoin" not in plan_text(days)
